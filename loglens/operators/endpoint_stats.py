@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens.functions.timeparts import utc_hour
 
-_DURATION_STATS = [F.avg("duration").alias("avg"), F.min("duration").alias("min"),
-                   F.max("duration").alias("max")]
+def _duration_stats() -> list:
+    return [F.avg("duration").alias("avg"), F.min("duration").alias("min"), F.max("duration").alias("max")]
 
 
 def latency_stats(parsed: DataFrame, keys: list[str] | str = "api", with_requests: bool = False
                   ) -> DataFrame:
     """Mean, least and greatest duration per key; NULL keys are groups."""
     keys = [keys] if isinstance(keys, str) else keys
-    aggs = ([F.count(F.lit(1)).alias("requests")] if with_requests else []) + _DURATION_STATS
+    aggs = ([F.count(F.lit(1)).alias("requests")] if with_requests else []) + _duration_stats()
     return parsed.groupBy(*keys).agg(*aggs)
 
 
@@ -96,7 +96,7 @@ def slowest_endpoints(parsed: DataFrame, n: int = 10) -> DataFrame:
 def endpoint_template(api):
     """Query string cut; all-digit path segments become '{id}'."""
     path = F.split(api, r"\?", 2).getItem(0)
-    return F.regexp_replace(path, r"(?<=/)[0-9]+(?=/|\z)", "{id}")
+    return F.regexp_replace(path, r"(?:(?<=/)|\A)[0-9]+(?=/|\z)", "{id}")
 
 
 def endpoint_template_stats(parsed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens.operators import clients, distribution, endpoint_stats as es, geo, hosts as hz, models
 from loglens.operators.records import access_log_parse as _access_log_parse
 from loglens.plans import inputs
+from loglens.plans.sqltext import PARSED as _PARSED, PLACED as _PLACED
 from loglens.sources.tables import write_table
 
 
@@ -165,3 +166,126 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, alpha: float = 0.3) -
 
 def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     return models.client_clusters(models.client_features(inputs.parsed(spark, tables_dir)), k=k)
+
+
+# DuckDB statements stating what the jobs above return, over views named
+# after the stored tables; the test suite compares each job with its SQL.
+
+ACCESS_LOG_PARSE_SQL = _PARSED + """
+SELECT "partition", "offset", ip, "timestamp", request, status, size, referrer, user_agent, duration, api, is_valid
+FROM parsed"""
+
+API_STATS_SQL = _PARSED + """
+SELECT api, avg(duration) AS avg, min(duration) AS min, max(duration) AS max FROM parsed GROUP BY api"""
+
+COUNTRY_STATS_SQL = _PLACED + """
+SELECT country, count(*) AS number_of_requests FROM placed GROUP BY country"""
+
+GEO_ENRICH_SQL = _PLACED + """
+SELECT "partition", "offset", ip, country FROM placed"""
+
+HOST_ENRICH_SQL = _PARSED + """, h AS (SELECT DISTINCT * FROM hosts), e AS (
+  SELECT "partition", "offset", host,
+    coalesce(CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN
+               CASE WHEN json_type(text, '$.tags') = 'ARRAY' THEN
+                 len(list_filter(json_extract_string(text, '$.tags[*]'), lambda x: contains(x, 'forwarded'))) > 0
+               END END, false) AS forwarded
+  FROM parsed)
+SELECT e."partition", e."offset", e.host, e.forwarded,
+  CASE WHEN NOT e.forwarded THEN h.host_os END AS host_os,
+  CASE WHEN NOT e.forwarded THEN h.os_version END AS os_version,
+  h.cloud_provider, h.cloud_region, h.cluster, h.container_runtime
+FROM e LEFT JOIN h ON e.host = h.host"""
+
+HOST_LATENCY_STATS_SQL = _PARSED + """, h AS (SELECT DISTINCT * FROM hosts)
+SELECT h.cloud_region, p.host, count(*) AS requests, count(*) FILTER (WHERE p.is_valid) AS valid,
+  avg(p.duration) AS avg, min(p.duration) AS min, max(p.duration) AS max
+FROM parsed p LEFT JOIN h ON p.host = h.host GROUP BY h.cloud_region, p.host"""
+
+ENDPOINT_CALL_SHARE_SQL = _PARSED + """, c AS (
+  SELECT api, count(*) AS calls FROM parsed WHERE is_valid AND api <> '' GROUP BY api)
+SELECT api, calls, 100.0 * calls / sum(calls) OVER () AS share FROM c"""
+
+ENDPOINT_STATUS_COUNTS_SQL = _PARSED + """
+SELECT api, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS s2xx,
+  count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS s3xx,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS s4xx,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS s5xx,
+  count(*) FILTER (WHERE NOT status BETWEEN 200 AND 599) AS other,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM parsed WHERE is_valid GROUP BY api"""
+
+BYTES_BY_ENDPOINT_SQL = _PARSED + """
+SELECT api, count(*) AS requests, CAST(sum(size) AS BIGINT) AS total_bytes, avg(size) AS avg_bytes
+FROM parsed WHERE is_valid GROUP BY api"""
+
+ENDPOINT_COUNTRY_LATENCY_SQL = _PLACED + """
+SELECT api, country, count(*) AS requests, avg(duration) AS avg, min(duration) AS min, max(duration) AS max
+FROM placed GROUP BY api, country"""
+
+HOURLY_TRAFFIC_SQL = _PARSED + """
+SELECT date_trunc('hour', timezone('UTC', line_time)) AS hour, api, count(*) AS requests,
+  avg(duration) AS avg, max(duration) AS max
+FROM timed WHERE is_valid AND line_time IS NOT NULL GROUP BY ALL"""
+
+SLOWEST_ENDPOINTS_SQL = _PARSED + """, s AS (
+  SELECT api, count(*) AS requests, avg(duration) AS avg, min(duration) AS min, max(duration) AS max
+  FROM parsed GROUP BY api), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY avg DESC, api ASC) AS INTEGER) AS rank, *
+  FROM s WHERE api IS NOT NULL AND avg IS NOT NULL)
+SELECT rank, api, requests, avg, min, max FROM r WHERE rank <= 10"""
+
+BUSIEST_CLIENTS_SQL = _PLACED + """, c AS (
+  SELECT ip, country, count(*) AS requests FROM placed WHERE is_valid GROUP BY ip, country), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip ASC) AS INTEGER) AS rank, ip, requests, country,
+    100.0 * requests / sum(requests) OVER () AS share FROM c)
+SELECT * FROM r WHERE rank <= 20"""
+
+LATENCY_PERCENTILES_SQL = _PARSED + """, g AS (SELECT DISTINCT api FROM parsed), d AS (
+  SELECT api, duration, count(*) AS c FROM parsed WHERE duration IS NOT NULL GROUP BY api, duration), cum AS (
+  SELECT api, duration, sum(c) OVER (PARTITION BY api ORDER BY duration) AS cum, sum(c) OVER (PARTITION BY api) AS n
+  FROM d), p AS (
+  SELECT api, any_value(n) AS n,
+    min(duration) FILTER (WHERE cum >= (n * 1 + 1) // 2) AS p50,
+    min(duration) FILTER (WHERE cum >= (n * 9 + 9) // 10) AS p90,
+    min(duration) FILTER (WHERE cum >= (n * 99 + 99) // 100) AS p99
+  FROM cum GROUP BY api)
+SELECT g.api, coalesce(p.n, 0) AS n, p.p50, p.p90, p.p99 FROM g LEFT JOIN p ON g.api IS NOT DISTINCT FROM p.api"""
+
+DISTINCT_CLIENTS_PER_COUNTRY_SQL = _PLACED + """
+SELECT country, count(DISTINCT ip) AS clients, count(*) AS requests FROM placed WHERE is_valid GROUP BY country"""
+
+DAILY_API_CHANGELOG_SQL = _PARSED + """, d AS (
+  SELECT ingest_date, api, sum(duration) AS s, count(duration) AS n, min(duration) AS mn, max(duration) AS mx
+  FROM parsed GROUP BY ingest_date, api)
+SELECT ingest_date, api,
+  sum(s) OVER w / nullif(sum(n) OVER w, 0) AS avg, min(mn) OVER w AS min, max(mx) OVER w AS max
+FROM d WINDOW w AS (PARTITION BY api ORDER BY ingest_date)"""
+
+DAILY_COUNTRY_CHANGELOG_SQL = _PLACED + """, d AS (
+  SELECT ingest_date, country, count(*) AS c FROM placed GROUP BY ingest_date, country)
+SELECT ingest_date, country, sum(c) OVER (PARTITION BY country ORDER BY ingest_date) AS number_of_requests FROM d"""
+
+LATENCY_HISTOGRAM_SQL = _PARSED + """, b AS (
+  SELECT api, length(bin(duration + 1)) - 1 AS bucket FROM parsed WHERE is_valid AND duration IS NOT NULL)
+SELECT api, CAST(bucket AS INTEGER) AS bucket, CAST(2 ** bucket - 1 AS BIGINT) AS lower,
+  CAST(2 ** (bucket + 1) - 2 AS BIGINT) AS upper, count(*) AS requests
+FROM b GROUP BY api, bucket"""
+
+COUNTRY_SHARE_SQL = _PLACED + """, c AS (SELECT country, count(*) AS requests FROM placed GROUP BY country)
+SELECT country, requests, 100.0 * requests / sum(requests) OVER () AS share FROM c"""
+
+NEW_ENDPOINTS_DAILY_SQL = _PARSED + """, v AS (SELECT * FROM parsed WHERE is_valid),
+first AS (SELECT api, min(ingest_date) AS d FROM v GROUP BY api)
+SELECT v.ingest_date, count(*) AS records, count(DISTINCT v.api) AS active,
+  (SELECT count(*) FROM first WHERE first.d = v.ingest_date) AS new
+FROM v GROUP BY v.ingest_date"""
+
+ENDPOINT_TEMPLATE_STATS_SQL = _PARSED + """, t AS (
+  SELECT regexp_replace(regexp_replace(split_part(api, '?', 1), '^[0-9]+(/|$)', '{id}\\1'),
+                        '/[0-9]+(/|$)', '/{id}\\1', 'g') AS t0, api, duration
+  FROM parsed WHERE is_valid AND api <> '')
+SELECT regexp_replace(t0, '/[0-9]+(/|$)', '/{id}\\1', 'g') AS template, count(*) AS requests,
+  count(DISTINCT api) AS endpoints, avg(duration) AS avg, min(duration) AS min, max(duration) AS max
+FROM t GROUP BY 1"""
