@@ -13,6 +13,8 @@ contain quotes. One trailing LF is accepted.
 
 from pyspark.sql import Column, functions as F
 
+from loglens.functions import fence
+
 # The strict line pattern: eight capture groups, in field order.
 LINE_PATTERN = (r'\A([^ \t\n\x0B\f\r]+) - - \[([^\n]*?)\] "([^\n]*?)" ([0-9]{3}) ([0-9]+) '
                 r'"([^\n]*?)" "([^\n]*?)" ([0-9]+)\n?\z')
@@ -30,17 +32,25 @@ LINE_TIME_PATTERN = (r'\A[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|D
 _GROUPS = "\n" + "\n".join(f"${i}" for i in range(1, 9))
 
 
-def split_line(line: Column) -> Column:
-    """One regex pass over the line: an array of the eight groups, or NULL.
+def mark_groups(line: Column) -> Column:
+    """One regex pass: LF + the eight groups joined by LF if the line matches.
 
-    A line that matched becomes LF + the groups joined by LF. A line that
-    did not match is returned unchanged by the replacement; it can only
-    start with LF if it is not a match (the ip group cannot), which tells the
-    two apart without a second regex evaluation.
+    A line that does not match is returned unchanged. Only a non-match can
+    start with LF (the ip group cannot), which tells the two apart without a
+    second regex evaluation; see :func:`groups_of`.
     """
-    replaced = F.regexp_replace(line, LINE_PATTERN, _GROUPS)
-    matched = replaced.startswith("\n") & ~line.startswith("\n")
-    return F.when(matched, F.split(replaced, "\n"))
+    return F.regexp_replace(line, LINE_PATTERN, _GROUPS)
+
+
+def groups_of(marked: Column, line: Column) -> Column:
+    """The array of the eight groups from :func:`mark_groups`, or NULL."""
+    matched = marked.startswith("\n") & ~line.startswith("\n")
+    return F.when(matched, F.split(marked, "\n"))
+
+
+def split_line(line: Column) -> Column:
+    """The eight groups of a line as an array, or NULL when it does not match."""
+    return groups_of(mark_groups(line), line)
 
 
 def endpoint(request: Column) -> Column:
@@ -75,7 +85,8 @@ def with_access_fields(df, line_col: str = "message", keep_line: bool = False):
     duplicate it into the field expressions.
     """
     parts = "_parts"
-    out = df.withColumn(parts, split_line(F.col(line_col)))
+    out = df.withColumn("_marked", mark_groups(F.col(line_col)))
+    out = fence(out.withColumn(parts, groups_of(F.col("_marked"), F.col(line_col))).drop("_marked"), [parts])
     fields = access_fields(F.col(parts))
     cols = [c for c in df.columns if keep_line or c != line_col]
     out = out.select(*cols, *[v.alias(k) for k, v in fields.items()],

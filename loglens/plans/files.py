@@ -8,11 +8,11 @@ from loglens.operators import endpoint_stats as es, files, geo
 from loglens.operators.records import parse_lines
 from loglens.plans import inputs
 from loglens.sources.logfiles import read_log_files
-from loglens.sources.tables import read_table, write_table
+from loglens.sources.tables import write_table
 
 
 def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return inputs.lines(spark, tables_dir)
 
 
 def backfill(lines: DataFrame, lookup: DataFrame, lookup_rows: int,

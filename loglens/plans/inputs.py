@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.geo import materialize_lookup
 from loglens.operators.hosts import host_table
 from loglens.operators.records import parse_records, with_line_time
-from loglens.sources.tables import read_table
+from loglens.sources.tables import balanced, read_table, table_path
 
 
 def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ingest_records")
+    return balanced(read_table(spark, tables_dir, "ingest_records"), ["partition", "offset"])
+
+
+def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balanced(read_table(spark, tables_dir, "access_lines"), ["source_file", "line"])
 
 
 def parsed(spark: SparkSession, tables_dir: str, timed: bool = False) -> DataFrame:
@@ -19,8 +23,26 @@ def parsed(spark: SparkSession, tables_dir: str, timed: bool = False) -> DataFra
     return with_line_time(out) if timed else out
 
 
+# Compiled lookups of this application, by range-table path and file state.
+_LOOKUPS: dict[tuple, tuple[DataFrame, int]] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Length, file count and modification time of a file or folder."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jpath)
+    return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(jpath).getModificationTime())
+
+
 def geo_lookup(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    return materialize_lookup(read_table(spark, tables_dir, "geo_ranges"))
+    """The compiled, checkpointed range lookup; compiled once per application
+    for a given range table, and again when its files change."""
+    path = table_path(tables_dir, "geo_ranges")
+    token = (spark.sparkContext.applicationId, path, _file_state(spark, path))
+    if token not in _LOOKUPS:
+        _LOOKUPS[token] = materialize_lookup(read_table(spark, tables_dir, "geo_ranges"))
+    return _LOOKUPS[token]
 
 
 def hosts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:

@@ -11,7 +11,8 @@ from loglens.operators import endpoint_stats as es, geo
 from loglens.operators.files import combined_results
 from loglens.operators.records import parse_records
 from loglens.schemas import COUNTRY_STATS, ENDPOINT_STATS
-from loglens.sources.tables import read_table, table_path
+from loglens.plans.inputs import geo_lookup
+from loglens.sources.tables import table_path
 from loglens.sources.topics import Topic, read_topic_stream
 from loglens.streaming.changelog import compact, publisher, read_changelog
 from loglens.streaming.runner import await_all, with_trigger
@@ -68,7 +69,7 @@ def api_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = config.run_folder(spark, "country_stats_stream")
     out = Topic("country_stats", "files", f"{run}/topic")
-    lookup, rows = geo.materialize_lookup(read_table(spark, tables_dir, "geo_ranges"))
+    lookup, rows = geo_lookup(spark, tables_dir)
     q = country_stats_query(_ingest_stream(spark, tables_dir), lookup, rows, out, f"{run}/checkpoint",
                             available_now=True)
     await_all([q], True)
@@ -79,7 +80,7 @@ def stats_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = config.run_folder(spark, "stats_fanout")
     api_topic = Topic("api_stats", "files", f"{run}/api_topic")
     country_topic = Topic("country_stats", "files", f"{run}/country_topic")
-    lookup, rows = geo.materialize_lookup(read_table(spark, tables_dir, "geo_ranges"))
+    lookup, rows = geo_lookup(spark, tables_dir)
     run_fanout(_ingest_stream(spark, tables_dir), lookup, rows, api_topic, country_topic,
                f"{run}/checkpoints", available_now=True)
     api = compact(read_changelog(spark, api_topic), ENDPOINT_STATS)
