@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import endpoint_stats as es, files, geo
 from loglens.operators.records import parse_lines
 from loglens.plans import inputs
+from loglens.plans.sqltext import PARSED_LINES, PLACED_LINES
 from loglens.sources.logfiles import read_log_files
 from loglens.sources.tables import write_table
 
@@ -49,3 +50,26 @@ def log_backfill_files(spark: SparkSession, glob: str, tables_dir: str, api_outp
 
 def log_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.log_file_audit(parse_lines(lines_table(spark, tables_dir)))
+
+
+# DuckDB statements stating what the jobs above return (see plans.sqltext).
+
+LOG_BACKFILL_SQL = PLACED_LINES + """
+SELECT 'api' AS result, api AS key, avg(duration) AS avg, min(duration) AS min, max(duration) AS max,
+  CAST(NULL AS BIGINT) AS requests
+FROM placed GROUP BY api
+UNION ALL
+SELECT 'country', country, NULL, NULL, NULL, count(*) FROM placed GROUP BY country"""
+
+LOG_FILE_AUDIT_SQL = PARSED_LINES + """, f AS (
+  SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE is_valid) AS valid,
+    count(*) FILTER (WHERE line = '') AS empty, count(*) - count(DISTINCT line) AS repeated,
+    min(line_time) FILTER (WHERE is_valid) AS first_time, max(line_time) FILTER (WHERE is_valid) AS last_time
+  FROM timed GROUP BY source_file
+), copies AS (
+  SELECT r.source_file, count(*) AS copied FROM access_lines r
+  WHERE ends_with(r.source_file, '.log.1') AND EXISTS (
+    SELECT 1 FROM access_lines o WHERE o.source_file = left(r.source_file, length(r.source_file) - 2) AND o.line = r.line)
+  GROUP BY r.source_file)
+SELECT f.*, ends_with(f.source_file, '.log.1') AS rotated_copy, coalesce(c.copied, 0) AS copied
+FROM f LEFT JOIN copies c ON f.source_file = c.source_file"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens.operators import geo, resolver
 from loglens.plans import inputs
+from loglens.plans.sqltext import PLACED
 from loglens.sources.tables import read_table, write_table
 
 
@@ -51,3 +52,50 @@ def geo_resolve(spark: SparkSession, tables_dir: str,
         answers = resolver.resolve(out.where("needs_lookup"), resolver_fn)
         write_table(answers, cache_output, mode="append")
     return out
+
+
+# DuckDB statements stating what the jobs above return (see plans.sqltext).
+
+_CODE = "upper(trim(country, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+GEO_RANGES_VALIDATE_SQL = rf"""
+WITH c AS (
+  SELECT ip_from, ip_to, country, source,
+    CASE WHEN regexp_matches({_CODE}, '\A[A-Z]{{2}}\z') THEN {_CODE} END AS code,
+    row_number() OVER (PARTITION BY ip_from, ip_to, country, source) AS rn
+  FROM geo_ranges
+), r AS (
+  SELECT *, CASE WHEN ip_from > ip_to THEN 'inverted'
+                 WHEN ip_from < 0 OR ip_to > 4294967295 THEN 'out_of_range'
+                 WHEN code IS NULL THEN 'bad_country'
+                 WHEN rn > 1 THEN 'duplicate' END AS early
+  FROM c
+), passed AS (SELECT * FROM r WHERE early IS NULL)
+SELECT ip_from, ip_to, country, source, coalesce(early, 'overlap') AS reason FROM r
+WHERE early IS NOT NULL OR EXISTS (
+  SELECT 1 FROM passed o WHERE o.code <> r.code AND o.ip_from <= r.ip_to AND o.ip_to >= r.ip_from)"""
+
+GEO_RANGES_COMPILE_SQL = rf"""
+WITH usable AS (
+  SELECT DISTINCT greatest(ip_from, 0) AS lo, least(ip_to, 4294967295) AS hi, {_CODE} AS code
+  FROM geo_ranges
+  WHERE ip_from <= ip_to AND regexp_matches({_CODE}, '\A[A-Z]{{2}}\z')
+    AND greatest(ip_from, 0) <= least(ip_to, 4294967295)
+), pts AS (SELECT lo AS p FROM usable UNION SELECT hi + 1 FROM usable
+), seg AS (SELECT p AS lo, lead(p) OVER (ORDER BY p) - 1 AS hi FROM pts
+), cov AS (
+  SELECT s.lo, s.hi, count(DISTINCT u.code) AS n, min(u.code) AS code
+  FROM seg s JOIN usable u ON s.lo BETWEEN u.lo AND u.hi WHERE s.hi IS NOT NULL GROUP BY s.lo, s.hi
+), sole AS (
+  SELECT *, lag(hi) OVER (ORDER BY lo) AS prev_hi, lag(code) OVER (ORDER BY lo) AS prev_code FROM cov WHERE n = 1
+), runs AS (
+  SELECT *, sum(CASE WHEN lo = prev_hi + 1 AND code = prev_code THEN 0 ELSE 1 END)
+              OVER (ORDER BY lo ROWS UNBOUNDED PRECEDING) AS r FROM sole)
+SELECT min(lo) AS ip_from, max(hi) AS ip_to, any_value(code) AS country FROM runs GROUP BY r"""
+
+GEO_RESOLVE_SQL = PLACED + """, unplaced AS (
+  SELECT DISTINCT ip FROM placed WHERE ip IS NOT NULL AND country = 'Unknown'
+), answers AS (
+  SELECT ip, arg_max(country, (resolved_at, country)) AS country FROM ip_cache
+  WHERE country IS NOT NULL AND country <> 'Unknown' GROUP BY ip)
+SELECT u.ip, a.country, a.country IS NULL AS needs_lookup FROM unplaced u LEFT JOIN answers a ON u.ip = a.ip"""

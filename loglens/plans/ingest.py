@@ -12,6 +12,7 @@ from loglens.functions.envelope import envelope
 from loglens.operators import delivery, endpoint_stats as es
 from loglens.operators.records import ACCESS_COLUMNS, parse_records
 from loglens.plans import inputs
+from loglens.plans.sqltext import PARSED
 from loglens.sources.tables import write_table
 from loglens.streaming.archive import archive_rows
 
@@ -80,3 +81,46 @@ def archive_replay_stats(spark: SparkSession, tables_dir: str, archive_path: str
     return es.api_stats(parsed)
 
 
+
+
+# DuckDB statements stating what the jobs above return (see plans.sqltext).
+
+INGEST_QUARANTINE_SQL = PARSED + """, r AS (
+  SELECT "partition", "offset", arrival AS "timestamp",
+    CASE WHEN octet_length(value) > 1000000 THEN 'oversize'
+         WHEN value IS NULL OR try(decode(value)) IS NULL THEN 'bad_utf8'
+         WHEN NOT (CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END) THEN 'invalid_json'
+         WHEN message IS NULL THEN 'no_message'
+         WHEN NOT is_valid THEN 'unparsable_line' END AS reason,
+    CAST(octet_length(value) AS BIGINT) AS value_bytes
+  FROM parsed)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+PARSE_QUALITY_REPORT_SQL = PARSED + """
+SELECT host, ingest_date, count(*) AS records, count(*) FILTER (WHERE message IS NULL) AS bad_envelope,
+  count(*) FILTER (WHERE NOT is_valid) AS unparsable, count(*) FILTER (WHERE is_valid AND api = '') AS no_endpoint
+FROM parsed GROUP BY host, ingest_date"""
+
+DELIVERY_DELAY_STATS_SQL = PARSED + """, d AS (
+  SELECT host, (epoch_us(arrival) - epoch_us(line_time)) / 1e6 AS delay
+  FROM timed WHERE is_valid AND line_time IS NOT NULL)
+SELECT host, count(*) AS records, count(*) FILTER (WHERE delay > 300) AS late,
+  max(delay) AS max_delay_s, avg(delay) AS avg_delay_s
+FROM d GROUP BY host"""
+
+REDELIVERY_REPORT_SQL = PARSED + """, e AS (
+  SELECT value, arg_min_null(host, ("arrival", "partition", "offset")) AS host,
+    CAST(min(("arrival", "partition", "offset"))[1] AS DATE) AS ingest_date, count(*) AS deliveries
+  FROM parsed WHERE value IS NOT NULL GROUP BY value)
+SELECT host, ingest_date, count(*) AS envelopes, sum(deliveries) AS deliveries,
+  count(*) FILTER (WHERE deliveries >= 2) AS redelivered
+FROM e GROUP BY host, ingest_date"""
+
+API_STATS_DEDUP_SQL = PARSED + """, e AS (
+  SELECT value, any_value(api) AS api, any_value(duration) AS duration
+  FROM parsed WHERE value IS NOT NULL GROUP BY value)
+SELECT api, count(*) AS requests, avg(duration) AS avg, min(duration) AS min, max(duration) AS max
+FROM e GROUP BY api"""
+
+ARCHIVE_REPLAY_STATS_SQL = PARSED + """
+SELECT api, avg(duration) AS avg, min(duration) AS min, max(duration) AS max FROM parsed GROUP BY api"""

@@ -225,7 +225,7 @@ SELECT api, country, count(*) AS requests, avg(duration) AS avg, min(duration) A
 FROM placed GROUP BY api, country"""
 
 HOURLY_TRAFFIC_SQL = _PARSED + """
-SELECT date_trunc('hour', timezone('UTC', line_time)) AS hour, api, count(*) AS requests,
+SELECT date_trunc('hour', line_time) AS hour, api, count(*) AS requests,
   avg(duration) AS avg, max(duration) AS max
 FROM timed WHERE is_valid AND line_time IS NOT NULL GROUP BY ALL"""
 
@@ -289,3 +289,30 @@ ENDPOINT_TEMPLATE_STATS_SQL = _PARSED + """, t AS (
 SELECT regexp_replace(t0, '/[0-9]+(/|$)', '/{id}\\1', 'g') AS template, count(*) AS requests,
   count(DISTINCT api) AS endpoints, avg(duration) AS avg, min(duration) AS min, max(duration) AS max
 FROM t GROUP BY 1"""
+
+CLIENT_SESSIONS_SQL = _PARSED + """, e AS (
+  SELECT ip, api, line_time, epoch_us(line_time) AS us FROM timed WHERE is_valid AND line_time IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY ip ORDER BY us) <= 1800000000 THEN 0 ELSE 1 END AS starts FROM e
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(line_time) AS session_start, max(line_time) AS session_end, count(*) AS requests,
+  count(DISTINCT api) AS endpoints
+FROM s GROUP BY ip, sid"""
+
+SLOW_REQUESTS_SQL = _PARSED + """, v AS (SELECT * FROM parsed WHERE is_valid AND duration IS NOT NULL),
+d AS (SELECT api, duration, count(*) AS c FROM v GROUP BY api, duration),
+cum AS (SELECT api, duration, sum(c) OVER (PARTITION BY api ORDER BY duration) AS cum,
+               sum(c) OVER (PARTITION BY api) AS n FROM d),
+p AS (SELECT api, min(duration) FILTER (WHERE cum >= (n * 99 + 99) // 100) AS p99 FROM cum GROUP BY api)
+SELECT v."partition", v."offset", v.api, v.ip, v.duration, p.p99
+FROM v JOIN p ON v.api IS NOT DISTINCT FROM p.api WHERE v.duration > p.p99"""
+
+LATENCY_ANOMALIES_SQL = _PARSED + """, v AS (
+  SELECT api, ln(1 + duration) AS x, line_time < TIMESTAMP '2026-03-22 00:00:00' AS train
+  FROM timed WHERE is_valid AND duration IS NOT NULL AND line_time IS NOT NULL AND api <> ''
+), m AS (
+  SELECT api, count(*) AS trained, avg(x) AS m, stddev_pop(x) AS s FROM v WHERE train GROUP BY api
+  HAVING count(*) >= 30 AND stddev_pop(x) > 0)
+SELECT m.api, m.m, m.s, m.trained, count(v.x) AS scored, count(*) FILTER (WHERE (v.x - m.m) / m.s > 3) AS anomalies
+FROM m LEFT JOIN v ON v.api = m.api AND NOT v.train GROUP BY m.api, m.m, m.s, m.trained"""

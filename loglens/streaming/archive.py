@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens import config
 from loglens.functions.envelope import utf8_text
 from loglens.functions.timeparts import utc_date
+from loglens.plans.sqltext import decoded_text
 from loglens.schemas import TOPIC_RECORD
 from loglens.sources.tables import table_path
 from loglens.sources.topics import Topic, read_topic_stream, write_topic_batch
@@ -85,3 +86,14 @@ def stream_tap(spark: SparkSession, tables_dir: str, sample_size: int = 10) -> D
     await_all([q], True)
     cols = [f.name for f in TOPIC_RECORD.fields]
     return spark.read.schema(TOPIC_RECORD).parquet(main.path).select(*cols)
+
+
+# DuckDB statements for the final results (see plans.sqltext).
+RAW_ARCHIVE_SQL = f"""
+SELECT {decoded_text()} AS log, CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date FROM ingest_records"""
+
+TOPIC_RELAY_SQL = """SELECT key, value FROM ingest_records"""
+
+STREAM_TAP_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM ingest_records"""

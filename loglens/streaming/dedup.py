@@ -67,3 +67,11 @@ def ingest_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = dedup_query(ingest, out, f"{run}/checkpoint", True)
     await_all([q], True)
     return merge_buckets(read_changelog(spark, out))
+
+
+# DuckDB statement for the final result (see plans.sqltext).
+INGEST_DEDUP_STREAM_SQL = """
+SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+  arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+  timezone('UTC', min("timestamp")) AS "timestamp", value, count(*) AS deliveries
+FROM ingest_records WHERE value IS NOT NULL GROUP BY value"""

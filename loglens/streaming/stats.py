@@ -12,6 +12,7 @@ from loglens.operators.files import combined_results
 from loglens.operators.records import parse_records
 from loglens.schemas import COUNTRY_STATS, ENDPOINT_STATS
 from loglens.plans.inputs import geo_lookup
+from loglens.plans.sqltext import PARSED, PLACED
 from loglens.sources.tables import table_path
 from loglens.sources.topics import Topic, read_topic_stream
 from loglens.streaming.changelog import compact, publisher, read_changelog
@@ -87,3 +88,18 @@ def stats_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     country = compact(read_changelog(spark, country_topic), COUNTRY_STATS)
     return combined_results(api, country).select(
         "result", "key", "avg", "min", "max", F.col("requests").cast("bigint").alias("requests"))
+
+
+# DuckDB statements for the final results (see plans.sqltext).
+API_STATS_STREAM_SQL = PARSED + """
+SELECT api, avg(duration) AS avg, min(duration) AS min, max(duration) AS max FROM parsed GROUP BY api"""
+
+COUNTRY_STATS_STREAM_SQL = PLACED + """
+SELECT country, count(*) AS number_of_requests FROM placed GROUP BY country"""
+
+STATS_FANOUT_SQL = PLACED + """
+SELECT 'api' AS result, api AS key, avg(duration) AS avg, min(duration) AS min, max(duration) AS max,
+  CAST(NULL AS BIGINT) AS requests
+FROM placed GROUP BY api
+UNION ALL
+SELECT 'country', country, NULL, NULL, NULL, count(*) FROM placed GROUP BY country"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens import config
 from loglens.operators.records import parse_records, with_line_time
+from loglens.plans.sqltext import PARSED
 from loglens.sources.tables import table_path
 from loglens.sources.topics import Topic, read_topic_stream
 from loglens.streaming.changelog import compact, publisher, read_changelog
@@ -78,3 +79,16 @@ def status_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     await_all([q], True)
     return compact(read_changelog(spark, out), _STATUS).withColumn(
         "error_share", F.col("s5xx") / F.col("requests"))
+
+
+# DuckDB statements for the final results (see plans.sqltext).
+LATENCY_BY_MINUTE_STREAM_SQL = PARSED + """
+SELECT date_trunc('minute', line_time) AS window_start, api, count(*) AS requests, avg(duration) AS avg,
+  min(duration) AS min, max(duration) AS max
+FROM timed WHERE is_valid AND line_time IS NOT NULL GROUP BY ALL"""
+
+STATUS_BY_MINUTE_STREAM_SQL = PARSED + """
+SELECT date_trunc('minute', line_time) AS window_start, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS s4xx, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS s5xx,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM timed WHERE is_valid AND line_time IS NOT NULL GROUP BY ALL"""
