@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from loglens import config
 from loglens.operators import clients, distribution, endpoint_stats as es, geo, hosts as hz, models
 from loglens.operators.records import access_log_parse as _access_log_parse
 from loglens.plans import inputs
@@ -153,6 +154,9 @@ def latency_anomalies(spark: SparkSession, tables_dir: str, train_until: dt.date
     if model_output:
         write_table(baseline, model_output)
         baseline = spark.read.parquet(model_output)
+    else:
+        config.checkpoint_root(spark)
+        baseline = baseline.checkpoint(eager=True)
     return models.score_anomalies(timed, baseline, train_until)
 
 

@@ -121,3 +121,24 @@ def test_registered_stream_jobs_end(spark, sf001):
     fan = stats.stats_fanout(spark, sf001).collect()
     assert {r.result for r in fan} == {"api", "country"}
     assert len([r for r in fan if r.result == "api"]) == len(api)
+
+
+def test_feed_stream_routes_and_quarantines(spark, sf001, tmp_path):
+    from loglens.operators import feed as feed_ops
+    from loglens.schemas import RESULT_RECORD
+    from loglens.sources.topics import read_topics_stream
+    from loglens.streaming.feed import feed_query
+
+    msgs = spark.read.parquet(os.path.join(sf001, "stats_messages.parquet"))
+    for t in ("api_stats", "country_stats"):
+        msgs.where(F.col("topic") == t).write.parquet(str(tmp_path / t))
+    stream = read_topics_stream(spark, [Topic(t, "files", str(tmp_path / t)) for t in ("api_stats", "country_stats")])
+    q = feed_query(stream.select(*[f.name for f in RESULT_RECORD.fields]), str(tmp_path / "updates"),
+                   str(tmp_path / "rejected"), str(tmp_path / "ck"), available_now=True)
+    await_all([q], True)
+    updates = spark.read.parquet(str(tmp_path / "updates")).count()
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert updates + rejected.count() == msgs.count()
+    batch = feed_ops.dashboard_feed(msgs)
+    assert rejected.count() == batch.where("kind = 'rejected'").count()
+    assert rejected.where("value IS NULL AND reason <> 'invalid_json'").count() == 0
