@@ -92,3 +92,25 @@ def test_validate_report_counts(spark):
         raise AssertionError("overlap not reported")
     except ValueError:
         pass
+
+
+def test_resolver_sees_each_pending_address_once(spark, sf001, tmp_path):
+    from loglens.plans import geo as geo_jobs
+
+    calls_dir = tmp_path / "calls"
+    calls_dir.mkdir()
+
+    def resolver(ips):
+        # Made-up answers: every third address resolves, the rest fail.
+        import os as _os
+        import uuid as _uuid
+        with open(_os.path.join(str(calls_dir), _uuid.uuid4().hex), "w") as fh:
+            fh.write("\n".join(ips))
+        return ips.map(lambda ip: "ZZ" if hash(ip) % 3 == 0 else None)
+
+    out = geo_jobs.geo_resolve(spark, sf001, resolver_fn=resolver, cache_output=str(tmp_path / "cache"))
+    pending = {r.ip for r in out.where("needs_lookup").collect()}
+    sent = [line for f in calls_dir.iterdir() for line in f.read_text().splitlines() if line]
+    assert sorted(sent) == sorted(pending)
+    stored = spark.read.parquet(str(tmp_path / "cache")).collect()
+    assert {r.ip for r in stored} <= pending and all(r.country == "ZZ" and r.resolved_at for r in stored)
