@@ -63,7 +63,8 @@ def merge_buckets(changelog: DataFrame) -> DataFrame:
 def ingest_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = config.run_folder(spark, "ingest_dedup")
     out = Topic("access-log-dedup", "files", f"{run}/table")
-    ingest = read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")))
+    ingest = read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")),
+                             min_partitions=spark.sparkContext.defaultParallelism)
     q = dedup_query(ingest, out, f"{run}/checkpoint", True)
     await_all([q], True)
     return merge_buckets(read_changelog(spark, out))

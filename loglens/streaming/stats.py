@@ -54,7 +54,8 @@ def run_fanout(ingest: DataFrame, lookup: DataFrame, lookup_rows: int, api_topic
 
 
 def _ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")))
+    return read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")),
+                             min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def api_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ _STATUS = T.StructType([T.StructField("window_start", T.TimestampType()), T.Stru
 
 
 def _ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")))
+    return read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")),
+                             min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def latency_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
