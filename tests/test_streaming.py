@@ -142,3 +142,47 @@ def test_feed_stream_routes_and_quarantines(spark, sf001, tmp_path):
     batch = feed_ops.dashboard_feed(msgs)
     assert rejected.count() == batch.where("kind = 'rejected'").count()
     assert rejected.where("value IS NULL AND reason <> 'invalid_json'").count() == 0
+
+
+def test_ship_round_trip_and_size_guard(spark, tmp_path):
+    import json
+
+    from loglens.schemas import LOG_LINE
+    from loglens.sources.topics import stream_parquet
+    from loglens.streaming.ship import ship_query
+
+    # Made-up log lines, one far over the event size limit.
+    lines = [("/logs/web-1/2026/03/01/access-0.log", 'a\tb "q" \\ é\r'),
+             ("/logs/web-1/2026/03/01/access-0.log", ""),
+             ("/logs/web-2/2026/03/01/access-0.log", "x" * 1_100_000),
+             ("/logs/web-2/2026/03/01/access-0.log", "10.0.0.1 - - [01/Mar/2026:00:00:00 +0000] \"GET / HTTP/1.1\" 200 1 \"-\" \"t\" 3")]
+    src = tmp_path / "lines"
+    spark.createDataFrame(lines, LOG_LINE).write.parquet(str(src))
+    topic = Topic("access-log", "files", str(tmp_path / "topic"))
+    for _ in range(2):
+        q = ship_query(stream_parquet(spark, str(src), LOG_LINE), topic, str(tmp_path / "dropped"),
+                       str(tmp_path / "ck"), available_now=True)
+        await_all([q], True)
+    shipped = [json.loads(bytes(r.value).decode()) for r in spark.read.parquet(topic.path).collect()]
+    assert sorted((d["log"]["file"]["path"], d["message"]) for d in shipped) == sorted(
+        (f, m) for f, m in lines if len(m) < 1_000_000)
+    dropped = spark.read.parquet(str(tmp_path / "dropped")).agg(F.sum("dropped")).first()[0]
+    assert dropped == 1
+
+
+def test_tap_passes_everything(spark, sf001, tmp_path):
+    from loglens.schemas import TOPIC_RECORD
+    from loglens.sources.topics import stream_parquet
+
+    src = os.path.join(sf001, "ingest_records.parquet")
+    main = Topic("tapped", "files", str(tmp_path / "main"))
+    q = archive.tap_query(stream_parquet(spark, src, TOPIC_RECORD, max_files_per_trigger=1), main,
+                          str(tmp_path / "side"), 5, str(tmp_path / "ck"), available_now=True)
+    await_all([q], True)
+    cols = [f.name for f in TOPIC_RECORD.fields]
+    original = spark.read.parquet(src).select(*cols)
+    tapped = spark.read.schema(TOPIC_RECORD).parquet(main.path).select(*cols)
+    assert original.exceptAll(tapped).count() == 0 and tapped.exceptAll(original).count() == 0
+    counts = spark.read.parquet(str(tmp_path / "side" / "counts"))
+    assert counts.agg(F.sum("records")).first()[0] == original.count()
+    assert spark.read.parquet(str(tmp_path / "side" / "sample")).count() <= 5 * counts.count()
