@@ -104,8 +104,12 @@ def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     w = Window.partitionBy("ip", "bucket").orderBy("us")
     starts = F.coalesce(((F.col("us") - F.lag("us").over(w)) > gap_us).cast("int"), F.lit(1))
     ev = ev.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = ev.groupBy("ip", "bucket", "piece").agg(
-        F.min("us").alias("p_start"), F.max("us").alias("p_end"), F.count(F.lit(1)).alias("requests"))
+    # One aggregate of the windowed rows feeds both the pieces and the
+    # (piece, api) pairs, so the rows are read and windowed once.
+    per_api = ev.groupBy("ip", "bucket", "piece", "api").agg(
+        F.min("us").alias("a_start"), F.max("us").alias("a_end"), F.count(F.lit(1)).alias("n"))
+    pieces = per_api.groupBy("ip", "bucket", "piece").agg(
+        F.min("a_start").alias("p_start"), F.max("a_end").alias("p_end"), F.sum("n").alias("requests"))
     wp = Window.partitionBy("ip").orderBy("p_start")
     reach = F.max("p_end").over(wp.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(((F.col("p_start") - reach) > gap_us).cast("int"), F.lit(1))
@@ -114,7 +118,7 @@ def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
                 .withColumn("session_start_us", F.min("p_start").over(Window.partitionBy("ip", "_sid"))))
     stats = sessions.groupBy("ip", "session_start_us").agg(
         F.max("p_end").alias("session_end_us"), F.sum("requests").alias("requests"))
-    piece_apis = ev.select("ip", "bucket", "piece", "api").distinct()
+    piece_apis = per_api.select("ip", "bucket", "piece", "api")
     apis = (piece_apis.join(sessions.select("ip", "bucket", "piece", "session_start_us"),
                             ["ip", "bucket", "piece"])
             .select("ip", "session_start_us", "api").distinct()

@@ -14,24 +14,23 @@ def exact_percentiles(parsed: DataFrame) -> DataFrame:
     """Nearest-rank percentiles per endpoint over non-NULL durations.
 
     The value for q is the least duration d with at least ceil(q * n)
-    durations <= d. Records first collapse to (api, duration, count), so the
-    window that accumulates counts sees each distinct duration once; a hot
-    endpoint costs its number of distinct durations, not its rows.
+    durations <= d. Records first collapse to (api, duration, count), NULL
+    durations included so that endpoints without any duration keep a row;
+    the window that accumulates counts then sees each distinct duration
+    once, so a hot endpoint costs its number of distinct durations, not its
+    rows.
     """
-    counts = (parsed.where(F.col("duration").isNotNull())
-              .groupBy("api", "duration").agg(F.count(F.lit(1)).alias("c")))
+    counts = parsed.groupBy("api", "duration").agg(F.count(F.lit(1)).alias("c"))
+    real = F.when(F.col("duration").isNotNull(), F.col("c")).otherwise(F.lit(0))
     w = Window.partitionBy("api").orderBy("duration")
-    cum = counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-                .withColumn("n", F.sum("c").over(Window.partitionBy("api")))
-    aggs = [F.first("n").alias("n")]
+    cum = (counts.withColumn("cum", F.sum(real).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("n", F.sum(real).over(Window.partitionBy("api"))))
+    aggs = [F.first("n").cast("bigint").alias("n")]
     for num, den, name in PERCENTILES:
         need = F.floor((F.col("n") * num + (den - 1)) / den)  # ceil(q * n) in integers
-        aggs.append(F.min(F.when(F.col("cum") >= need, F.col("duration"))).alias(name))
-    out = cum.groupBy("api").agg(*aggs)
-    groups = parsed.select("api").distinct()
-    return (groups.join(out, groups["api"].eqNullSafe(out["api"]), "left")
-            .select(groups["api"], F.coalesce(out["n"], F.lit(0)).cast("bigint").alias("n"),
-                    *[out[name] for _, _, name in PERCENTILES]))
+        aggs.append(F.min(F.when(F.col("duration").isNotNull() & (F.col("cum") >= need),
+                                 F.col("duration"))).alias(name))
+    return cum.groupBy("api").agg(*aggs)
 
 
 def approx_percentiles(parsed: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -145,17 +145,17 @@ def _leading_zeros(x):
 def new_endpoints_daily(parsed: DataFrame) -> DataFrame:
     """Active and first-seen endpoints per ingest day.
 
-    Records reduce to distinct (api, day) pairs first; each api's first day
-    is then a small aggregate over those pairs.
+    Records reduce once to (day, api, count); records and active endpoints
+    per day, and each api's first day, are small aggregates over that.
     """
-    valid = parsed.where("is_valid")
-    days = valid.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("records"))
-    pairs = valid.select("api", "ingest_date").distinct()
-    active = pairs.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("active"))
+    pairs = (parsed.where("is_valid").groupBy("ingest_date", "api")
+             .agg(F.count(F.lit(1)).alias("n")))
+    days = pairs.groupBy("ingest_date").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("active"))
     first = pairs.groupBy("api").agg(F.min("ingest_date").alias("ingest_date"))
     new = first.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("new"))
-    return (days.join(active, "ingest_date").join(new, "ingest_date", "left")
-            .select("ingest_date", "records", "active", F.coalesce("new", F.lit(0)).cast("bigint").alias("new")))
+    return (days.join(new, "ingest_date", "left")
+            .select("ingest_date", F.col("records").cast("bigint").alias("records"), "active",
+                    F.coalesce("new", F.lit(0)).cast("bigint").alias("new")))
 
 
 def daily_changelog(parsed: DataFrame, key: str, kind: str) -> DataFrame:
