@@ -52,8 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="loglens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        # Some deployments refuse runtime changes of core settings; the
+        # context's checkpoint folder set above is what the jobs read.
+        pass
     return root
 
 
