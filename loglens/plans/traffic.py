@@ -169,7 +169,15 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, alpha: float = 0.3) -
 
 
 def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
-    return models.client_clusters(models.client_features(inputs.parsed(spark, tables_dir)), k=k)
+    """Behaviour clusters of client addresses.
+
+    The per-client features are checkpointed first: scaling, the k-means
+    rounds and the final assignment then read one stored row per client
+    instead of parsing the records again.
+    """
+    config.checkpoint_root(spark)
+    features = models.client_features(inputs.parsed(spark, tables_dir)).checkpoint(eager=True)
+    return models.client_clusters(features, k=k)
 
 
 # DuckDB statements stating what the jobs above return, over views named
