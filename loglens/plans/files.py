@@ -9,7 +9,7 @@ from loglens.operators.records import parse_lines
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED_LINES, PLACED_LINES
 from loglens.sources.logfiles import read_log_files
-from loglens.sources.tables import write_table
+from loglens.sources.tables import publish_table
 
 
 def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +27,9 @@ def backfill(lines: DataFrame, lookup: DataFrame, lookup_rows: int,
     country = es.request_counts(geo.add_country(parsed.select("ip"), lookup, lookup_rows).select("country"))
     spark = lines.sparkSession
     if api_output:
-        write_table(api, api_output)
-        api = spark.read.parquet(api_output)
+        api = spark.read.parquet(publish_table(api, api_output))
     if country_output:
-        write_table(country, country_output)
-        country = spark.read.parquet(country_output)
+        country = spark.read.parquet(publish_table(country, country_output))
     return files.combined_results(api, country)
 
 

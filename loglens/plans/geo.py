@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens.operators import geo, resolver
 from loglens.plans import inputs
 from loglens.plans.sqltext import PLACED
-from loglens.sources.tables import read_table, write_table
+from loglens.sources.tables import publish_table, read_table, write_table
 
 
 def geo_ranges_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +28,7 @@ def geo_ranges_compile(spark: SparkSession, tables_dir: str, output: str | None
     geo.report_ranges(ranges, fail_on_overlap=fail_on_overlap)
     out = geo.compile_ranges(ranges)
     if output:
-        write_table(out, output)
-        out = spark.read.parquet(output).orderBy("ip_from")
+        out = spark.read.parquet(publish_table(out, output)).orderBy("ip_from")
     return out
 
 

@@ -13,7 +13,7 @@ from loglens.operators import delivery, endpoint_stats as es
 from loglens.operators.records import ACCESS_COLUMNS, parse_records
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED
-from loglens.sources.tables import write_table
+from loglens.sources.tables import publish_table, write_table
 from loglens.streaming.archive import archive_rows
 
 
@@ -27,13 +27,14 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str, quarantine_output: s
     """
     checked = delivery.quarantine_reasons(inputs.ingest(spark, tables_dir))
     if quarantine_output or typed_output:
-        checked = checked.checkpoint(eager=True) if config.checkpoint_root(spark) else checked
+        config.checkpoint_root(spark)
+        checked = checked.checkpoint(eager=True)
     if quarantine_output:
-        write_table(checked.where(F.col("reason").isNotNull())
+        publish_table(checked.where(F.col("reason").isNotNull())
                     .select("partition", "offset", F.col("arrival").alias("timestamp"), "value", "reason",
                             "value_bytes"), quarantine_output)
     if typed_output:
-        write_table(checked.where(F.col("reason").isNull()).select("partition", "offset", *ACCESS_COLUMNS),
+        publish_table(checked.where(F.col("reason").isNull()).select("partition", "offset", *ACCESS_COLUMNS),
                     typed_output)
     return delivery.ingest_quarantine(checked)
 

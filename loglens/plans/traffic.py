@@ -12,15 +12,14 @@ from loglens.operators import clients, distribution, endpoint_stats as es, geo,
 from loglens.operators.records import access_log_parse as _access_log_parse
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED as _PARSED, PLACED as _PLACED
-from loglens.sources.tables import write_table
+from loglens.sources.tables import publish_table
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Typed access records, one per ingest record; written when ``output`` is given."""
     out = _access_log_parse(inputs.ingest(spark, tables_dir))
     if output:
-        write_table(out, output)
-        out = spark.read.parquet(output)
+        out = spark.read.parquet(publish_table(out, output))
     return out
 
 
@@ -152,8 +151,7 @@ def latency_anomalies(spark: SparkSession, tables_dir: str, train_until: dt.date
     timed = models.anomaly_input(inputs.parsed(spark, tables_dir, timed=True))
     baseline = models.latency_baseline(timed, train_until)
     if model_output:
-        write_table(baseline, model_output)
-        baseline = spark.read.parquet(model_output)
+        baseline = spark.read.parquet(publish_table(baseline, model_output))
     else:
         config.checkpoint_root(spark)
         baseline = baseline.checkpoint(eager=True)

@@ -29,9 +29,51 @@ def balanced(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet. ``overwrite`` makes a rerun replace, not append."""
+                mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write ``df`` as Parquet to a folder this run owns.
+
+    ``overwrite`` is for folders the job itself created (run folders, a
+    retried micro-batch); tables named by a caller are written with
+    :func:`publish_table`, which never removes earlier files.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[8:]))
+    return sorted(out)
+
+
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write a new version of the table at ``path`` and return its folder.
+
+    Versions are folders ``version=<n>`` under ``path``; a rerun adds the
+    next version, so readers of :func:`read_published` see the new table
+    replace the old one as a whole, and nothing written before is deleted.
+    A version counts once Spark has committed it (its ``_SUCCESS`` marker).
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    target = f"{path.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
+    write_table(df, target, partition_by, mode="errorifexists", fmt=fmt)
+    return target
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a table written by :func:`publish_table`."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")

@@ -27,3 +27,26 @@ def test_backfill_counts_every_line(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").count()
     total = sum(r.requests for r in out.where("result = 'country'").collect())
     assert total == lines
+
+
+def test_rerun_replaces_published_tables(spark, sf001, tmp_path):
+    from loglens.plans import files as file_jobs
+    from loglens.sources.tables import read_published
+
+    api_out, country_out = str(tmp_path / "api"), str(tmp_path / "country")
+    for _ in range(2):
+        file_jobs.log_backfill(spark, sf001, api_out, country_out).collect()
+    assert sorted(p.name for p in (tmp_path / "api").iterdir()) == ["version=1", "version=2"]
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet").count()
+    assert read_published(spark, country_out).groupBy().sum("number_of_requests").first()[0] == lines
+    assert read_published(spark, api_out).count() == spark.read.parquet(api_out + "/version=1").count()
+
+
+def test_quarantine_outputs_split_the_input(spark, sf001, tmp_path):
+    from loglens.plans import ingest
+    from loglens.sources.tables import read_published
+
+    bad = ingest.ingest_quarantine(spark, sf001, str(tmp_path / "q"), str(tmp_path / "typed")).count()
+    total = spark.read.parquet(f"{sf001}/ingest_records.parquet").count()
+    assert read_published(spark, str(tmp_path / "q")).count() == bad
+    assert read_published(spark, str(tmp_path / "typed")).count() + bad == total
