@@ -17,10 +17,13 @@ DEFAULT_TRIGGER = "10 seconds"
 
 
 def build_session(app_name: str = "loglens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create or fetch a session with the settings the jobs are written for.
 
-    On a cluster, leave ``master`` unset so spark-submit decides.
+    On a cluster, leave ``master`` unset so spark-submit decides. Streaming
+    state (one entry per endpoint, country or window) is kept in RocksDB,
+    off the JVM heap, because endpoint keys with query strings grow without
+    bound.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
@@ -29,6 +32,9 @@ def build_session(app_name: str = "loglens", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens.operators.endpoint_stats import top_by
-from loglens.functions.timeparts import utc_hour
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -88,19 +87,21 @@ def heavy_hitters(parsed: DataFrame, support: float = 0.01, error: float = 0.001
             .select("ip", F.col("c").alias("requests_est")))
 
 
-def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                    bucket_seconds: int = 60) -> DataFrame:
     """Sessions per client by line time; a gap over ``gap_seconds`` splits.
 
-    Skew-safe in two levels. Within each (ip, hour) the window finds session
-    pieces, so a client with a third of all rows is still spread over many
-    tasks. Pieces (at most a few per client-hour) are then chained per ip
-    across hours, and distinct endpoints are counted from (piece, api) pairs
+    Skew-safe in two levels. Within each (ip, time bucket) the window finds
+    session pieces, so a client with a third of all rows is still spread
+    over many tasks. Pieces (at most one or two per client and bucket when
+    buckets are shorter than the gap) are then chained per ip across
+    buckets, and distinct endpoints are counted from (piece, api) pairs
     joined to their session, never from a per-session set.
     """
     gap_us = gap_seconds * 1_000_000
     ev = (timed.where(F.col("is_valid") & F.col("line_time").isNotNull())
           .select("ip", "api", F.col("line_time").alias("t"), F.unix_micros("line_time").alias("us"),
-                  utc_hour(F.col("line_time")).alias("bucket")))
+                  F.floor(F.unix_micros("line_time") / F.lit(bucket_seconds * 1_000_000)).alias("bucket")))
     w = Window.partitionBy("ip", "bucket").orderBy("us")
     starts = F.coalesce(((F.col("us") - F.lag("us").over(w)) > gap_us).cast("int"), F.lit(1))
     ev = ev.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
