@@ -186,3 +186,21 @@ def test_tap_passes_everything(spark, sf001, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "side" / "counts"))
     assert counts.agg(F.sum("records")).first()[0] == original.count()
     assert spark.read.parquet(str(tmp_path / "side" / "sample")).count() <= 5 * counts.count()
+
+
+def test_fanout_stops_when_one_query_fails(spark, sf001, tmp_path):
+    from loglens.streaming.runner import with_trigger
+
+    src = Topic("access-log", "files", os.path.join(sf001, "ingest_records.parquet"))
+    ingest = read_topic_stream(spark, src)
+
+    def fail(batch, batch_id):
+        raise ValueError("made-up sink failure")
+
+    healthy = stats.endpoint_stats_query(ingest, Topic("api_stats", "files", str(tmp_path / "out")),
+                                         str(tmp_path / "ck1"), available_now=False, interval="1 second")
+    broken = with_trigger(ingest.writeStream.option("checkpointLocation", str(tmp_path / "ck2"))
+                          .foreachBatch(fail), False, "1 second").start()
+    with pytest.raises(Exception, match="made-up sink failure"):
+        await_all([healthy, broken], available_now=False)
+    assert not healthy.isActive and not broken.isActive
