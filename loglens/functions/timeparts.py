@@ -21,11 +21,6 @@ def utc_hour(ts: Column) -> Column:
     return _truncate(ts, _HOUR_US)
 
 
-def utc_minute(ts: Column) -> Column:
-    """The instant truncated to its minute."""
-    return _truncate(ts, _MINUTE_US)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """later - earlier in seconds, as a double (negative when earlier is later)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

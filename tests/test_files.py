@@ -50,3 +50,45 @@ def test_quarantine_outputs_split_the_input(spark, sf001, tmp_path):
     total = spark.read.parquet(f"{sf001}/ingest_records.parquet").count()
     assert read_published(spark, str(tmp_path / "q")).count() == bad
     assert read_published(spark, str(tmp_path / "typed")).count() + bad == total
+
+
+def test_log_files_by_glob(spark, sf001, tmp_path):
+    import gzip
+
+    from loglens.plans import files as file_jobs
+    from loglens.sources.logfiles import read_log_files
+
+    # Made-up rotated log files: one plain, one gzip-compressed.
+    base = LINE.format(i=1, d=1)
+    folder = tmp_path / "logs" / "web-1"
+    folder.mkdir(parents=True)
+    (folder / "access-0.log").write_text("\n".join([base, base, "junk"]) + "\n")
+    with gzip.open(folder / "access-1.log.gz", "wt") as fh:
+        fh.write(LINE.format(i=2, d=2) + "\n")
+    glob = str(tmp_path / "logs" / "*" / "*.log*")
+    lines = read_log_files(spark, glob)
+    assert sorted(r.line for r in lines.collect()) == sorted([base, base, "junk", LINE.format(i=2, d=2)])
+    assert {r.source_file.rsplit("/", 1)[1] for r in lines.collect()} == {"access-0.log", "access-1.log.gz"}
+    out = {(r.result, r.key): r for r in file_jobs.log_backfill_files(spark, glob, sf001).collect()}
+    assert out[("api", "GET /a")].avg == 4 / 3 and out[("api", None)].avg is None
+    assert sum(r.requests for (kind, _), r in out.items() if kind == "country") == 4
+
+
+def test_log_files_stream_ships_each_file_once(spark, tmp_path):
+    import json
+
+    from loglens.sources.logfiles import read_log_files_stream
+    from loglens.sources.topics import Topic
+    from loglens.streaming.runner import await_all
+    from loglens.streaming.ship import ship_query
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    topic = Topic("access-log", "files", str(tmp_path / "topic"))
+    for n in range(2):
+        (folder / f"access-{n}.log").write_text(LINE.format(i=n, d=1) + "\n")
+        q = ship_query(read_log_files_stream(spark, str(folder / "*.log")), topic, str(tmp_path / "dropped"),
+                       str(tmp_path / "ck"), available_now=True)
+        await_all([q], True)
+    shipped = sorted(json.loads(bytes(r.value).decode())["message"] for r in spark.read.parquet(topic.path).collect())
+    assert shipped == sorted(LINE.format(i=n, d=1) for n in range(2))
