@@ -14,16 +14,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Scans with at least this many splits are never re-spread: they are large
+# enough that a shuffle of the raw rows would cost more than it saves.
+_SPREAD_BELOW_SPLITS = 64
+
+
 def balanced(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan over the cluster's cores when the files give too few splits.
 
     A large table arrives in many splits and is returned as it is (no
-    shuffle). A table stored as a few large row groups would otherwise be
-    parsed by one task per row group; it is hash-partitioned on ``keys``,
+    shuffle). A small table stored as a few large row groups would otherwise
+    be parsed by one task per row group; it is hash-partitioned on ``keys``,
     a deterministic placement that a retried task reproduces.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < _SPREAD_BELOW_SPLITS and splits * 2 <= cores:
         return df.repartition(cores, *keys)
     return df
 
