@@ -87,44 +87,41 @@ def heavy_hitters(parsed: DataFrame, support: float = 0.01, error: float = 0.001
             .select("ip", F.col("c").alias("requests_est")))
 
 
-def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                    bucket_seconds: int = 60) -> DataFrame:
+def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per client by line time; a gap over ``gap_seconds`` splits.
 
-    Skew-safe in two levels. Within each (ip, time bucket) the window finds
-    session pieces, so a client with a third of all rows is still spread
-    over many tasks. Pieces (at most one or two per client and bucket when
-    buckets are shorter than the gap) are then chained per ip across
-    buckets, and distinct endpoints are counted from (piece, api) pairs
-    joined to their session, never from a per-session set.
+    Skew-safe without a window over raw rows. Line times are cut into
+    buckets of ``gap_seconds``: no gap inside a bucket can exceed the limit,
+    so each (ip, bucket) is one piece of a session, found by a plain
+    aggregate that combines map-side (a client with a third of all rows is
+    spread over its buckets). Pieces are then chained per ip in time order,
+    a window over at most one row per client and bucket; distinct endpoints
+    are counted from (piece, api) pairs joined to their session, never from
+    a per-session set.
     """
     gap_us = gap_seconds * 1_000_000
     ev = (timed.where(F.col("is_valid") & F.col("line_time").isNotNull())
-          .select("ip", "api", F.col("line_time").alias("t"), F.unix_micros("line_time").alias("us"),
-                  F.floor(F.unix_micros("line_time") / F.lit(bucket_seconds * 1_000_000)).alias("bucket")))
-    w = Window.partitionBy("ip", "bucket").orderBy("us")
-    starts = F.coalesce(((F.col("us") - F.lag("us").over(w)) > gap_us).cast("int"), F.lit(1))
-    ev = ev.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # One aggregate of the windowed rows feeds both the pieces and the
-    # (piece, api) pairs, so the rows are read and windowed once.
-    per_api = ev.groupBy("ip", "bucket", "piece", "api").agg(
+          .select("ip", "api", F.unix_micros("line_time").alias("us"))
+          .withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us))))
+    # One aggregate of the rows feeds both the pieces and the (piece, api)
+    # pairs, so the records are read once.
+    per_api = ev.groupBy("ip", "bucket", "api").agg(
         F.min("us").alias("a_start"), F.max("us").alias("a_end"), F.count(F.lit(1)).alias("n"))
-    pieces = per_api.groupBy("ip", "bucket", "piece").agg(
+    pieces = per_api.groupBy("ip", "bucket").agg(
         F.min("a_start").alias("p_start"), F.max("a_end").alias("p_end"), F.sum("n").alias("requests"))
     wp = Window.partitionBy("ip").orderBy("p_start")
-    reach = F.max("p_end").over(wp.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.coalesce(((F.col("p_start") - reach) > gap_us).cast("int"), F.lit(1))
+    prev_end = F.lag("p_end").over(wp)
+    new = F.coalesce(((F.col("p_start") - prev_end) > gap_us).cast("int"), F.lit(1))
     sessions = (pieces.withColumn("_new", new)
                 .withColumn("_sid", F.sum("_new").over(wp.rowsBetween(Window.unboundedPreceding, 0)))
                 .withColumn("session_start_us", F.min("p_start").over(Window.partitionBy("ip", "_sid"))))
     stats = sessions.groupBy("ip", "session_start_us").agg(
         F.max("p_end").alias("session_end_us"), F.sum("requests").alias("requests"))
-    piece_apis = per_api.select("ip", "bucket", "piece", "api")
-    apis = (piece_apis.join(sessions.select("ip", "bucket", "piece", "session_start_us"),
-                            ["ip", "bucket", "piece"])
+    apis = (per_api.select("ip", "bucket", "api")
+            .join(sessions.select("ip", "bucket", "session_start_us"), ["ip", "bucket"])
             .select("ip", "session_start_us", "api").distinct()
             .groupBy("ip", "session_start_us").agg(F.count(F.lit(1)).alias("endpoints")))
     out = stats.join(apis, ["ip", "session_start_us"])
     return out.select("ip", F.timestamp_micros("session_start_us").alias("session_start"),
                       F.timestamp_micros("session_end_us").alias("session_end"),
-                      "requests", "endpoints")
+                      F.col("requests").cast("bigint").alias("requests"), "endpoints")
