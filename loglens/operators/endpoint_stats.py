@@ -178,3 +178,23 @@ def daily_changelog(parsed: DataFrame, key: str, kind: str) -> DataFrame:
     daily = parsed.groupBy("ingest_date", key).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(key).orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("ingest_date", key, F.sum("_c").over(w).alias("number_of_requests"))
+
+
+def endpoint_error_spikes(timed: DataFrame, min_errors: int = 2, z_limit: float = 3.0) -> DataFrame:
+    """Minutes in which an endpoint's server errors jump far above its norm.
+
+    Records reduce to (api, minute of the line time) counts; each endpoint's
+    mean and population deviation of server errors per active minute come
+    from a second aggregate over those rows, joined back on the endpoint.
+    A minute is a spike when it has at least ``min_errors`` server errors and
+    more than mean + ``z_limit`` deviations.
+    """
+    minute = F.timestamp_micros(F.floor(F.unix_micros("line_time") / F.lit(60_000_000)) * F.lit(60_000_000))
+    per_minute = (timed.where(F.col("is_valid") & F.col("line_time").isNotNull())
+                  .groupBy("api", minute.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("requests"),
+                       F.count(F.when(F.col("status").between(500, 599), 1)).alias("s5xx")))
+    norm = per_minute.groupBy("api").agg(F.avg("s5xx").alias("mean_s5xx"), F.stddev_pop("s5xx").alias("std_s5xx"))
+    joined = per_minute.join(norm, per_minute["api"].eqNullSafe(norm["api"])).drop(norm["api"])
+    spike = (F.col("s5xx") >= min_errors) & (F.col("s5xx") > F.col("mean_s5xx") + F.lit(z_limit) * F.col("std_s5xx"))
+    return joined.where(spike).select("api", "window_start", "requests", "s5xx", "mean_s5xx", "std_s5xx")

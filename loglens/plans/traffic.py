@@ -326,3 +326,18 @@ LATENCY_ANOMALIES_SQL = _PARSED + """, v AS (
   HAVING count(*) >= 30 AND stddev_pop(x) > 0)
 SELECT m.api, m.m, m.s, m.trained, count(v.x) AS scored, count(*) FILTER (WHERE (v.x - m.m) / m.s > 3) AS anomalies
 FROM m LEFT JOIN v ON v.api = m.api AND NOT v.train GROUP BY m.api, m.m, m.s, m.trained"""
+
+
+def endpoint_error_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoint minutes with server errors far above the endpoint's norm."""
+    return es.endpoint_error_spikes(inputs.parsed(spark, tables_dir, timed=True))
+
+
+ENDPOINT_ERROR_SPIKES_SQL = _PARSED + """, m AS (
+  SELECT api, date_trunc('minute', line_time) AS window_start, count(*) AS requests,
+    count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS s5xx
+  FROM timed WHERE is_valid AND line_time IS NOT NULL GROUP BY ALL
+), n AS (SELECT api, avg(s5xx) AS mean_s5xx, stddev_pop(s5xx) AS std_s5xx FROM m GROUP BY api)
+SELECT m.api, m.window_start, m.requests, m.s5xx, n.mean_s5xx, n.std_s5xx
+FROM m JOIN n ON m.api IS NOT DISTINCT FROM n.api
+WHERE m.s5xx >= 2 AND m.s5xx > n.mean_s5xx + 3 * n.std_s5xx"""

@@ -110,3 +110,31 @@ def test_line_time_parsing(spark):
     df = with_line_time(spark.createDataFrame([(t,) for t in texts], "timestamp string"))
     got = [r.line_time for r in df.collect()]
     assert got == [dt.datetime(2026, 3, 1, 8, 27, 29), None, dt.datetime(2026, 3, 1, 13, 57, 29), None, None, None]
+
+
+def test_error_spikes_match_brute_force(spark):
+    import statistics
+
+    from loglens.operators.endpoint_stats import endpoint_error_spikes
+
+    # Made-up minutes: a quiet endpoint with one burst of server errors.
+    rows = []
+    for m in range(40):
+        rows.append(("GET /a", m, 200))
+        if m == 17:
+            rows += [("GET /a", m, 500)] * 4
+        if m % 10 == 0:
+            rows.append(("GET /a", m, 503))
+    rows += [("GET /b", m, 500) for m in range(10)]
+    df = spark.createDataFrame([(a, T0 + dt.timedelta(minutes=m, seconds=5), s, True) for a, m, s in rows],
+                               "api string, line_time timestamp, status int, is_valid boolean")
+    per = collections.Counter((a, m) for a, m, s in rows if 500 <= s <= 599)
+    minutes = {(a, m) for a, m, _ in rows}
+    want = []
+    for api in {"GET /a", "GET /b"}:
+        xs = [per[(a, m)] for a, m in minutes if a == api]
+        mean, std = statistics.fmean(xs), statistics.pstdev(xs)
+        want += [(api, m) for a, m in minutes if a == api and per[(a, m)] >= 2 and per[(a, m)] > mean + 3 * std]
+    got = [(r.api, int((r.window_start - T0.replace(second=0)).total_seconds() // 60))
+           for r in endpoint_error_spikes(df).collect()]
+    assert sorted(got) == sorted(want) == [("GET /a", 17)]
