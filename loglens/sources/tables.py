@@ -27,8 +27,13 @@ def balanced(df: DataFrame, keys: list[str]) -> DataFrame:
     be parsed by one task per row group; it is hash-partitioned on ``keys``,
     a deterministic placement that a retried task reproduces.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect)
+        # keep the scan as it is.
+        return df
     if splits < _SPREAD_BELOW_SPLITS and splits * 2 <= cores:
         return df.repartition(cores, *keys)
     return df
@@ -49,6 +54,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers under ``path``, listed through Hadoop's file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
