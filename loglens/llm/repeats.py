@@ -27,11 +27,11 @@ from loglens.llm.tables import block_count, complete_groups
 ROUNDS = 4
 # Bytes of the hashed strings from which anchors are chosen.
 _GRAM = 24
-# Longest part of a text handled at once; parts overlap, so no string is lost.
-_PART = 1 << 21
-_PLACE = np.uint64((1 << 22) - 1)
+# Bytes of text handled at once. Longer texts are read in parts that overlap, so no string is lost.
+_PART = 1 << 17
+_PLACE = np.uint64((1 << 20) - 1)
 # Bytes of stretches merged together, and the number of shards they form.
-_MERGED = 3_000_000
+_MERGED = 800_000
 _SHARDS = 8
 
 
@@ -42,11 +42,12 @@ class Stretches:
     is the anchor's hash and ``content`` the hash of the whole part.
     """
 
-    def __init__(self, data: np.ndarray, length: int):
+    def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
         self.hasher = RangeHasher(data)
         span = length - _GRAM + 1
-        grams = self.hasher.windows(_GRAM)
-        order = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+        order = self.hasher.windows(_GRAM)
+        order &= ~_PLACE
+        order |= np.arange(len(order), dtype=np.uint64)
         rows = -(-len(order) // span)
         padded = np.full(rows * span, np.iinfo(np.uint64).max, np.uint64)
         padded[:len(order)] = order
@@ -55,17 +56,36 @@ class Stretches:
         behind = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
         count = len(data) - length + 1
         chosen = (np.minimum(behind[:count], ahead[span - 1:span - 1 + count]) & _PLACE).astype(np.int64)
-        self.start = np.flatnonzero(np.diff(chosen, prepend=-1))
-        self.end = np.append(self.start[1:], count)
-        self.anchor = grams[chosen[self.start]].view(np.int64)
+        # Strings that would run over the end of a text are none.
+        for end in ends[:-1]:
+            chosen[max(end - length + 1, 0):end] = -1
+        edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
+        inside = chosen[edges[:-1]] >= 0
+        self.start, self.end = edges[:-1][inside], edges[1:][inside]
+        place = chosen[self.start]
+        self.anchor = self.hasher.ranges(place, place + _GRAM).view(np.int64)
         self.content = self.hasher.ranges(self.start, self.end + length - 1).view(np.int64)
 
 
-def parts(text: str, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Offset and bytes of overlapping parts of a text that hold each string of ``length`` bytes once."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    for at in range(0, max(len(data) - length + 1, 0), _PART):
-        yield at, data[at:at + _PART + length - 1]
+def joined(texts: list[bytes], length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts joined to parts of about ``_PART`` bytes that hold each string of ``length`` bytes once.
+
+    Yields the number of the first text, the offset in it, the bytes and the
+    ends of the texts in them. Parts without such a string are left out.
+    """
+    held, first, size = [], 0, 0
+    for i, text in enumerate([*texts, b"\0" * _PART]):
+        if held and size + len(text) > _PART:
+            if size >= length:
+                whole, ends = np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(t) for t in held])
+                for at in range(0, size - length + 1, _PART) if len(held) == 1 else (0,):
+                    part = whole[at:at + _PART + length - 1] if len(held) == 1 else whole
+                    yield first, at, part, ends
+            held, size = [], 0
+        if not held:
+            first = i
+        held.append(text)
+        size += len(text)
 
 
 class Shard:
@@ -126,17 +146,17 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> li
     step = length // ROUNDS
     sizes = np.array([len(s) for s in strings])
     ends = np.cumsum(sizes)
-    joined = np.frombuffer(b"".join(strings), np.uint8)
-    hashes = np.concatenate([RangeHasher(joined[low:low + _PART + step - 1]).windows(step)
-                             for low in range(0, len(joined) - step + 1, _PART)] + [np.zeros(step - 1, np.uint64)])
-    offset = np.arange(len(joined)) - np.repeat(ends - sizes, sizes)
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    hashes = np.concatenate([RangeHasher(data[low:low + _PART + step - 1]).windows(step)
+                             for low in range(0, len(data) - step + 1, _PART)] + [np.zeros(step - 1, np.uint64)])
+    offset = np.arange(len(data)) - np.repeat(ends - sizes, sizes)
     left = np.repeat(sizes, sizes) - offset
     whole = left >= step
     # Symbol 0 ends a string; suffixes shorter than a symbol begin with it.
-    symbol = np.zeros(len(joined), np.int64)
+    symbol = np.zeros(len(data), np.int64)
     symbol[whole] = np.unique(hashes[whole], return_inverse=True)[1] + 1
     # Each string is a ring: what comes before its first bytes are its last ones.
-    place = np.arange(len(joined))
+    place = np.arange(len(data))
     previous = np.where(offset >= step, place, place + np.repeat(sizes, sizes)) - step
     before = symbol[previous]
     cuts = np.unique(np.searchsorted(ends, np.linspace(0, ends[-1], _SHARDS + 1)[1:-1]))
@@ -152,7 +172,7 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> li
     return np.split(offset[hit], np.searchsorted(hit, ends)[:-1])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 4000, block_bytes: int = 8_000_000,
+def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 1000, block_bytes: int = 8_000_000,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that starts anywhere else too.
 
@@ -176,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 4000, block_by
                          F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).alias("block"))
 
     def anchors(group: pd.DataFrame) -> pd.DataFrame:
-        found = [Stretches(data, length).anchor for value in group["text"] for _, data in parts(value, length)]
+        found = [Stretches(data, ends, length).anchor for _, _, data, ends in joined(_encoded(group), length)]
         anchor, count = np.unique(np.concatenate(found) if found else np.empty(0, np.int64), return_counts=True)
         return pd.DataFrame({"block": group["block"].iloc[0], "anchor": anchor, "n": count})
 
@@ -190,16 +210,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 4000, block_by
         singles = [np.empty((3, 0), np.int64)]
         known = np.sort(wanted["anchor"].to_numpy())
         many = np.sort(wanted["anchor"].to_numpy()[wanted["n"].to_numpy() > hot])
-        for value in texts["text"] if len(known) else ():
-            for _, data in parts(value, length):
-                cut = Stretches(data, length)
-                for i in np.flatnonzero(_among(cut.anchor, known) & ~_among(cut.anchor, many)):
-                    key = cut.anchor[i], cut.content[i]
-                    if key in found:
-                        found[key][0] += 1
-                    else:
-                        found[key] = [1, data[cut.start[i]:cut.end[i] + length - 1].tobytes()]
-                singles.append(_fingerprints(cut, _among(cut.anchor, many), length))
+        for _, _, data, ends in joined(_encoded(texts), length) if len(known) else ():
+            cut = Stretches(data, ends, length)
+            for i in np.flatnonzero(_among(cut.anchor, known) & ~_among(cut.anchor, many)):
+                key = cut.anchor[i], cut.content[i]
+                if key in found:
+                    found[key][0] += 1
+                else:
+                    found[key] = [1, data[cut.start[i]:cut.end[i] + length - 1].tobytes()]
+            singles.append(_fingerprints(cut, _among(cut.anchor, many), length))
         anchor, mark, _ = np.concatenate(singles, axis=1)
         mark, first, n = np.unique(mark, return_index=True, return_counts=True)
         keys = np.array(list(found), np.int64).reshape(-1, 2)
@@ -239,28 +258,35 @@ def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 4000, block_by
         known = np.unique(np.array([a for a, _ in starts], np.int64))
         counted = repeats[repeats["starts"].isna()]
         many, marks = np.unique(counted["anchor"].to_numpy()), np.sort(counted["content"].to_numpy())
+        data = _encoded(texts)
+        bounds = np.r_[0, np.cumsum([len(value) for value in data])].astype(np.int64)
+        change = np.zeros(bounds[-1] + 1, np.int32)
+        for first, at, part, ends in joined(data, length) if len(repeats) else ():
+            cut = Stretches(part, ends, length)
+            begins = [cut.start[i] + starts.get((cut.anchor[i], cut.content[i]), nothing)
+                      for i in np.flatnonzero(_among(cut.anchor, known))]
+            _, mark, place = _fingerprints(cut, _among(cut.anchor, many), length)
+            begins = np.concatenate([*begins, place[_among(mark, marks)]]).astype(np.int64) + at + bounds[first]
+            change[begins] += 1
+            change[begins + length] -= 1
+        gone = np.cumsum(change, dtype=np.int32)[:-1] > 0
         rows = []
-        for doc_id, value in zip(texts["doc_id"], texts["text"]):
-            data = np.frombuffer(value.encode(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            for at, part in parts(value, length) if len(repeats) else ():
-                cut = Stretches(part, length)
-                begins = [cut.start[i] + starts.get((cut.anchor[i], cut.content[i]), np.empty(0, np.int64))
-                          for i in np.flatnonzero(_among(cut.anchor, known))]
-                _, mark, place = _fingerprints(cut, _among(cut.anchor, many), length)
-                begins = np.concatenate([*begins, place[_among(mark, marks)]]).astype(np.int64) + at
-                change[begins] += 1
-                change[begins + length] -= 1
-            gone = np.cumsum(change)[:-1] > 0
-            spans = int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]])) if len(gone) else 0
-            rows.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+        for doc_id, value, low, high in zip(texts["doc_id"], data, bounds, bounds[1:]):
+            own = gone[low:high]
+            spans = np.count_nonzero(own[1:] & ~own[:-1]) + int(own[:1].sum())
+            rows.append((doc_id, len(value), int(own.sum()), spans, np.frombuffer(value, np.uint8)[~own].tobytes()))
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    nothing = np.empty(0, np.int64)
     return (placed.groupBy("block").cogroup(repeated.groupBy("block"))
             .applyInPandas(removed, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
+def _encoded(group: pd.DataFrame) -> list[bytes]:
+    return [text.encode() for text in group["text"]]
+
+
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Which of ``values`` are in the sorted array ``ordered``."""
     if not len(ordered):

@@ -10,12 +10,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 def mix64(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits."""
-    v = values.astype(np.uint64, copy=True)
-    v ^= v >> np.uint64(30)
+    v = values ^ (values >> np.uint64(32))
     v *= np.uint64(0xBF58476D1CE4E5B9)
-    v ^= v >> np.uint64(27)
+    v ^= v >> np.uint64(29)
     v *= np.uint64(0x94D049BB133111EB)
-    v ^= v >> np.uint64(31)
+    v ^= v >> np.uint64(32)
     return v
 
 
