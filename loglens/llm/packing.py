@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_ID = 0
 # Output rows per Arrow batch; each holds at most one sequence.
 _ROWS = 20_000
-# Words remembered by one task.
-_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,29 +37,6 @@ def power_pieces(length: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(sizes) - sizes, sizes
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words already seen."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text as unsigned 32-bit numbers."""
-        known, parts = self._known, []
-        for word in self._split(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self._encoding.encode_ordinary(word), "<u4").tobytes()
-                if len(word) < 40:
-                    if len(known) >= _WORDS:
-                        known.clear()
-                    known[word] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), "<u4")
-
-
 def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "doc_id",
          text_column: str = "text") -> DataFrame:
     """Cut every document into sequences of power-of-two length up to ``limit`` tokens.
@@ -80,11 +54,11 @@ def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(ranks.value)
+        encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(text), np.uint32(END_ID)).astype("<u4")
+                ids = np.array([*encoding.encode_ordinary(text), END_ID], "<u4")
                 for start, size in zip(*power_pieces(len(ids), limit)):
                     rows.append((doc_id, start, size, ids[start:start + size].tobytes(), len(ids)))
                     if len(rows) >= _ROWS:
