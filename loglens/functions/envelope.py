@@ -1,6 +1,6 @@
 """Decoding of topic values: bytes to text, and the shipper's JSON envelope."""
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 from loglens.schemas import ENVELOPE
 
@@ -22,14 +22,28 @@ def envelope(text: Column) -> Column:
     """Parse an envelope once into ``message``, ``host.name`` and ``tags``.
 
     ``message`` keeps strings as they are and renders other JSON values as
-    JSON text. A value that is not a JSON object gives NULL fields.
+    JSON text. A value that is not one JSON object, with nothing after it
+    and double-quoted strings, gives NULL fields.
     """
-    return F.from_json(text, ENVELOPE)
+    # The parser stops at the end of a value; inside an array it has to read on.
+    values = F.from_json(_in_array(text), T.ArrayType(ENVELOPE), {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0), 0)
+
+
+def json_value(text: Column) -> Column:
+    """The text as a VARIANT; NULL unless it is exactly one JSON value."""
+    values = F.array(F.try_parse_json(_in_array(text)))
+    one = F.filter(values, lambda v: F.try_variant_get(v, "$[1]", "variant").isNull())
+    return F.try_variant_get(F.get(one, 0), "$[0]", "variant")
+
+
+def _in_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a JSON object (false for NULL)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.schema_of_variant(json_value(text)).startswith("OBJECT<"), F.lit(False))
 
 
 def forwarded(tags: Column) -> Column:

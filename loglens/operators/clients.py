@@ -3,10 +3,11 @@ sessions and behaviour clusters."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+from loglens import config
 from loglens.operators.endpoint_stats import top_by
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -48,43 +49,20 @@ def distinct_clients_approx(daily: DataFrame) -> DataFrame:
     return out.select("api", "requests", F.least(est, F.col("requests")).alias("clients_est"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary with at most ``counters`` entries.
-
-    Each Arrow batch is counted with pandas, added to the summary, and the
-    summary is cut back by subtracting its (counters+1)-th largest count.
-    Every estimate undercounts by at most rows / (counters + 1). A last row
-    with a NULL ip carries the partition's row count.
-    """
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            summary = summary.add(pdf["ip"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[len(summary) - counters - 1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"ip": summary.index.astype(object), "c": summary.to_numpy().astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"ip": [None], "c": [rows]})], ignore_index=True)
-    return run
-
-
 def heavy_hitters(parsed: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Addresses with at least ``support`` of valid requests, in one pass.
 
-    Summaries are merged by adding counters; the merged undercount stays
-    below N * error / 2, so reporting estimates >= (support - error/2) * N
-    returns every address at or above ``support`` and none below
-    ``support - error``. Memory per task is bounded by the counter count.
+    A frequent-items sketch overcounts an address by at most 3.5 requests in
+    its map size, and the map is larger than the number of items it tracks.
+    Eight items per 1 / ``error`` keep that below half the allowed error, so
+    every address at or above ``support`` is returned and none below
+    ``support - error``. The sketch's size is fixed, whatever the input.
     """
-    counters = int(np.ceil(2.0 / error))
-    ips = parsed.where("is_valid").select("ip")
-    summaries = ips.mapInPandas(_misra_gries(counters), "ip string, c long")
-    merged = summaries.groupBy("ip").agg(F.sum("c").alias("c"))
-    total = merged.where(F.col("ip").isNull()).select(F.sum("c")).scalar()
-    return (merged.where(F.col("ip").isNotNull() & (F.col("c") >= total * F.lit(support - error / 2)))
-            .select("ip", F.col("c").alias("requests_est")))
+    tracked, reported = math.ceil(8 / error), math.ceil(1 / (support - error))
+    found = parsed.where("is_valid").agg(
+        F.expr(f"approx_top_k(ip, {reported}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * F.lit(support))
+            .select("t.item", F.col("t.count").alias("requests_est")).withColumnRenamed("item", "ip"))
 
 
 def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -103,10 +81,11 @@ def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     ev = (timed.where(F.col("is_valid") & F.col("line_time").isNotNull())
           .select("ip", "api", F.unix_micros("line_time").alias("us"))
           .withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us))))
-    # One aggregate of the rows feeds both the pieces and the (piece, api)
-    # pairs, so the records are read once.
+    # One stored aggregate of the rows feeds both the pieces and the
+    # (piece, api) pairs, so the records are read once.
+    config.checkpoint_root(timed.sparkSession)
     per_api = ev.groupBy("ip", "bucket", "api").agg(
-        F.min("us").alias("a_start"), F.max("us").alias("a_end"), F.count(F.lit(1)).alias("n"))
+        F.min("us").alias("a_start"), F.max("us").alias("a_end"), F.count(F.lit(1)).alias("n")).checkpoint()
     pieces = per_api.groupBy("ip", "bucket").agg(
         F.min("a_start").alias("p_start"), F.max("a_end").alias("p_end"), F.sum("n").alias("requests"))
     wp = Window.partitionBy("ip").orderBy("p_start")

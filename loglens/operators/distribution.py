@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens import config
+from loglens.sources.tables import reread
 
 # Percentiles reported, as exact fractions (numerator, denominator, column).
 PERCENTILES = [(1, 2, "p50"), (9, 10, "p90"), (99, 100, "p99")]
@@ -50,17 +51,15 @@ def approx_percentiles(parsed: DataFrame, accuracy: int = 1000) -> DataFrame:
 def slow_requests(parsed: DataFrame) -> DataFrame:
     """Records slower than their endpoint's exact p99.
 
-    The p99 table (one row per endpoint) is checkpointed and counted; it is
-    broadcast below the row limit, so the records, hot endpoints included,
-    are filtered where they are read. A larger table is joined with a
-    shuffle on the endpoint, where AQE splits the hot endpoints' partitions.
+    The p99 table (one row per endpoint) is stored first, so Spark knows its
+    size in bytes: a small one is broadcast and the records are filtered
+    where they are read; a larger one is joined with a shuffle on the
+    endpoint, where AQE splits the hot endpoints' partitions.
     """
     base = parsed.where(F.col("is_valid") & F.col("duration").isNotNull())
     p99 = exact_percentiles(base.select("api", "duration")).where(F.col("p99").isNotNull()).select(
         F.col("api").alias("_api"), "p99")
-    config.checkpoint_root(parsed.sparkSession)
-    p99 = p99.checkpoint(eager=True)
-    side = F.broadcast(p99) if p99.count() <= config.BROADCAST_ROW_LIMIT else p99
+    side = reread(p99, config.run_folder(parsed.sparkSession, "p99"))
     joined = base.join(side, base["api"].eqNullSafe(side["_api"]))
     return (joined.where(F.col("duration") > F.col("p99"))
             .select("partition", "offset", "api", "ip", "duration", "p99"))

@@ -108,7 +108,7 @@ def endpoint_template_stats(parsed: DataFrame) -> DataFrame:
     base = (parsed.where(F.col("is_valid") & (F.col("api") != ""))
             .withColumn("template", endpoint_template(F.col("api"))))
     per_api = base.groupBy("template", "api").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("duration").alias("_sum"),
+        F.count(F.lit(1)).alias("requests"), F.sum(F.col("duration").cast("double")).alias("_sum"),
         F.count("duration").alias("_n"), F.min("duration").alias("min"), F.max("duration").alias("max"))
     return per_api.groupBy("template").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("endpoints"),
@@ -118,12 +118,12 @@ def endpoint_template_stats(parsed: DataFrame) -> DataFrame:
 def latency_histogram(parsed: DataFrame) -> DataFrame:
     """Power-of-two duration buckets per endpoint: b = floor(log2(d + 1)).
 
-    The bucket is found with exact integer arithmetic (the highest set bit
-    of d + 1), so values near large powers of two land correctly.
+    The bucket is the length of d + 1 in binary, less one, so values near
+    large powers of two land correctly.
     """
     d = F.col("duration")
     top = F.lit(9223372036854775807)
-    bucket = F.when(d == top, F.lit(63)).otherwise(F.lit(63) - _leading_zeros(d + 1)).cast("int")
+    bucket = F.when(d == top, F.lit(63)).otherwise(F.length(F.bin(d + 1)) - 1).cast("int")
     base = parsed.where(F.col("is_valid") & d.isNotNull())
     out = base.groupBy("api", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("requests"))
     lower = F.when(F.col("bucket") == 63, top).otherwise(F.expr("shiftleft(1L, bucket)") - 1)
@@ -131,31 +131,18 @@ def latency_histogram(parsed: DataFrame) -> DataFrame:
     return out.select("api", "bucket", lower.alias("lower"), upper.alias("upper"), "requests")
 
 
-def _leading_zeros(x):
-    # Position of the highest set bit via a binary search on shifts (exact for longs).
-    n = F.lit(0)
-    v = x
-    for shift in (32, 16, 8, 4, 2, 1):
-        cond = F.shiftrightunsigned(v, 64 - shift) == 0
-        n = F.when(cond, n + shift).otherwise(n)
-        v = F.when(cond, F.shiftleft(v, shift)).otherwise(v)
-    return F.when(x == 0, F.lit(64)).otherwise(n)
-
-
 def new_endpoints_daily(parsed: DataFrame) -> DataFrame:
     """Active and first-seen endpoints per ingest day.
 
-    Records reduce once to (day, api, count); records and active endpoints
-    per day, and each api's first day, are small aggregates over that.
+    Records reduce once to (day, api, count); each api's first day is a
+    window over its days, so the records are read once.
     """
     pairs = (parsed.where("is_valid").groupBy("ingest_date", "api")
              .agg(F.count(F.lit(1)).alias("n")))
-    days = pairs.groupBy("ingest_date").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("active"))
-    first = pairs.groupBy("api").agg(F.min("ingest_date").alias("ingest_date"))
-    new = first.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("new"))
-    return (days.join(new, "ingest_date", "left")
-            .select("ingest_date", F.col("records").cast("bigint").alias("records"), "active",
-                    F.coalesce("new", F.lit(0)).cast("bigint").alias("new")))
+    first = F.min("ingest_date").over(Window.partitionBy("api"))
+    return (pairs.withColumn("first", first).groupBy("ingest_date")
+            .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("active"),
+                 F.count(F.when(F.col("first") == F.col("ingest_date"), 1)).alias("new")))
 
 
 def daily_changelog(parsed: DataFrame, key: str, kind: str) -> DataFrame:
@@ -167,7 +154,7 @@ def daily_changelog(parsed: DataFrame, key: str, kind: str) -> DataFrame:
     """
     if kind == "latency":
         daily = parsed.groupBy("ingest_date", key).agg(
-            F.sum("duration").cast("double").alias("_s"), F.count("duration").alias("_n"),
+            F.sum(F.col("duration").cast("double")).alias("_s"), F.count("duration").alias("_n"),
             F.min("duration").alias("_mn"), F.max("duration").alias("_mx"))
         w = Window.partitionBy(key).orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, 0)
         n = F.sum("_n").over(w)
@@ -185,7 +172,7 @@ def endpoint_error_spikes(timed: DataFrame, min_errors: int = 2, z_limit: float
 
     Records reduce to (api, minute of the line time) counts; each endpoint's
     mean and population deviation of server errors per active minute come
-    from a second aggregate over those rows, joined back on the endpoint.
+    from a window over those rows.
     A minute is a spike when it has at least ``min_errors`` server errors and
     more than mean + ``z_limit`` deviations.
     """
@@ -194,7 +181,7 @@ def endpoint_error_spikes(timed: DataFrame, min_errors: int = 2, z_limit: float
                   .groupBy("api", minute.alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("requests"),
                        F.count(F.when(F.col("status").between(500, 599), 1)).alias("s5xx")))
-    norm = per_minute.groupBy("api").agg(F.avg("s5xx").alias("mean_s5xx"), F.stddev_pop("s5xx").alias("std_s5xx"))
-    joined = per_minute.join(norm, per_minute["api"].eqNullSafe(norm["api"])).drop(norm["api"])
+    own = Window.partitionBy("api")
+    joined = per_minute.withColumns({"mean_s5xx": F.avg("s5xx").over(own), "std_s5xx": F.stddev_pop("s5xx").over(own)})
     spike = (F.col("s5xx") >= min_errors) & (F.col("s5xx") > F.col("mean_s5xx") + F.lit(z_limit) * F.col("std_s5xx"))
     return joined.where(spike).select("api", "window_start", "requests", "s5xx", "mean_s5xx", "std_s5xx")

@@ -113,7 +113,7 @@ def lookup_table(compiled: DataFrame) -> DataFrame:
         F.col("ip_to").alias("_g_hi"), F.col("country").alias("_g_country"))
 
 
-def materialize_lookup(ranges: DataFrame, report: bool = True) -> tuple[DataFrame, int]:
+def materialize_lookup(ranges: DataFrame, report: bool = True, fail_on_overlap: bool = True) -> tuple[DataFrame, int]:
     """Compile, split and checkpoint the lookup; returns it with its row count.
 
     The checkpoint cuts the lineage back to the range table, so the count
@@ -121,7 +121,7 @@ def materialize_lookup(ranges: DataFrame, report: bool = True) -> tuple[DataFram
     stored rows.
     """
     if report:
-        report_ranges(ranges)
+        report_ranges(ranges, fail_on_overlap)
     compiled = compile_ranges(ranges)
     table = lookup_table(compiled)
     config.checkpoint_root(table.sparkSession)
@@ -129,10 +129,11 @@ def materialize_lookup(ranges: DataFrame, report: bool = True) -> tuple[DataFram
     return table, table.count()
 
 
-def report_ranges(ranges: DataFrame, fail_on_overlap: bool = False) -> dict[str, int]:
+def report_ranges(ranges: DataFrame, fail_on_overlap: bool = True) -> dict[str, int]:
     """Count unusable and conflicting ranges by reason; log them.
 
-    With ``fail_on_overlap`` a conflicting range stops the load.
+    Ranges of different countries that overlap stop the load, unless
+    ``fail_on_overlap`` is false; then nobody owns the addresses they share.
     """
     counts = {r["reason"]: r["n"] for r in
               validate_ranges(ranges).groupBy("reason").agg(F.count("*").alias("n")).collect()}

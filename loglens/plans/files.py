@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loglens.operators import endpoint_stats as es, files, geo
+from loglens import config
+from loglens.operators import files, geo
 from loglens.operators.records import parse_lines
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED_LINES, PLACED_LINES
 from loglens.sources.logfiles import read_log_files
-from loglens.sources.tables import publish_table
+from loglens.sources.tables import reread
 
 
 def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,17 +21,22 @@ def backfill(lines: DataFrame, lookup: DataFrame, lookup_rows: int,
              api_output: str | None = None, country_output: str | None = None) -> DataFrame:
     """Endpoint stats and country counts over log lines, as one result table.
 
-    With output paths both tables are written; a rerun overwrites them.
+    Both tables are written, to new run folders when no path is given; a
+    rerun adds a version. Lines are read once and reduced to (endpoint,
+    country) rows, from which both results roll up.
     """
-    parsed = parse_lines(lines.select("line"), keep_line=False)
-    api = es.api_stats(parsed)
-    country = es.request_counts(geo.add_country(parsed.select("ip"), lookup, lookup_rows).select("country"))
     spark = lines.sparkSession
-    if api_output:
-        api = spark.read.parquet(publish_table(api, api_output))
-    if country_output:
-        country = spark.read.parquet(publish_table(country, country_output))
-    return files.combined_results(api, country)
+    parsed = parse_lines(lines.select("line"), keep_line=False)
+    placed = geo.add_country(parsed.select("ip", "api", "duration"), lookup, lookup_rows)
+    pairs = placed.groupBy("api", "country").agg(
+        F.count(F.lit(1)).alias("n"), F.count("duration").alias("timed"), F.sum(F.col("duration").cast("double")).alias("total"),
+        F.min("duration").alias("min"), F.max("duration").alias("max"))
+    pairs = reread(pairs, config.run_folder(spark, "backfill"))
+    api = pairs.groupBy("api").agg((F.try_divide(F.sum("total"), F.sum("timed"))).alias("avg"),
+                                   F.min("min").alias("min"), F.max("max").alias("max"))
+    country = pairs.groupBy("country").agg(F.sum("n").alias("number_of_requests"))
+    return files.combined_results(reread(api, api_output or config.run_folder(spark, "api_stats")),
+                                  reread(country, country_output or config.run_folder(spark, "country_stats")))
 
 
 def log_backfill(spark: SparkSession, tables_dir: str, api_output: str | None = None,

@@ -7,10 +7,11 @@ from typing import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from loglens import config
 from loglens.operators import geo, resolver
 from loglens.plans import inputs
 from loglens.plans.sqltext import PLACED
-from loglens.sources.tables import publish_table, read_table, write_table
+from loglens.sources.tables import published_or, publish_table, read_table, reread
 
 
 def geo_ranges_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,14 +23,12 @@ def geo_ranges_compile(spark: SparkSession, tables_dir: str, output: str | None
     """Disjoint intervals with one country each, sorted by ``ip_from``.
 
     Conflicting ranges are reported first; with ``fail_on_overlap`` they stop
-    the load. With ``output`` the compiled table is written for lookups.
+    the load. The compiled table is written for lookups.
     """
     ranges = read_table(spark, tables_dir, "geo_ranges")
     geo.report_ranges(ranges, fail_on_overlap=fail_on_overlap)
     out = geo.compile_ranges(ranges)
-    if output:
-        out = spark.read.parquet(publish_table(out, output)).orderBy("ip_from")
-    return out
+    return reread(out, output or config.run_folder(spark, "geo_compiled")).orderBy("ip_from")
 
 
 def geo_resolve(spark: SparkSession, tables_dir: str,
@@ -38,18 +37,19 @@ def geo_resolve(spark: SparkSession, tables_dir: str,
     """Addresses the ranges cannot place, with earlier resolver answers.
 
     With ``resolver_fn``, each address still needing a lookup is sent to it
-    once, and its non-failure answers are appended to ``cache_output``.
+    once, and its non-failure answers join the cache at ``cache_output`` as a
+    new version of that table.
     The returned table is the state before those new answers.
     """
     lookup, rows = inputs.geo_lookup(spark, tables_dir)
     addresses = (inputs.parsed(spark, tables_dir).where(F.col("ip").isNotNull())
                  .groupBy("ip").count())
     placed = geo.add_country(addresses, lookup, rows)
-    cache = read_table(spark, tables_dir, "ip_cache")
+    cache = published_or(spark, cache_output, read_table(spark, tables_dir, "ip_cache"))
     out = resolver.unplaced_addresses(placed, cache)
     if resolver_fn is not None and cache_output:
         answers = resolver.resolve(out.where("needs_lookup"), resolver_fn)
-        write_table(answers, cache_output, mode="append")
+        publish_table(cache.select("ip", "country", "resolved_at").unionByName(answers), cache_output)
     return out
 
 

@@ -13,7 +13,7 @@ from loglens.operators import delivery, endpoint_stats as es
 from loglens.operators.records import ACCESS_COLUMNS, parse_records
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED
-from loglens.sources.tables import publish_table, write_table
+from loglens.sources.tables import publish_table, reread, write_table
 from loglens.streaming.archive import archive_rows
 
 
@@ -21,22 +21,17 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str, quarantine_output: s
                       typed_output: str | None = None) -> DataFrame:
     """Records failing validation with one reason each.
 
-    With output paths, quarantined records are written with their raw value
-    and reason, and passing records go to the typed table; a bad record
-    never stops the job.
+    Quarantined records are written with their raw value and reason, and
+    passing records to the typed table, each to a new run folder when no path
+    is given; a bad record never stops the job.
     """
     checked = delivery.quarantine_reasons(inputs.ingest(spark, tables_dir))
-    if quarantine_output or typed_output:
-        config.checkpoint_root(spark)
-        checked = checked.checkpoint(eager=True)
-    if quarantine_output:
-        publish_table(checked.where(F.col("reason").isNotNull())
-                    .select("partition", "offset", F.col("arrival").alias("timestamp"), "value", "reason",
-                            "value_bytes"), quarantine_output)
-    if typed_output:
-        publish_table(checked.where(F.col("reason").isNull()).select("partition", "offset", *ACCESS_COLUMNS),
-                    typed_output)
-    return delivery.ingest_quarantine(checked)
+    bad = reread(checked.where(F.col("reason").isNotNull())
+                 .select("partition", "offset", F.col("arrival").alias("timestamp"), "value", "reason", "value_bytes"),
+                 quarantine_output or config.run_folder(spark, "quarantine"))
+    publish_table(checked.where(F.col("reason").isNull()).select("partition", "offset", *ACCESS_COLUMNS),
+                  typed_output or config.run_folder(spark, "typed_records"))
+    return bad.select("partition", "offset", "timestamp", "reason", "value_bytes")
 
 
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

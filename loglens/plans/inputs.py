@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.geo import materialize_lookup
 from loglens.operators.hosts import host_table
 from loglens.operators.records import parse_records, with_line_time
-from loglens.sources.tables import balanced, read_table, table_path
+from loglens.sources.tables import read_table, table_path
 
 
 def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return balanced(read_table(spark, tables_dir, "ingest_records"), ["partition", "offset"])
+    return read_table(spark, tables_dir, "ingest_records")
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return balanced(read_table(spark, tables_dir, "access_lines"), ["source_file", "line"])
+    return read_table(spark, tables_dir, "access_lines")
 
 
 def parsed(spark: SparkSession, tables_dir: str, timed: bool = False) -> DataFrame:
@@ -37,11 +37,12 @@ def _file_state(spark: SparkSession, path: str) -> tuple:
 
 def geo_lookup(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     """The compiled, checkpointed range lookup; compiled once per application
-    for a given range table, and again when its files change."""
+    for a given range table, and again when its files change. Ranges of
+    different countries that overlap are reported and place no address."""
     path = table_path(tables_dir, "geo_ranges")
     token = (spark.sparkContext.applicationId, path, _file_state(spark, path))
     if token not in _LOOKUPS:
-        _LOOKUPS[token] = materialize_lookup(read_table(spark, tables_dir, "geo_ranges"))
+        _LOOKUPS[token] = materialize_lookup(read_table(spark, tables_dir, "geo_ranges"), fail_on_overlap=False)
     return _LOOKUPS[token]
 
 

@@ -12,15 +12,12 @@ from loglens.operators import clients, distribution, endpoint_stats as es, geo,
 from loglens.operators.records import access_log_parse as _access_log_parse
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED as _PARSED, PLACED as _PLACED
-from loglens.sources.tables import publish_table
+from loglens.sources.tables import reread
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Typed access records, one per ingest record; written when ``output`` is given."""
-    out = _access_log_parse(inputs.ingest(spark, tables_dir))
-    if output:
-        out = spark.read.parquet(publish_table(out, output))
-    return out
+    """Typed access records, one per ingest record, written as a table (a new run folder without ``output``)."""
+    return reread(_access_log_parse(inputs.ingest(spark, tables_dir)), output or config.run_folder(spark, "access_log"))
 
 
 def api_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,11 +147,7 @@ def latency_anomalies(spark: SparkSession, tables_dir: str, train_until: dt.date
     """Baseline per endpoint from lines before ``train_until``; later lines scored."""
     timed = models.anomaly_input(inputs.parsed(spark, tables_dir, timed=True))
     baseline = models.latency_baseline(timed, train_until)
-    if model_output:
-        baseline = spark.read.parquet(publish_table(baseline, model_output))
-    else:
-        config.checkpoint_root(spark)
-        baseline = baseline.checkpoint(eager=True)
+    baseline = reread(baseline, model_output or config.run_folder(spark, "latency_baseline"))
     return models.score_anomalies(timed, baseline, train_until)
 
 
@@ -163,7 +156,8 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, alpha: float = 0.3) -
     timed = inputs.parsed(spark, tables_dir, timed=True)
     base = timed.where(F.col("is_valid") & (F.col("api") != "")).withColumn(
         "template", es.endpoint_template(F.col("api")))
-    return models.forecast_next_day(models.daily_counts(base, "template"), "template", alpha)
+    daily = reread(models.daily_counts(base, "template"), config.run_folder(spark, "daily_counts"))
+    return models.forecast_next_day(daily, "template", alpha)
 
 
 def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 def read_log_files(spark: SparkSession, glob: str) -> DataFrame:
     """Lines of every file matching ``glob`` (gzip is decompressed).
 
-    Returns ``source_file, line``. Files are read whole; Spark splits
+    Returns ``source_file, line``. Lines end at a line feed only, so carriage
+    returns stay in them. Files are read whole; Spark splits
     uncompressed files across tasks and keeps line order within a file.
     """
-    return (spark.read.text(glob)
+    return (spark.read.text(glob, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")))
 
 
@@ -19,7 +20,7 @@ def read_log_files_stream(spark: SparkSession, glob: str, max_files_per_trigger:
                           ) -> DataFrame:
     """Lines of files as they appear. The checkpoint remembers shipped files,
     so a restart never ships a file twice; appends to a seen file are not read."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.load(glob)

@@ -14,31 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Scans with at least this many splits are never re-spread: they are large
-# enough that a shuffle of the raw rows would cost more than it saves.
-_SPREAD_BELOW_SPLITS = 64
-
-
-def balanced(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over the cluster's cores when the files give too few splits.
-
-    A large table arrives in many splits and is returned as it is (no
-    shuffle). A small table stored as a few large row groups would otherwise
-    be parsed by one task per row group; it is hash-partitioned on ``keys``,
-    a deterministic placement that a retried task reproduces.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect)
-        # keep the scan as it is.
-        return df
-    if splits < _SPREAD_BELOW_SPLITS and splits * 2 <= cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write ``df`` as Parquet to a folder this run owns.
@@ -53,8 +28,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.format(fmt).save(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path``, listed through Hadoop's file system."""
+def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``path``, listed through Hadoop's file system; by default only committed ones."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
@@ -63,7 +38,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[8:]))
     return sorted(out)
 
@@ -74,15 +49,26 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Versions are folders ``version=<n>`` under ``path``; a rerun adds the
     next version, so readers of :func:`read_published` see the new table
     replace the old one as a whole, and nothing written before is deleted.
-    A version counts once Spark has committed it (its ``_SUCCESS`` marker).
+    A version counts once Spark has committed it (its ``_SUCCESS`` marker);
+    the number of a write that crashed is passed over.
     """
     spark = df.sparkSession
-    versions = _versions(spark, path)
+    versions = _versions(spark, path, committed=False)
     target = f"{path.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
     write_table(df, target, partition_by, mode="errorifexists", fmt=fmt)
     return target
 
 
+def reread(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as a new version of the table at ``path`` and read that version."""
+    return df.sparkSession.read.parquet(publish_table(df, path))
+
+
+def published_or(spark: SparkSession, path: str | None, first: DataFrame) -> DataFrame:
+    """The newest version of the table at ``path``, or ``first`` while there is none."""
+    return read_published(spark, path) if path and _versions(spark, path) else first
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a table written by :func:`publish_table`."""
     versions = _versions(spark, path)

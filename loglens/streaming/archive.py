@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from loglens import config
 from loglens.functions.envelope import utf8_text
@@ -47,15 +47,17 @@ def relay_query(ingest: DataFrame, target: Topic, checkpoint: str, available_now
 def tap_query(stream: DataFrame, main: Topic, side_path: str, sample_size: int, checkpoint: str,
               available_now: bool = False, interval: str | None = None):
     """Pass every record through to ``main`` unchanged; per batch, write the
-    record count and value bytes, and at most ``sample_size`` records, to
+    record count and value bytes, observed while they pass, and at most ``sample_size`` records, to
     side tables under ``side_path``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_topic_batch(batch, main, batch_id)
-        stored = batch.sparkSession.read.parquet(f"{main.path}/batch={batch_id}")
-        (stored.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count(F.lit(1)).alias("records"),
-                    F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
+        passing = Observation()
+        write_topic_batch(batch.observe(passing, F.count(F.lit(1)).alias("records"),
+                                        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes")),
+                          main, batch_id)
+        counts = (batch_id, passing.get["records"], passing.get["value_bytes"])
+        (batch.sparkSession.createDataFrame([counts], "batch_id bigint, records bigint, value_bytes bigint")
          .write.mode("overwrite").parquet(f"{side_path}/counts/batch={batch_id}"))
-        stored.limit(sample_size).write.mode("overwrite").parquet(f"{side_path}/sample/batch={batch_id}")
+        batch.limit(sample_size).write.mode("overwrite").parquet(f"{side_path}/sample/batch={batch_id}")
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, available_now, interval).start()
 

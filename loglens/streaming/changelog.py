@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens.sources.topics import Topic, read_topic, write_topic_batch
 
-CHANGELOG_SCHEMA = "key binary, value binary, topic string, seq bigint"
+CHANGELOG_SCHEMA = "key binary, value binary, topic string"
 # Timestamps in messages keep microseconds and an explicit UTC offset.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -16,25 +16,29 @@ def publisher(topic: Topic, key_col: str, compression: str | None = None):
     """``foreachBatch`` function writing each changed row as one message.
 
     The message value is the row as JSON without NULL fields, the key is the
-    group key, and ``seq`` is the micro-batch id, which orders messages of
-    one key whatever the partitioning of the topic.
+    group key, and its field ``seq`` is the micro-batch id, which orders
+    messages of one key whatever the transport and partitioning of the topic.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         cols = [c for c in batch.columns]
         records = batch.select(
             F.col(key_col).cast("binary").alias("key"),
-            F.to_json(F.struct(*cols), JSON_OPTIONS).cast("binary").alias("value"),
-            F.lit(topic.name).alias("topic"),
-            F.lit(batch_id).cast("bigint").alias("seq"))
+            F.to_json(F.struct(*cols, F.lit(batch_id).cast("bigint").alias("seq")), JSON_OPTIONS).cast("binary").alias("value"),
+            F.lit(topic.name).alias("topic"))
         write_topic_batch(records, topic, batch_id, compression)
     return publish
 
 
 def read_changelog(spark: SparkSession, topic: Topic) -> DataFrame:
-    """All published messages of a files-transport changelog topic."""
-    if topic.transport == "kafka":
-        return read_topic(spark, topic)
-    return spark.read.schema(CHANGELOG_SCHEMA).parquet(topic.path)
+    """All published messages of a changelog topic, with their ``seq``."""
+    messages = (read_topic(spark, topic) if topic.transport == "kafka"
+                else spark.read.schema(CHANGELOG_SCHEMA).parquet(topic.path))
+    return with_sequence(messages)
+
+
+def with_sequence(messages: DataFrame) -> DataFrame:
+    """Add the batch number that each message carries as ``seq``."""
+    return messages.withColumn("seq", F.get_json_object(F.col("value").cast("string"), "$.seq").cast("bigint"))
 
 
 def compact(changelog: DataFrame, schema: T.StructType) -> DataFrame:

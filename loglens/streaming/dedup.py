@@ -1,73 +1,74 @@
-"""Removing redelivered envelopes from the ingest stream."""
+"""Removing redelivered envelopes from the ingest stream.
+
+Two queries read the topic. One writes every envelope's value the first time
+it is seen, remembering fingerprints for an hour. The other logs each
+delivery without its value. The table joins them: one row per envelope, with
+its first delivery and the number of deliveries.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens import config
 from loglens.operators.delivery import envelope_id
 from loglens.sources.tables import table_path
 from loglens.sources.topics import Topic, read_topic_stream
-from loglens.streaming.changelog import JSON_OPTIONS, publisher, read_changelog
 from loglens.streaming.runner import await_all, with_trigger
 
 ALLOWANCE = "1 hour"
+_ID = ["id_m", "id_x"]
+
+
+def _identified(ingest: DataFrame) -> DataFrame:
+    fp = envelope_id(F.col("value"))
+    return ingest.where(F.col("value").isNotNull()).withColumns(
+        {"id_m": fp.getField("m"), "id_x": fp.getField("x")})
 
 
-def deliveries(ingest: DataFrame, allowance: str = ALLOWANCE) -> DataFrame:
-    """Deliveries of one envelope per arrival-time bucket of ``allowance``.
+def first_values(ingest: DataFrame, allowance: str = ALLOWANCE) -> DataFrame:
+    """Each envelope's value once; state holds the fingerprints of the last ``allowance``.
 
-    Equal value bytes are one envelope. Each (envelope, bucket) keeps its
-    first delivery by (timestamp, partition, offset) and its delivery count;
-    the state of a bucket is dropped once the watermark, ``allowance``
-    behind the latest arrival, passes its end, so state holds about two
-    allowances of envelopes. Rows of one envelope from neighbouring buckets
-    are merged when the table is read (:func:`merge_buckets`).
+    The watermark follows the time at which records are read, not their own
+    time: a topic partition that lags behind the others is late but loses
+    nothing, and copies are recognised wherever a clock hour ends.
     """
-    first = F.min_by(F.struct("partition", "offset", "timestamp", "value"),
-                     F.struct("timestamp", "partition", "offset"))
-    fp = envelope_id(F.col("value"))
-    return (ingest.where(F.col("value").isNotNull()).withWatermark("timestamp", allowance)
-            .groupBy(F.concat(F.hex(fp.getField("m")), F.lit("-"), F.hex(fp.getField("x"))).alias("id"),
-                     F.window("timestamp", allowance).alias("_w"))
-            .agg(first.alias("f"), F.count(F.lit(1)).alias("deliveries"))
-            .select(F.to_json(F.struct("id", F.col("_w.start").alias("bucket"))).alias("_key"), "id",
-                    "f.partition", "f.offset", "f.timestamp", F.base64("f.value").alias("value_b64"),
-                    "deliveries"))
+    return (_identified(ingest).select(*_ID, "value", F.current_timestamp().alias("read_at"))
+            .withWatermark("read_at", allowance).dropDuplicatesWithinWatermark(_ID).select(*_ID, "value"))
 
 
-def dedup_query(ingest: DataFrame, out: Topic, checkpoint: str, available_now: bool = False,
-                interval: str | None = None):
-    writer = (deliveries(ingest).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publisher(out, "_key")))
-    return with_trigger(writer, available_now, interval).start()
+def dedup_queries(ingest: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                  interval: str | None = None) -> list:
+    """Start both queries; their tables are ``path``/values and ``path``/deliveries.
 
+    The file sink commits a batch together with its offsets, so a restart
+    writes nothing again.
+    """
+    tables = {"values": first_values(ingest),
+              "deliveries": _identified(ingest).select(*_ID, "partition", "offset", "timestamp")}
+    return [with_trigger(table.writeStream.format("parquet").outputMode("append").option("path", f"{path}/{name}")
+                         .option("checkpointLocation", f"{checkpoint}/{name}"), available_now, interval).start()
+            for name, table in tables.items()]
 
-_ROW = T.StructType([T.StructField("id", T.StringType()), T.StructField("partition", T.IntegerType()),
-                     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-                     T.StructField("value_b64", T.StringType()), T.StructField("deliveries", T.LongType())])
 
+def deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """One row per envelope: its value, first delivery and number of deliveries.
 
-def merge_buckets(changelog: DataFrame) -> DataFrame:
-    """The deduplicated table: latest row per (envelope, bucket), then one
-    row per envelope with its first delivery and total deliveries."""
-    last = changelog.groupBy("key").agg(F.max_by("value", "seq").alias("v"))
-    rows = last.select(F.from_json(F.col("v").cast("string"), _ROW, JSON_OPTIONS).alias("r")).select("r.*")
-    first = F.min_by(F.struct("partition", "offset", "timestamp", "value_b64"),
-                     F.struct("timestamp", "partition", "offset"))
-    merged = rows.groupBy("id").agg(first.alias("f"), F.sum("deliveries").alias("deliveries"))
-    return merged.select("f.partition", "f.offset", "f.timestamp", F.unbase64("f.value_b64").alias("value"),
-                         F.col("deliveries").cast("bigint").alias("deliveries"))
+    An envelope delivered again after the allowance may have been written
+    twice; such rows merge here.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    deliveries = (spark.read.parquet(f"{path}/deliveries").groupBy(*_ID)
+                  .agg(F.min(order).alias("f"), F.count(F.lit(1)).alias("deliveries")))
+    values = spark.read.parquet(f"{path}/values").dropDuplicates(_ID)
+    return deliveries.join(values, _ID).select("f.partition", "f.offset", "f.timestamp", "value", "deliveries")
 
 
 def ingest_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = config.run_folder(spark, "ingest_dedup")
-    out = Topic("access-log-dedup", "files", f"{run}/table")
-    ingest = read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")),
-                             min_partitions=spark.sparkContext.defaultParallelism)
-    q = dedup_query(ingest, out, f"{run}/checkpoint", True)
-    await_all([q], True)
-    return merge_buckets(read_changelog(spark, out))
+    ingest = read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")))
+    await_all(dedup_queries(ingest, run, f"{run}/checkpoint", True), True)
+    return deduplicated(spark, run)
 
 
 # DuckDB statement for the final result (see plans.sqltext).

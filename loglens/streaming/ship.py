@@ -20,7 +20,7 @@ def host_from_path(path: Column) -> Column:
 def envelope_json(line: Column, path: Column) -> Column:
     """The shipper envelope: the line under ``message`` plus file metadata."""
     return F.to_json(F.struct(
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
         line.alias("message"),
         F.struct(host_from_path(path).alias("name")).alias("host"),
         F.struct(F.struct(path.alias("path")).alias("file")).alias("log"),

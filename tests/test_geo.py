@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from loglens.sources.tables import read_published
 from loglens.operators import geo
 
 # Made-up registry rows: overlaps with and without a country conflict,
@@ -84,11 +85,11 @@ def test_validate_reasons(spark):
 
 
 def test_validate_report_counts(spark):
-    counts = geo.report_ranges(_frame(spark))
+    counts = geo.report_ranges(_frame(spark), fail_on_overlap=False)
     assert counts == {"overlap": 2, "inverted": 1, "out_of_range": 2, "bad_country": 2, "duplicate": 1}
     df = _frame(spark).where(F.col("country") != "FR")
     try:
-        geo.report_ranges(df.union(_frame(spark).where("country = 'FR'")), fail_on_overlap=True)
+        geo.report_ranges(df.union(_frame(spark).where("country = 'FR'")))
         raise AssertionError("overlap not reported")
     except ValueError:
         pass
@@ -112,5 +113,10 @@ def test_resolver_sees_each_pending_address_once(spark, sf001, tmp_path):
     pending = {r.ip for r in out.where("needs_lookup").collect()}
     sent = [line for f in calls_dir.iterdir() for line in f.read_text().splitlines() if line]
     assert sorted(sent) == sorted(pending)
-    stored = spark.read.parquet(str(tmp_path / "cache")).collect()
-    assert {r.ip for r in stored} <= pending and all(r.country == "ZZ" and r.resolved_at for r in stored)
+    cache = read_published(spark, str(tmp_path / "cache"))
+    earlier = spark.read.parquet(f"{sf001}/ip_cache.parquet")
+    assert earlier.exceptAll(cache).isEmpty()
+    stored = cache.exceptAll(earlier).collect()
+    assert stored and {r.ip for r in stored} <= pending and all(r.country == "ZZ" and r.resolved_at for r in stored)
+    again = geo_jobs.geo_resolve(spark, sf001, cache_output=str(tmp_path / "cache"))
+    assert {r.ip for r in again.where("needs_lookup").collect()} == pending - {r.ip for r in stored}

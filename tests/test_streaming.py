@@ -1,5 +1,6 @@
 """Streaming jobs: batch equals stream, whatever the batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loglens.operators import endpoint_stats as es, geo
 from loglens.operators.records import parse_records, with_line_time
-from loglens.schemas import COUNTRY_STATS, ENDPOINT_STATS
-from loglens.sources.topics import Topic, read_topic_stream
+from loglens.schemas import COUNTRY_STATS, ENDPOINT_STATS, TOPIC_RECORD
+from loglens.sources.topics import Topic, broker_columns, read_topic_stream
 from loglens.streaming import archive, dedup, stats, windows
-from loglens.streaming.changelog import compact, read_changelog
+from loglens.streaming.changelog import compact, read_changelog, with_sequence
 from loglens.streaming.runner import await_all
 
 
@@ -38,7 +39,8 @@ def _run_in_steps(spark, tmp_path, parts, start_query):
     for p in parts:
         os.link(p, topic_dir / p.name)
         ingest = read_topic_stream(spark, Topic("access-log", "files", str(topic_dir)), max_files_per_trigger=1)
-        await_all([start_query(ingest)], True)
+        started = start_query(ingest)
+        await_all(started if isinstance(started, list) else [started], True)
 
 
 def _rows(df):
@@ -103,10 +105,9 @@ def test_minute_windows_equal_batch(spark, sf001, topic_parts, tmp_path):
 
 
 def test_dedup_stream_keeps_first_delivery(spark, sf001, topic_parts, tmp_path):
-    out = Topic("d", "files", str(tmp_path / "out"))
-    _run_in_steps(spark, tmp_path, topic_parts,
-                  lambda s: dedup.dedup_query(s, out, str(tmp_path / "ck"), True))
-    got = dedup.merge_buckets(read_changelog(spark, out))
+    out = str(tmp_path / "out")
+    _run_in_steps(spark, tmp_path, topic_parts, lambda s: dedup.dedup_queries(s, out, str(tmp_path / "ck"), True))
+    got = dedup.deduplicated(spark, out)
     recs = spark.read.parquet(os.path.join(sf001, "ingest_records.parquet")).where("value IS NOT NULL")
     first = recs.groupBy("value").agg(
         F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")).alias("f"),
@@ -204,3 +205,44 @@ def test_fanout_stops_when_one_query_fails(spark, sf001, tmp_path):
     with pytest.raises(Exception, match="made-up sink failure"):
         await_all([healthy, broken], available_now=False)
     assert not healthy.isActive and not broken.isActive
+
+
+def _records(spark, rows):
+    """Topic records from (value, partition, offset, time) tuples."""
+    return spark.createDataFrame([(None, v.encode(), "t", p, o, dt.datetime.fromisoformat(f"2026-03-05T{at}:00+00:00"), 0)
+                                  for v, p, o, at in rows], TOPIC_RECORD)
+
+
+def test_dedup_stream_keeps_lagging_partitions_and_ignores_clock_hours(spark, tmp_path):
+    topic, out = tmp_path / "topic", str(tmp_path / "out")
+    for n, rows in enumerate([[("a", 0, 1, "12:00"), ("twice", 0, 2, "11:59")], [("b", 1, 1, "09:00")],
+                              [("c", 0, 3, "12:01"), ("twice", 1, 2, "12:01")]]):
+        _records(spark, rows).coalesce(1).write.mode("append").parquet(str(topic))
+        ingest = read_topic_stream(spark, Topic("t", "files", str(topic)))
+        await_all(dedup.dedup_queries(ingest, out, str(tmp_path / "ck"), True), True)
+        # A restart by itself writes nothing again.
+        await_all(dedup.dedup_queries(ingest, out, str(tmp_path / "ck"), True), True)
+    assert sorted(bytes(r.value) for r in spark.read.parquet(f"{out}/values").collect()) == [b"a", b"b", b"c", b"twice"]
+    got = {bytes(r.value).decode(): (r.partition, r.offset, r.deliveries) for r in dedup.deduplicated(spark, out).collect()}
+    assert got == {"a": (0, 1, 1), "b": (1, 1, 1), "c": (0, 3, 1), "twice": (0, 2, 2)}
+
+
+def test_changelog_in_the_broker_layout(spark):
+    """Messages as a broker returns them, without any column that only files have."""
+    messages = [("GET /", '{"api":"GET /","avg":1.5,"min":1,"max":2,"seq":9}', 0), ("GET /", '{"api":"GET /","avg":4.0,"min":1,"max":9,"seq":10}', 1),
+                (None, '{"avg":7.0,"min":7,"max":7,"seq":3}', 2)]
+    log = spark.createDataFrame([(k.encode() if k else None, v.encode(), "api_stats", p, 5, dt.datetime(2026, 3, 5), 0)
+                                 for k, v, p in messages], TOPIC_RECORD)
+    got = {r.api: (r.avg, r.min, r.max) for r in compact(with_sequence(log), ENDPOINT_STATS).collect()}
+    assert got == {"GET /": (4.0, 1, 9), None: (7.0, 7, 7)}
+
+
+def test_relayed_records_name_their_partition(spark, tmp_path):
+    records = _records(spark, [("x", 3, 1, "10:00"), ("y", 3, 2, "10:00"), ("z", 1, 1, "10:00")])
+    assert broker_columns(records).columns == ["key", "value", "partition"]
+    records.write.parquet(str(tmp_path / "topic"))
+    target = Topic("copy", "files", str(tmp_path / "copy"))
+    await_all([archive.relay_query(read_topic_stream(spark, Topic("t", "files", str(tmp_path / "topic"))), target,
+                                   str(tmp_path / "ck"), True)], True)
+    rows = [(r.partition, bytes(r.value)) for r in spark.read.parquet(target.path).collect()]
+    assert [v for p, v in rows if p == 3] == [b"x", b"y"] and (1, b"z") in rows and len(rows) == 3
