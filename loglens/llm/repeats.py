@@ -66,6 +66,10 @@ class Stretches:
         self.anchor = self.hasher.ranges(place, place + _GRAM).view(np.int64)
         self.content = self.hasher.ranges(self.start, self.end + length - 1).view(np.int64)
 
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Anchor and content of every stretch, without the arrays behind them."""
+        return self.anchor, self.content
+
 
 def joined(texts: list[bytes], length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Texts joined to parts of about ``_PART`` bytes that hold each string of ``length`` bytes once.
@@ -184,8 +188,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 1000, block_by
     empty and shorter texts lose nothing; rows that repeat id and text count as
     occurrences of each other. An empty table gives an empty result.
 
-    Anchors that stand in more than ``hot`` stretches would be too much for one
-    task: their strings are counted one by one by fingerprint instead, with
+    Copies of a stretch within a block of documents are sent once. Anchors that
+    still stand in more than ``hot`` stretches would be too much for one task: their strings are counted one by one by fingerprint instead, with
     partial counts per block of documents.
     """
     if length % ROUNDS or length <= 2 * _GRAM:
@@ -196,20 +200,25 @@ def remove_repeats(docs: DataFrame, length: int = 400, hot: int = 1000, block_by
                          F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).alias("block"))
 
     def anchors(group: pd.DataFrame) -> pd.DataFrame:
-        found = [Stretches(data, ends, length).anchor for _, _, data, ends in joined(_encoded(group), length)]
-        anchor, count = np.unique(np.concatenate(found) if found else np.empty(0, np.int64), return_counts=True)
-        return pd.DataFrame({"block": group["block"].iloc[0], "anchor": anchor, "n": count})
-
-    everywhere = F.sum("n").over(Window.partitionBy("anchor"))
-    shared = (placed.groupBy("block").applyInPandas(anchors, "block long, anchor long, n long")
-              .withColumn("n", everywhere).where("n > 1"))
+        """How often each anchor occurs in a block, and in how many different stretches."""
+        cuts = [Stretches(data, ends, length).found() for _, _, data, ends in joined(_encoded(group), length)]
+        nothing = np.empty(0, np.int64)
+        _, first, copies = np.unique(np.concatenate([nothing, *[content for _, content in cuts]]), return_index=True, return_counts=True)
+        anchor, place = np.unique(np.concatenate([nothing, *[anchor for anchor, _ in cuts]])[first], return_inverse=True)
+        return pd.DataFrame({"block": group["block"].iloc[0], "anchor": anchor, "kinds": np.bincount(place, minlength=len(anchor)),
+                             "n": np.bincount(place, weights=copies, minlength=len(anchor)).astype(np.int64)})
+
+    everywhere = Window.partitionBy("anchor")
+    shared = (placed.groupBy("block").applyInPandas(anchors, "block long, anchor long, kinds long, n long")
+              .withColumns({"n": F.sum("n").over(everywhere), "kinds": F.sum("kinds").over(everywhere)})
+              .where("n > 1").drop("n"))
 
     def stretches(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         """Distinct stretches with a shared anchor; for hot anchors distinct strings, as fingerprints."""
         found: dict[tuple[int, int], list] = {}
         singles = [np.empty((3, 0), np.int64)]
         known = np.sort(wanted["anchor"].to_numpy())
-        many = np.sort(wanted["anchor"].to_numpy()[wanted["n"].to_numpy() > hot])
+        many = np.sort(wanted["anchor"].to_numpy()[wanted["kinds"].to_numpy() > hot])
         for _, _, data, ends in joined(_encoded(texts), length) if len(known) else ():
             cut = Stretches(data, ends, length)
             for i in np.flatnonzero(_among(cut.anchor, known) & ~_among(cut.anchor, many)):
