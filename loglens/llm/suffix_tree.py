@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loglens.llm.rolling import word_hashes
 from loglens.llm.tables import block_count, stored
 
-DEPTH = 5
+DEPTH = 6
 # Closes every text; this byte never occurs in UTF-8.
 _END = 255
 _SYMBOLS = 64
