@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loglens.llm.rolling import word_hashes
 from loglens.llm.tables import block_count, stored
 
-DEPTH = 6
+DEPTH = 5
 # Closes every text; this byte never occurs in UTF-8.
 _END = 255
 _SYMBOLS = 64
@@ -67,7 +67,7 @@ def count_contexts(texts: DataFrame) -> DataFrame:
                 code, n = np.unique(code[own[DEPTH:]], return_counts=True)
                 codes.append(code)
                 totals.append(n)
-            if len(codes) > 24:
+            if len(codes) > 8:
                 codes, totals = _summed(codes, totals)
         codes, totals = _summed(codes, totals)
         for at in range(0, len(codes[0]), 100_000):
