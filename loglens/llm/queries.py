@@ -98,7 +98,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(10) == 0, F.lit(False))
     found = suffix_tree.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"), ~held_out)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                        "base_score", "score")
+                        "base_score", "score", "tree_score")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ The tree predicts the next byte from the longest context it knows. Contexts
 of up to ``DEPTH`` bytes become states when they are frequent enough and when
 their next-byte distribution diverges from that of the next shorter context.
 Distributions are smoothed with those of shorter contexts, so every text has a
-probability. A unigram score over words is computed beside it as a baseline.
+probability. Long words reach further than a context does, so the tree's
+probability of each word is averaged with the word's share of the corpus. A
+plain unigram score over words is computed beside it as a baseline.
 """
 
 from __future__ import annotations
@@ -26,12 +28,19 @@ _END = 255
 _SYMBOLS = 64
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+_SPACE = 32
+_FOLD[9:14] = _SPACE
+# Weight of the tree against whole-word shares.
+_TREE_SHARE = 0.5
 _PART = 1 << 20
 
 
 def _framed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in lower-case bytes, each after ``DEPTH`` zeros and before the closing byte, and where each begins."""
-    joined = b"".join(b"\0" * DEPTH + text.encode() + b"\xff" for text in texts)
+    """Texts in lower-case bytes, each after ``DEPTH`` spaces and before the closing byte, and where each begins.
+
+    All white space counts as spaces.
+    """
+    joined = b"".join(b" " * DEPTH + text.encode() + b"\xff" for text in texts)
     data = _FOLD[np.frombuffer(joined, np.uint8)]
     ends = np.flatnonzero(data == _END)
     return data, np.r_[0, ends[:-1] + 1].astype(np.int64)
@@ -90,8 +99,11 @@ class SuffixTree:
     longer: np.ndarray
     scores: np.ndarray
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """log10 of the probability of each whole text, its end included; A-Z count as a-z."""
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probabilities of each whole text, of each text's end, and of every word with the byte after it.
+
+        The end is part of the first. A-Z count as a-z.
+        """
         data, starts = _framed(texts)
         symbols = self.symbol[data]
         state = node = np.ones(len(data) - DEPTH, np.int32)
@@ -103,10 +115,13 @@ class SuffixTree:
         frame[DEPTH:] = found
         for i in range(DEPTH):
             frame[starts + i] = 0
-        return np.add.reduceat(frame, starts)
+        white = (data == _SPACE) | (data == _END)
+        edges = np.flatnonzero(white[1:] != white[:-1]) + 1
+        sums = np.r_[0, np.cumsum(frame)]
+        return np.add.reduceat(frame, starts), frame[data == _END], sums[edges[1::2] + 1] - sums[edges[::2]]
 
 
-def grow_tree(counts: DataFrame, least_share: float = 1e-5, least_divergence: float = 0.01) -> SuffixTree:
+def grow_tree(counts: DataFrame, least_share: float = 3e-6, least_divergence: float = 0.01) -> SuffixTree:
     """Build the tree from the run counts of :func:`count_contexts`.
 
     A context needs at least ``least_share`` of all positions, so each depth
@@ -175,7 +190,7 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
-def score_documents(docs: DataFrame, learn_from, least_share: float = 1e-5, least_divergence: float = 0.01,
+def score_documents(docs: DataFrame, learn_from, least_share: float = 3e-6, least_divergence: float = 0.01,
                     block_bytes: int = 12_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document with a suffix tree and a word unigram model, both learned from some of the documents.
 
@@ -184,8 +199,10 @@ def score_documents(docs: DataFrame, learn_from, least_share: float = 1e-5, leas
     per document. Returns one row per document: ``doc_id``, ``learned``,
     ``n_tokens``, ``n_known`` (tokens seen while learning), ``train_tokens``,
     ``base_score`` (sum of log10 of the additively smoothed token shares, 0.1
-    per token kind and one unseen kind) and ``score`` (log10 of the tree's
-    probability of the text). Null and empty texts are the end alone. Rows with
+    per token kind and one unseen kind), ``tree_score`` (log10 of the tree's
+    probability of the text, byte by byte) and ``score`` (log10 of the
+    probability of its words and its end, where a word's probability is the mean
+    of the tree's and of its share of all tokens). Null and empty texts are the end alone. Rows with
     repeated or null ids are scored each on its own. When nothing is left to
     learn from, every token is unknown and every byte equally likely.
     """
@@ -242,14 +259,18 @@ def score_documents(docs: DataFrame, learn_from, least_share: float = 1e-5, leas
             tokens_, sizes = _tokens(chunk)
             place = np.searchsorted(words, tokens_)
             owner = np.repeat(np.arange(len(chunk)), sizes)
+            whole, end, spelled = model.value.score(chunk)
+            mixed = np.log10(_TREE_SHARE * 10.0 ** spelled + (1 - _TREE_SHARE) * n[place] / max(tokens, 1))
+            # A long unseen word can be less likely than the least positive number.
+            mixed = np.maximum(mixed, spelled + np.log10(_TREE_SHARE))
             rows.append(np.stack([sizes + 1, np.bincount(owner, weights=n[place] > 0, minlength=len(chunk)) + (ends > 0),
                                   np.bincount(owner, weights=value[place], minlength=len(chunk)) + np.log10(ends + 0.1)
-                                  - share * (sizes + 1), model.value.score(chunk)]))
-        n_tokens, n_known, base, tree_score = np.concatenate(rows, axis=1) if rows else np.empty((4, 0))
+                                  - share * (sizes + 1), whole, np.bincount(owner, weights=mixed, minlength=len(chunk)) + end]))
+        n_tokens, n_known, base, whole, mixed = np.concatenate(rows, axis=1) if rows else np.empty((5, 0))
         return pd.DataFrame({"doc_id": texts["doc_id"], "learned": texts["learned"], "n_tokens": n_tokens.astype(np.int64),
-                             "n_known": n_known.astype(np.int64), "base_score": base, "score": tree_score})
+                             "n_known": n_known.astype(np.int64), "base_score": base, "tree_score": whole, "score": mixed})
 
     scored = (placed.groupBy("block").cogroup(counted.select("block", "words", "n").groupBy("block"))
-              .applyInPandas(score, "doc_id string, learned boolean, n_tokens long, n_known long, base_score double, score double"))
+              .applyInPandas(score, "doc_id string, learned boolean, n_tokens long, n_known long, base_score double, tree_score double, score double"))
     return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "learned", "n_tokens", "n_known",
-                         F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "tree_score", "score")
