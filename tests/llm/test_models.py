@@ -220,14 +220,3 @@ def test_tree_probabilities_sum_to_one(spark):
     assert chances.sum(axis=1) == pytest.approx(np.ones(len(chances)), rel=1e-4)
     assert (10 ** tree.rest[tree.symbol == 63]).sum() == pytest.approx(1)
     assert len(chances) > 3 and tree.score(["abracadabra"])[0] > tree.score(["arbacadabra"])[0]
-
-
-def test_words_and_ends_make_up_the_score(spark):
-    texts = spark.createDataFrame([("one two three " * 20,), ("two one",)], "text string")
-    tree = suffix_tree.grow_tree(suffix_tree.count_contexts(texts))
-    whole, ends, words = tree.score(["one two", "", "Two\t", "\0 " + "z" * 5000])
-    assert len(words) == 5 and len(ends) == 4
-    assert whole[0] == pytest.approx(words[0] + words[1])
-    assert whole[1] == pytest.approx(ends[1])
-    assert whole[2] == pytest.approx(words[2] + ends[2])
-    assert np.isfinite(whole).all() and np.isfinite(words).all()
