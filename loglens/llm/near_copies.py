@@ -147,6 +147,43 @@ def _compared(tasks: DataFrame, column: str, links) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
+def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that join all rows of a ``cluster`` connected by similar sets (``hashes``).
+
+    Shards are compared on their own first, each with three rows that all shards
+    of a cluster share; that joins most of a large group. What is still apart
+    from a cluster's largest part is then compared with all of the cluster, so
+    sets are copied by the number of such rows and not by the size of the group.
+    """
+    def similar(values) -> np.ndarray:
+        return are_similar([np.frombuffer(value, np.uint64) for value in values], percent)
+
+    def every(count: str):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    sizes = sets.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"), F.array(
+        F.min("row"), F.max("row"), F.min_by("row", F.xxhash64("row"))).alias("guides"))
+    dealt = sets.join(sizes, "cluster").withColumn("shard", F.pmod(F.xxhash64("row", F.lit(3)), F.col("shards")).cast("int"))
+    alone = dealt.withColumn("at", F.explode(F.when(F.array_contains("guides", F.col("row")), every("shards")).otherwise(F.array("shard"))))
+    links = stored(_compared(alone.withColumn("task", F.xxhash64("cluster", "at")), "hashes", similar), "shard-links")
+
+    parts = connected_components(links).withColumnRenamed("node", "row")
+    large = stored(dealt.where("shards > 1").select("row", "cluster", "shards", "shard").join(parts, "row", "left")
+                   .withColumn("component", F.coalesce("component", "row")), "shard-parts")
+    main = (large.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+            .select("cluster", "main", F.ceil(F.col("apart") / SHARD).cast("int").alias("chunks")))
+    chunk = F.pmod(F.xxhash64("row", F.lit(4)), F.col("chunks")).cast("int")
+    own = F.transform(every("chunks"), lambda c: F.struct(F.col("shard").alias("shard"), c.alias("chunk")))
+    others = F.transform(every("shards"), lambda i: F.struct(i.alias("shard"), F.col("chunk").alias("chunk")))
+    left = (large.join(main, "cluster").withColumn("chunk", chunk)
+            .select("row", "cluster", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(
+                F.array_union(own, others))).alias("at"))
+            .select("row", F.xxhash64("cluster", "at.shard", "at.chunk").alias("task")))
+    return links.unionByName(_compared(left.join(sets.select("row", "hashes"), "row"), "hashes", similar))
+
+
 def near_copy_groups(numbered: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are connected by similarities of ``percent`` hundredths or more.
 
@@ -193,9 +230,7 @@ def near_copy_groups(numbered: DataFrame, words: int = 5, percent: int = 80) ->
                                 "hashes": [shingles(text, words).tobytes() for text in batch["text"]]})
 
     sets = texts.join(stored(clusters, "clusters"), "row").mapInPandas(full_sets, "row long, cluster long, hashes binary")
-    links = _compared(_sharded(stored(sets, "sets"), "cluster"), "hashes", lambda values: are_similar(
-        [np.frombuffer(value, np.uint64) for value in values], percent))
-    linked = connected_components(links).select(F.col("node").alias("class"), F.col("component"))
+    linked = connected_components(_confirmed(stored(sets, "sets"), percent)).select(F.col("node").alias("class"), F.col("component"))
     labels = classes.join(linked, "class", "left").select(*alike, F.coalesce("component", "class").alias("component"))
     placed = stored(sketches.select("row", *alike).join(labels, alike).join(numbered.select("row", "doc_id"), "row")
                     .select("row", "doc_id", "n_shingles", "component"), "placed")
