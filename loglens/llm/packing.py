@@ -9,6 +9,7 @@ from which batches are drawn.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space too long for that pattern's matcher, up to what it splits off as one token: all but the last character before other text.
+_WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_GAP = re.compile(rf"{_WHITE}{{100000,}}(?={_WHITE}|\Z)")
 END_ID = 0
 # Output rows per Arrow batch; each holds at most one sequence.
 _ROWS = 20_000
@@ -30,6 +34,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Tokenizer:
+    """Token ids of whole texts; strings of special tokens are ordinary text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._gap = tiktoken.Encoding("gap", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            ids += self._text.encode_ordinary(text[at:gap.start()]) + self._gap.encode_ordinary(gap.group())
+            at = gap.end()
+        return ids + self._text.encode_ordinary(text[at:])
+
+
 def power_pieces(length: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the pieces of ``length`` tokens: full ones of ``limit``, then its binary digits."""
     whole, rest = divmod(length, limit)
@@ -54,11 +73,11 @@ def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        tokenizer = Tokenizer(ranks.value)
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text), END_ID], "<u4")
+                ids = np.array([*tokenizer.encode(text), END_ID], "<u4")
                 for start, size in zip(*power_pieces(len(ids), limit)):
                     rows.append((doc_id, start, size, ids[start:start + size].tobytes(), len(ids)))
                     if len(rows) >= _ROWS:

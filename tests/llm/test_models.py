@@ -170,7 +170,7 @@ def test_mixing_of_odd_rows(odd_docs, no_docs, spark):
 def test_packing_round_trip(make_docs):
     draw = random.Random(5)
     texts = [sentences(draw, "fr", n) for n in (0, 1, 30, 700, 5000)] + [
-        "It's  12,5 €\r\n\t\tdon't <|endoftext|> 東京 🙂 " + "x" * 5000, None]
+        "It's  12,5 €\r\n\t\tdon't <|endoftext|> 東京 🙂 " + "x" * 5000, None, "a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY.replace(".tiktoken", ".json")))
     reference.encode_special_tokens = True
     rows = sorted(packing.pack(make_docs(texts), vocabulary_path()).collect(), key=lambda r: (r.doc_id, r.start))
