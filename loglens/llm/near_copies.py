@@ -32,6 +32,10 @@ _COLLISION = 0.17 / (1 << MANTISSA_BITS)
 # Standard deviations by which an estimate may fall short of the threshold.
 _MARGIN = 5.0
 SHARD = 400
+# Odd factor that gives each word of a shingle its place.
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_PLACES = mix64(np.arange(1, BAND_REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
+_BAND_SALTS = mix64(np.arange(100, BANDS + 100, dtype=np.uint64))
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -43,10 +47,11 @@ def shingles(text: str, words: int) -> np.ndarray:
     if not len(tokens):
         return tokens
     run = min(words, len(tokens))
-    total = np.full(len(tokens) - run + 1, run, np.uint64)
-    for i in range(run):
-        total = mix64(total + tokens[i:len(tokens) - run + 1 + i])
-    return np.unique(total)
+    total = tokens[:len(tokens) - run + 1] + np.uint64(run)
+    for i in range(1, run):
+        total *= _FACTOR
+        total += tokens[i:len(tokens) - run + 1 + i]
+    return np.unique(mix64(total))
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -61,9 +66,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """One key per band that holds a non-empty register."""
     parts = sketch.reshape(BANDS, BAND_REGISTERS).astype(np.uint64)
-    total = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in parts.T:
-        total = mix64(total + column)
+    total = mix64((parts * _PLACES).sum(axis=1) + _BAND_SALTS)
     return total[parts.any(axis=1)].view(np.int64)
 
 

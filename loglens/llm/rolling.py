@@ -7,14 +7,18 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+# Made once: for short texts, making them takes as long as using them.
+_HALF, _SHIFT = np.uint64(32), np.uint64(29)
+_FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 def mix64(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits."""
-    v = values ^ (values >> np.uint64(32))
-    v *= np.uint64(0xBF58476D1CE4E5B9)
-    v ^= v >> np.uint64(29)
-    v *= np.uint64(0x94D049BB133111EB)
-    v ^= v >> np.uint64(32)
+    v = values ^ (values >> _HALF)
+    v *= _FIRST
+    v ^= v >> _SHIFT
+    v *= _SECOND
+    v ^= v >> _HALF
     return v
 
 
