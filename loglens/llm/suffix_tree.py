@@ -1,40 +1,64 @@
 """Scoring text with a probabilistic suffix tree.
 
 The tree predicts the next byte from the longest context it knows. Contexts
-of up to ``DEPTH`` bytes become states when they are frequent enough and when
-their next-byte distribution diverges from that of the next shorter context.
-Distributions are smoothed with those of shorter contexts, so every text has a
-probability. A unigram score over words is computed beside it as a baseline.
+of up to ``DEPTH`` bytes become states when they occur often enough to tell
+and when their next-byte distribution diverges from that of the next shorter
+context. Distributions are smoothed with those of shorter contexts, so every
+text has a probability. The tree grows with the corpus: it is never held in
+one place, but cut by the last bytes of its contexts, and each block of texts
+gets the scores of the runs of bytes it has. A unigram score over words is
+computed beside it as a baseline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.rolling import word_hashes
+from loglens.llm.rolling import mix64, word_hashes
 from loglens.llm.tables import block_count, stored
 
 DEPTH = 5
+# Contexts of so many bytes are few at any size: they are always states, and every task knows them.
+SHORT = 2
 # Closes every text; this byte never occurs in UTF-8.
 _END = 255
-_SYMBOLS = 64
+_BYTE = np.uint64(8)
+# A context seen once tells little about what follows. The number does not depend on the size of the corpus.
+LEAST_COUNT = 2
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _PART = 1 << 20
 
 
-def _framed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in lower-case bytes, each after ``DEPTH`` zeros and before the closing byte, and where each begins."""
-    joined = b"".join(b"\0" * DEPTH + text.encode() + b"\xff" for text in texts)
-    data = _FOLD[np.frombuffer(joined, np.uint8)]
-    ends = np.flatnonzero(data == _END)
-    return data, np.r_[0, ends[:-1] + 1].astype(np.int64)
+def _last(runs: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each run."""
+    return runs & np.uint64((1 << 8 * length) - 1)
+
+
+def byte_runs(texts: list[str], length: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The ``length`` bytes up to each byte of each text and its closing byte, as one number, and where each text begins.
+
+    A-Z count as a-z; before a text stand zeros.
+    """
+    encoded = [text.encode() for text in texts]
+    before = b"\0" * (length - 1)
+    data = _FOLD[np.frombuffer(b"".join(before + text + b"\xff" for text in encoded), np.uint8)]
+    runs = np.zeros(len(data) - length + 1, np.uint64)
+    for i in range(length):
+        runs <<= _BYTE
+        runs |= data[i:i + len(runs)]
+    sizes = np.array([len(text) + 1 for text in encoded])
+    starts = np.cumsum(sizes) - sizes
+    # Runs that reach back into the text before are none of this one.
+    own = np.ones(len(runs), bool)
+    for i in range(1, length):
+        own[(starts + np.arange(len(texts)) * (length - 1))[1:] - i] = False
+    return runs[own], starts
 
 
 def _chunks(texts: Iterator[str]) -> Iterator[list[str]]:
@@ -50,121 +74,85 @@ def _chunks(texts: Iterator[str]) -> Iterator[list[str]]:
         yield held
 
 
-def count_contexts(texts: DataFrame) -> DataFrame:
-    """How often each run of ``DEPTH`` + 1 bytes occurs in column ``text``: ``code`` and ``n``."""
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their totals, merged as they come: memory follows the distinct keys."""
+    held, size = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > _PART // 2:
+            held, size = [_merged(held)], 0
+    return _merged(held)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, totals = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys)
+    keys, totals = keys[order], totals[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(totals, first) if len(first) else totals
+
+
+def count_runs(texts: Iterator[str], length: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``length`` bytes of all texts, in order, and how often each occurs."""
+    return _summed(np.unique(byte_runs(chunk, length)[0], return_counts=True) for chunk in _chunks(texts))
+
+
+def count_short_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The same for runs of ``SHORT`` + 1 bytes of column ``text``; there are at most 256 ** 3, far fewer in UTF-8."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, totals = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for batch in batches:
-            for chunk in _chunks(batch["text"]):
-                data, starts = _framed(chunk)
-                code = np.zeros(len(data) - DEPTH, np.uint64)
-                for i in range(DEPTH + 1):
-                    code = (code << np.uint64(8)) | data[i:i + len(code)].astype(np.uint64)
-                # Runs that reach back into the text before are none of this one.
-                own = np.ones(len(data), bool)
-                for i in range(DEPTH):
-                    own[starts + i] = False
-                code, n = np.unique(code[own[DEPTH:]], return_counts=True)
-                codes.append(code)
-                totals.append(n)
-            if len(codes) > 8:
-                codes, totals = _summed(codes, totals)
-        codes, totals = _summed(codes, totals)
-        for at in range(0, len(codes[0]), 100_000):
-            yield pd.DataFrame({"code": codes[0][at:at + 100_000].view(np.int64), "n": totals[0][at:at + 100_000]})
-
-    return texts.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _summed(codes: list[np.ndarray], totals: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    code, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return [code], [np.bincount(place, weights=np.concatenate(totals), minlength=len(code)).astype(np.int64)]
-
-
-@dataclass
-class SuffixTree:
-    """States as rows: ``longer`` leads from a context to the one that is a byte longer, ``scores`` holds log10 probabilities."""
-
-    symbol: np.ndarray
-    rest: np.ndarray
-    longer: np.ndarray
-    scores: np.ndarray
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        """log10 of the probability of each whole text, its end included; A-Z count as a-z."""
-        data, starts = _framed(texts)
-        symbols = self.symbol[data]
-        state = node = np.ones(len(data) - DEPTH, np.int32)
-        for back in range(1, DEPTH + 1):
-            node = self.longer[node, symbols[DEPTH - back:len(data) - back]]
-            state = np.where(node > 0, node, state)
-        found = self.scores[state, symbols[DEPTH:]] + self.rest[data[DEPTH:]]
-        frame = np.zeros(len(data))
-        frame[DEPTH:] = found
-        for i in range(DEPTH):
-            frame[starts + i] = 0
-        return np.add.reduceat(frame, starts)
-
-
-def grow_tree(counts: DataFrame, least_share: float = 3e-6, least_divergence: float = 0.01) -> SuffixTree:
-    """Build the tree from the run counts of :func:`count_contexts`.
-
-    A context needs at least ``least_share`` of all positions, so each depth
-    has at most 1 / ``least_share`` states however large the corpus is: that
-    bounds what is collected here and sent to the tasks. It also needs a
-    Kullback-Leibler divergence of ``least_divergence`` from the next shorter
-    context, or a longer context that has it.
+        runs, n = count_runs((text for batch in batches for text in batch["text"]), SHORT + 1)
+        yield pd.DataFrame({"run": runs.astype(np.int64), "n": n})
+
+    found = texts.mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas().sort_values("run")
+    return found["run"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+
+
+def _after(runs: np.ndarray, n: np.ndarray, shorter: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """What the ``depth`` bytes before the last one of each run tell about it.
+
+    ``shorter`` holds the last byte's probability after one byte less. Returns
+    for each run that probability, how often the context occurs, the
+    Kullback-Leibler divergence of its distribution from the shorter one's, and
+    the context's number.
+    """
+    pairs, first, place = np.unique(_last(runs, depth + 1), return_index=True, return_inverse=True)
+    own, before = np.bincount(place, weights=n, minlength=len(pairs)), shorter[first]
+    contexts, of = np.unique(pairs >> _BYTE, return_inverse=True)
+    total = np.bincount(of, weights=own, minlength=len(contexts))
+    kinds = np.bincount(of, weights=own > 0, minlength=len(contexts))
+    chance = np.where(total[of] > 0, (own + kinds[of] * before) / np.maximum(total + kinds, 1)[of], before)
+    share = own / np.maximum(total, 1)[of]
+    apart = np.bincount(of, weights=share * np.log(np.where(own > 0, share / before, 1)), minlength=len(contexts))
+    context = of[place]
+    return chance[place], total[context], apart[context], context
+
+
+def run_scores(runs: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray], least_count: int = LEAST_COUNT,
+               least_divergence: float = 0.01) -> np.ndarray:
+    """log10 of the probability of each run's last byte after the bytes before it.
+
+    ``runs`` are distinct and hold every run learned from that ends in the same
+    ``SHORT`` + 1 bytes before the last one; ``n`` says how often, and may be 0.
+    ``short`` comes from :func:`count_short_runs`. A longer context is a state
+    if it occurs ``least_count`` times and has a divergence of
+    ``least_divergence`` from the next shorter one, or a longer state ends in it.
     """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = counts.select("n", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"),
-                 F.col("code").bitwiseAND(F.lit(255)).alias("next")) for d in range(DEPTH + 1)])).alias("at"))
-    following = levels.groupBy("at.depth", "at.context", "at.next").agg(F.sum("n").alias("n"))
-    frequent = (following.groupBy("depth", "context")
-                .agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("following"))
-                .where(F.col("total") >= least_share * total)
-                .select("depth", "context", F.transform("following", lambda x: x["next"]).alias("next"),
-                        F.transform("following", lambda x: x["n"]).alias("n")))
-    rows = sorted((r["depth"], r["context"], r["next"], r["n"]) for r in frequent.toLocalIterator())
-
-    seen = np.zeros(256)
-    if rows:
-        seen[rows[0][2]] = rows[0][3]
-    named = np.argsort(-seen, kind="stable")[:_SYMBOLS - 1]
-    symbol = np.full(256, _SYMBOLS - 1, np.int64)
-    symbol[named] = np.arange(_SYMBOLS - 1)
-    others = symbol == _SYMBOLS - 1
-    rest = np.zeros(256)
-    rest[others] = np.log10((seen[others] + 1) / (seen[others] + 1).sum())
-
-    chance = {(0, None): np.full(_SYMBOLS, 1 / _SYMBOLS)}
-    apart: dict[tuple[int, int], float] = {}
-    for depth, context, following, n in rows:
-        oldest = (context >> 8 * (depth - 1)) if depth else 0
-        if depth and others[oldest]:
-            continue
-        shorter = chance.get((depth - 1, context & ((1 << 8 * (depth - 1)) - 1)) if depth else (0, None))
-        if shorter is None:
-            continue
-        own = np.bincount(symbol[following], weights=n, minlength=_SYMBOLS)
-        kinds = np.count_nonzero(own)
-        chance[depth, context] = (own + kinds * shorter) / (own.sum() + kinds)
-        share = own[own > 0] / own.sum()
-        apart[depth, context] = float((share * np.log(share / shorter[own > 0])).sum())
-    kept = set()
-    for depth, context in sorted(apart, reverse=True):
-        if depth and ((depth, context) in kept or apart[depth, context] >= least_divergence):
-            kept |= {(depth, context), (depth - 1, context & ((1 << 8 * (depth - 1)) - 1))}
-    states = sorted(kept - {(0, 0)})
-    number = {(0, 0): 1} | {state: i for i, state in enumerate(states, 2)}
-    longer = np.zeros((len(states) + 2, _SYMBOLS), np.int32)
-    scores = np.zeros((len(states) + 2, _SYMBOLS), np.float32)
-    scores[1] = np.log10(chance.get((0, 0), chance[0, None]))
-    for depth, context in states:
-        here = number[depth, context]
-        longer[number[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)], symbol[context >> 8 * (depth - 1)]] = here
-        scores[here] = np.log10(chance[depth, context])
-    return SuffixTree(symbol, rest, longer, scores)
+    known = np.concatenate([short[0], _last(runs, SHORT + 1)])
+    times = np.concatenate([short[1], np.zeros(len(runs), np.int64)])
+    chance = np.full(len(known), 1 / 256)
+    for depth in range(SHORT + 1):
+        chance = _after(known, times, chance, depth)[0]
+    chance = chance[len(short[0]):]
+    levels = [(chance, None, None, None)]
+    for depth in range(SHORT + 1, DEPTH + 1):
+        levels.append(_after(runs, n, levels[-1][0], depth))
+    best, state = chance, np.zeros(len(runs), bool)
+    for longer, total, apart, context in reversed(levels[1:]):
+        best = np.where(state, best, longer)
+        ends_state = np.bincount(context, weights=state)[context] > 0 if len(runs) else state
+        state = (total >= least_count) & ((apart >= least_divergence) | ends_state)
+    return np.log10(np.where(state, best, chance))
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +163,7 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
-def score_documents(docs: DataFrame, learn_from, least_share: float = 3e-6, least_divergence: float = 0.01,
+def score_documents(docs: DataFrame, learn_from, least_count: int = LEAST_COUNT, least_divergence: float = 0.01,
                     block_bytes: int = 12_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document with a suffix tree and a word unigram model, both learned from some of the documents.
 
@@ -190,66 +178,92 @@ def score_documents(docs: DataFrame, learn_from, least_share: float = 3e-6, leas
     learn from, every token is unknown and every byte equally likely.
     """
     blocks = block_count(docs, text_column, block_bytes)
-    ranges = -(-blocks // 8)
+    ranges = -(-blocks // 4)
     placed = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
                          F.coalesce(learn_from, F.lit(False)).alias("learned"),
                          F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).alias("block"))
-    tree = grow_tree(stored(count_contexts(placed.where("learned").select("text")), "contexts"), least_share, least_divergence)
+    short = docs.sparkSession.sparkContext.broadcast(count_short_runs(placed.where("learned").select("text")))
+
+    def cut(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order that brings keys of the same hash range together, and where each range begins and ends."""
+        part = (mix64(keys) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        order = np.argsort(part, kind="stable")
+        return order, np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
+
+    def tree_range(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Runs whose contexts end alike are judged together.
+        return cut(_last(runs >> _BYTE, SHORT + 1))
 
     def vocabulary(group: pd.DataFrame) -> pd.DataFrame:
-        """The distinct words of a block and how often they occur in texts to learn from, cut by hash range."""
-        found, used, at = [np.empty(0, np.uint64)], [np.empty(0, bool)], 0
+        """The distinct words and runs of a block and how often they occur in texts to learn from, cut by hash range."""
         learned = group["learned"].to_numpy(bool)
-        for chunk in _chunks(group["text"]):
-            tokens, counts = _tokens(chunk)
-            found.append(tokens)
-            used.append(np.repeat(learned[at:at + len(chunk)], counts))
-            at += len(chunk)
-        words, place = np.unique(np.concatenate(found), return_inverse=True)
-        n = np.bincount(place, weights=np.concatenate(used), minlength=len(words)).astype("<i8")
+        taught, others = group["text"][learned], group["text"][~learned]
+        none = lambda counted: (counted[0], counted[1] * 0)
+        count_words = lambda texts: _summed(np.unique(_tokens(chunk)[0], return_counts=True) for chunk in _chunks(texts))
+        words, n = _summed([count_words(taught), none(count_words(others))])
+        n = n.astype("<i8")
         cuts = np.searchsorted(words >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(ranges))
-        filled = np.flatnonzero(np.diff(cuts))
+        runs, times = _summed([count_runs(taught), none(count_runs(others))])
+        order, bounds = tree_range(runs)
+        runs, times = runs[order], times[order].astype("<u4")
+        filled = np.flatnonzero(np.diff(cuts) + np.diff(bounds))
         return pd.DataFrame({"block": group["block"].iloc[0], "range": filled,
                              "words": [words[cuts[i]:cuts[i + 1]].tobytes() for i in filled],
-                             "n": [n[cuts[i]:cuts[i + 1]].tobytes() for i in filled]})
+                             "n": [n[cuts[i]:cuts[i + 1]].tobytes() for i in filled],
+                             "runs": [runs[bounds[i]:bounds[i + 1]].tobytes() for i in filled],
+                             "times": [times[bounds[i]:bounds[i + 1]].tobytes() for i in filled]})
 
     def totals(group: pd.DataFrame) -> pd.DataFrame:
-        """Corpus counts of the words of one hash range, given back to each block that has them."""
+        """Corpus counts of the words and scores of the runs of one hash range, given back to each block that has them."""
         words = [np.frombuffer(value, np.uint64) for value in group["words"]]
         known, place = np.unique(np.concatenate(words), return_inverse=True)
-        n = np.bincount(place, weights=np.concatenate([np.frombuffer(value, "<i8") for value in group["n"]])).astype("<i8")
+        n = np.bincount(place, weights=np.concatenate([np.frombuffer(value, "<i8") for value in group["n"]]),
+                        minlength=len(known)).astype("<i8")
         back = np.split(n[place], np.cumsum([len(w) for w in words])[:-1])
         first = np.arange(len(group)) == 0
-        return pd.DataFrame({"block": group["block"], "words": group["words"], "n": [value.tobytes() for value in back],
+        runs = [np.frombuffer(value, np.uint64) for value in group["runs"]]
+        distinct, place = np.unique(np.concatenate(runs), return_inverse=True)
+        times = np.bincount(place, weights=np.concatenate([np.frombuffer(value, "<u4") for value in group["times"]]),
+                            minlength=len(distinct))
+        chances = run_scores(distinct, times, short.value, least_count, least_divergence).astype("<f4")[place]
+        chances = np.split(chances, np.cumsum([len(r) for r in runs])[:-1])
+        return pd.DataFrame({"block": group["block"], "range": group["range"], "words": group["words"],
+                             "n": [value.tobytes() for value in back], "scores": [value.tobytes() for value in chances],
                              "tokens": first * n.sum(), "kinds": first * np.count_nonzero(n)})
 
-    counted = (placed.groupBy("block").applyInPandas(vocabulary, "block long, range long, words binary, n binary")
-               .groupBy("range").applyInPandas(totals, "block long, words binary, n binary, tokens long, kinds long"))
-    counted = stored(counted, "word-counts")
+    counted = (placed.groupBy("block").applyInPandas(vocabulary, "block long, range long, words binary, n binary, runs binary, times binary")
+               .groupBy("range").applyInPandas(totals, "block long, range long, words binary, n binary, scores binary, tokens long, kinds long"))
+    counted = stored(counted, "block-counts")
     ends = docs.where(F.coalesce(learn_from, F.lit(False))).count()
     known = counted.agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = (known[0] or 0) + ends, (known[1] or 0) + (ends > 0)
     share = np.log10(tokens + 0.1 * (kinds + 1))
-    model = docs.sparkSession.sparkContext.broadcast(tree)
 
     def score(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         words = np.frombuffer(b"".join(counts["words"]), np.uint64)
         order = np.argsort(words)
         words, n = words[order], np.frombuffer(b"".join(counts["n"]), "<i8")[order]
         value = np.log10(n + 0.1)
+        # The runs' scores come in the order in which the runs were sent.
+        runs = count_runs(texts["text"])[0]
+        chances = np.empty(len(runs), np.float32)
+        chances[tree_range(runs)[0]] = np.frombuffer(b"".join(counts.sort_values("range")["scores"]), "<f4")
         rows = []
         for chunk in _chunks(texts["text"]):
             tokens_, sizes = _tokens(chunk)
             place = np.searchsorted(words, tokens_)
             owner = np.repeat(np.arange(len(chunk)), sizes)
+            found, starts = byte_runs(chunk)
+            distinct, at = np.unique(found, return_inverse=True)
+            tree_score = np.add.reduceat(chances[np.searchsorted(runs, distinct)][at], starts, dtype=np.float64)
             rows.append(np.stack([sizes + 1, np.bincount(owner, weights=n[place] > 0, minlength=len(chunk)) + (ends > 0),
                                   np.bincount(owner, weights=value[place], minlength=len(chunk)) + np.log10(ends + 0.1)
-                                  - share * (sizes + 1), model.value.score(chunk)]))
+                                  - share * (sizes + 1), tree_score]))
         n_tokens, n_known, base, tree_score = np.concatenate(rows, axis=1) if rows else np.empty((4, 0))
         return pd.DataFrame({"doc_id": texts["doc_id"], "learned": texts["learned"], "n_tokens": n_tokens.astype(np.int64),
                              "n_known": n_known.astype(np.int64), "base_score": base, "score": tree_score})
 
-    scored = (placed.groupBy("block").cogroup(counted.select("block", "words", "n").groupBy("block"))
+    scored = (placed.groupBy("block").cogroup(counted.select("block", "range", "words", "n", "scores").groupBy("block"))
               .applyInPandas(score, "doc_id string, learned boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "learned", "n_tokens", "n_known",
                          F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")

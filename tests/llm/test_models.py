@@ -213,10 +213,36 @@ def test_scores_match_brute_force_baseline(make_docs, odd_docs, no_docs):
     assert suffix_tree.score_documents(no_docs, F.lit(True)).count() == 0
 
 
-def test_tree_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame([("abracadabra " * 30,), ("banana bandana",)], "text string")
-    tree = suffix_tree.grow_tree(suffix_tree.count_contexts(texts))
-    chances = 10.0 ** tree.scores[1:]
-    assert chances.sum(axis=1) == pytest.approx(np.ones(len(chances)), rel=1e-4)
-    assert (10 ** tree.rest[tree.symbol == 63]).sum() == pytest.approx(1)
-    assert len(chances) > 3 and tree.score(["abracadabra"])[0] > tree.score(["arbacadabra"])[0]
+def every_next_byte(contexts):
+    return np.sort(np.array([int.from_bytes(c.rjust(5, b"\0")) << 8 | b for c in contexts for b in range(256)], np.uint64))
+
+
+def learned_scores(texts, asked):
+    """Scores of runs ``asked`` after learning from ``texts``, by run."""
+    runs, n = suffix_tree.count_runs(iter(texts))
+    known = np.union1d(runs, asked)
+    times = np.zeros(len(known), np.int64)
+    times[np.searchsorted(known, runs)] = n
+    scores = suffix_tree.run_scores(known, times, suffix_tree.count_runs(iter(texts), suffix_tree.SHORT + 1))
+    return scores[np.searchsorted(known, asked)]
+
+
+def test_tree_probabilities_sum_to_one():
+    contexts = [b"", b"a", b"acada", b"abrac", b"banan", b"zzzzz", b"zzzra", b"zbrac", "\u6771".encode()]
+    scores = learned_scores(["abracadabra " * 30, "banana bandana"], every_next_byte(contexts))
+    assert (10 ** scores).reshape(-1, 256).sum(axis=1) == pytest.approx(np.ones(len(contexts)), rel=1e-6)
+
+
+def test_known_text_scores_above_shuffled_text(make_docs):
+    got = {r.doc_id: r.score for r in suffix_tree.score_documents(
+        make_docs(["abracadabra " * 30, "banana bandana", "abracadabra", "arbacadabra"]), F.col("doc_id") < 2).collect()}
+    assert got[2] > got[3]
+
+
+def test_rare_contexts_count_in_a_large_corpus(make_docs):
+    # "qzxvk" is always followed by "w"; three times in over a million bytes must be enough to know it.
+    draw = random.Random(8)
+    filler = [" ".join(draw.choice(["kw", "ka", "ko", "vka", "vko", "xvke"]) for _ in range(10_000))] * 50
+    docs = make_docs([*filler, *["qzxvkw"] * 3, "qzxvkw", "qzxvka"])
+    got = {r.doc_id: r.score for r in suffix_tree.score_documents(docs, F.col("doc_id") < 53).collect()}
+    assert got[53] > got[54] + 0.5
