@@ -2,7 +2,8 @@
 
 Every run of three consecutive lines is hashed. Where the same window stands
 in several places of the corpus, the first place keeps it and the lines of
-the later ones go; overlapping windows merge into one removed passage.
+the later ones go; overlapping windows merge into one removed passage. A
+document of fewer lines is one window as a whole.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     "Earlier" is by document id, then by place in the text; windows are judged
     on the input. Lines end at a line feed and are compared without white
-    space at their ends. A window of blank lines never counts. Documents of
-    fewer than three lines, empty texts and null texts come back unchanged. Of
-    documents that repeat an id, the one read first comes first; null ids come
+    space at their ends. A window of blank lines never counts. A document of
+    fewer than three lines is a window of its own and equals only documents of
+    the same lines. Empty and null texts come back unchanged. Of documents that repeat an id, the one read first comes first; null ids come
     first. Returns the columns of ``docs`` with the text cleaned, followed by
     ``n_lines`` and ``n_removed`` (long), which replace columns of those names.
     """
@@ -32,10 +33,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.col("doc").getField(text_column)
     lines = F.split(text, "\n", -1)
     trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
-    windows = (numbered.where(F.size(lines) >= WINDOW)
+    windows = (numbered.where(text.isNotNull())
                .select(F.col("doc").getField(id_column).alias("id"), "row", trimmed.alias("lines"))
                .select("id", "row", F.posexplode(F.transform(
-                   F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)),
+                   F.sequence(F.lit(1), F.greatest(F.size("lines") - (WINDOW - 1), F.lit(1))),
                    lambda i: F.slice("lines", i, F.lit(WINDOW)))).alias("at", "window"))
                .where(F.array_join("window", "") != "")
                .select("id", "row", "at", F.xxhash64("window").alias("h1"), F.xxhash64(F.lit(1), "window").alias("h2")))
@@ -54,4 +55,4 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     fields = [(cleaned if c == text_column else F.col("doc").getField(c)).alias(c)
               for c in columns if c not in ("n_lines", "n_removed")]
     return marked.select(*fields, F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-                         F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).cast("long").alias("n_removed"))
+                         F.when(F.col("covered").isNull(), 0).otherwise(F.least(F.size("covered"), F.size(lines))).cast("long").alias("n_removed"))

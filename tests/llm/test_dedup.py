@@ -163,7 +163,7 @@ def brute_lines(texts):
     first, gone = {}, defaultdict(set)
     for i, text in enumerate(texts):
         rows = [line.strip() for line in (text or "").split("\n")]
-        for at in range(len(rows) - 2):
+        for at in range(max(len(rows) - 2, 1)):
             window = tuple(rows[at:at + 3])
             if any(window) and first.setdefault(window, (i, at)) != (i, at):
                 gone[i] |= {at, at + 1, at + 2}
@@ -179,6 +179,12 @@ def test_repeated_lines_match_brute_force(make_docs):
     assert [got[i] for i in range(len(texts))] == brute_lines(texts)
 
 
+def test_copies_of_short_documents_go(make_docs):
+    texts = ["a long single line", "one\ntwo", " a long single line", "one\ntwo", "one", "one\ntwo\nthree"]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.remove_repeated_lines(make_docs(texts)).collect()}
+    assert got == {0: (texts[0], 1, 0), 1: (texts[1], 2, 0), 2: ("", 1, 1), 3: ("", 2, 2), 4: ("one", 1, 0), 5: (texts[5], 3, 0)}
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     named = odd_docs.withColumn("row", F.lit(5)).withColumn("n_lines", F.lit("old"))
     found = lines.remove_repeated_lines(named)
