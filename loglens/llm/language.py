@@ -9,6 +9,7 @@ memory does not depend on their length.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,23 +149,45 @@ def pooled(model: ByteGru, texts: list[bytes]) -> np.ndarray:
     return totals / np.maximum(lengths, 1)[:, None]
 
 
+def _quota(sizes: list[int], total: int) -> int:
+    """The most texts a language may give so that all together give about ``total``."""
+    for i, size in enumerate(sorted(sizes)):
+        share = max(total // (len(sizes) - i), 1)
+        if size > share:
+            return share
+        total -= size
+    return max(sizes) + total
+
+
 def train(labelled: DataFrame, sample_texts: int = 6000, id_column: str = "doc_id", text_column: str = "text",
           language_column: str = "lang", seed: int = 5) -> ByteGru:
-    """Fit the network to at most ``sample_texts`` labelled texts, two pieces of 64 characters from each.
+    """Fit the network to about ``sample_texts`` labelled texts, two pieces of 64 characters from each.
 
-    The texts and the pieces are chosen by a hash, so the same table gives the
+    Every language of the table is learned: frequent ones give equally many
+    texts, rare ones all they have, and each at least one. The texts and the pieces are chosen by a hash, so the same table gives the
     same network. Rows without text or language are not used. Raises
     ``ValueError`` when no labelled text is left.
     """
     place = F.xxhash64(F.lit(seed), id_column, text_column)
     piece = lambda salt: F.substring(F.col(text_column), (F.pmod(F.xxhash64(F.lit(salt), place), F.greatest(
         F.length(text_column) - SEGMENT, F.lit(1))) + 1).cast("int"), F.lit(SEGMENT))
-    rows = (labelled.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-            .select(F.col(language_column).alias("lang"), piece(1).alias("a"), piece(2).alias("b"), place.alias("place"))
-            .orderBy("place").limit(sample_texts).collect())
-    languages = sorted({row["lang"] for row in rows})
+    usable = (labelled.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+              .select(F.col(language_column).alias("lang"), piece(1).alias("a"), piece(2).alias("b"), place.alias("place")))
+    found = usable.groupBy("lang").agg(F.approx_count_distinct("place").alias("n"), F.min("place").alias("first")).collect()
+    languages = sorted(row["lang"] for row in found)
     if not languages:
         raise ValueError("no labelled text to learn from")
+    quota = _quota([row["n"] for row in found], sample_texts)
+    # Places are spread evenly over all 64-bit numbers: twice the quota lies below this bound, and the first place always.
+    bounds = [(row["lang"], max(row["first"], min((1 << 64) * (2 * quota + 50) // row["n"], (1 << 64) - 1) - (1 << 63)))
+              for row in found]
+    bounds = F.broadcast(labelled.sparkSession.createDataFrame(bounds, "lang string, bound long"))
+    near = usable.join(bounds, "lang").where("place <= bound").dropDuplicates(["lang", "place"]).drop("bound").collect()
+    rows, taken = [], Counter()
+    for row in sorted(near, key=lambda row: (row["place"], row["lang"])):
+        taken[row["lang"]] += 1
+        if taken[row["lang"]] <= quota:
+            rows.append(row)
     texts = [row[side].encode()[:SEGMENT].ljust(SEGMENT) for row in rows for side in "ab"]
     number = {language: i for i, language in enumerate(languages)}
     target = np.repeat([number[row["lang"]] for row in rows], 2)

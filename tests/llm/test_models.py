@@ -89,6 +89,13 @@ def test_language_on_held_out_texts(make_docs, odd_docs, no_docs):
         language.train(no_docs)
 
 
+def test_rare_languages_are_learned(make_docs):
+    draw = random.Random(9)
+    langs = ["en"] * 600 + ["de"] * 3 + ["fr"]
+    docs = make_docs([sentences(draw, lang, 12) for lang in langs], langs)
+    assert language.train(docs, sample_texts=20).languages == ["de", "en", "fr"]
+
+
 def test_padding_does_not_count():
     model = language.ByteGru(["a", "b"])
     text = b"some words in a text that is longer than one segment of sixty-four bytes, and more"
