@@ -246,6 +246,16 @@ def test_known_text_scores_above_shuffled_text(make_docs):
     assert got[2] > got[3]
 
 
+def test_rare_bytes_keep_their_contexts(make_docs):
+    # Over 63 more frequent bytes stand beside the Greek words; what follows a Greek letter must still be known.
+    draw = random.Random(10)
+    common = "".join(chr(c) for c in [*range(33, 65), *range(91, 127), *range(0xe0, 0xf0)])
+    filler = ["".join(draw.choice(common) for _ in range(20_000))] * 3
+    docs = make_docs([*filler, *["\u03b1\u03b2\u03b3\u03b4 " * 5] * 4, "\u03b1\u03b2\u03b3\u03b4", "\u03b4\u03b2\u03b1\u03b3"])
+    got = {r.doc_id: r.score for r in suffix_tree.score_documents(docs, F.col("doc_id") < 7).collect()}
+    assert got[7] > got[8] + 2
+
+
 def test_rare_contexts_count_in_a_large_corpus(make_docs):
     # "qzxvk" is always followed by "w"; three times in over a million bytes must be enough to know it.
     draw = random.Random(8)
