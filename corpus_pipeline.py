@@ -35,8 +35,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of lines that stand earlier in the corpus; ``n_chars`` follows the new text."""
-    cleaned = lines.remove_repeated_lines(docs).select(*docs.columns)
+    """Remove passages of lines that stand earlier in the corpus; ``n_chars`` follows the new text.
+
+    Documents of which nothing but white space is left go; those without text before stay.
+    """
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
+    cleaned = lines.remove_repeated_lines(docs).where(F.coalesce(~emptied, F.lit(True))).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 

@@ -33,3 +33,9 @@ def test_stages_accept_odd_and_empty_tables(spark, odd_docs, no_docs):
             if name != "training sequences":
                 assert after.columns == docs.columns
             assert (after.count() == 0) == (docs is no_docs)
+
+
+def test_copies_leave_no_empty_documents(spark, make_docs):
+    docs = make_docs(["a\nb\nc", "a\nb\nc", "one line", "one line", "", None, "a\nb\nc\nd"])
+    kept = corpus_pipeline.unrepeated_lines(spark, docs, "").select("doc_id", "text").collect()
+    assert {r.doc_id: r.text for r in kept} == {0: "a\nb\nc", 2: "one line", 4: "", 5: None, 6: "d"}
