@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.config import run_folder
-from loglens.llm import (digests, language, lines, mixing, near_copies, neighbours, packing, repeats, secrets,
-                         suffix_tree)
+from loglens.llm import (collocations, digests, language, lines, mixing, near_copies, neighbours, packing, quality, repeats,
+                         secrets, suffix_tree)
 from loglens.llm.tables import stored
 from loglens.sources.tables import read_table
 
@@ -106,3 +106,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          F.lit(0).cast("long").alias("offset"))
+
+
+def quality_scores(spark: SparkSession, folder: str, least: float = 0.7) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labelled ones; good from ``least`` on."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
