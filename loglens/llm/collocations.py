@@ -25,17 +25,17 @@ from loglens.llm.tables import stored
 
 UNKNOWN = "und"
 # Bytes of text whose occurrences form one block of the relation, and the most that one task holds back.
-_BLOCK = 1 << 20
-_HELD = 16 * _BLOCK
-# A phrase is named by its first block and its number there: 21 bits of task, 12 of block, 30 of number.
+_BLOCK = 1 << 22
+_HELD = 4 * _BLOCK
+# A block is named by its task (21 bits) and number (12 bits), a phrase in it by 30 more bits.
 _BLOCKS_A_TASK = 12
 _NUMBERS = 30
 # Every mark that ends a piece becomes a full stop, a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b".......... ")
 
-# Two kinds of rows: the occurrences of a block (places, numbers), and one row per different phrase in it (code, n,
-# and what it is made of).
-_RELATION = "block long, places binary, numbers binary, code long, lang string, word binary, left long, right long, n long"
+# Two kinds of rows: the occurrences of a block (distances between sorted places, numbers), and one row per different
+# phrase in it (code, n, and what it is made of).
+_RELATION = "block long, steps binary, numbers binary, code long, lang string, word binary, left long, right long, n long"
 _COLUMNS = [column.split()[0] for column in _RELATION.split(", ")]
 
 
@@ -43,7 +43,7 @@ def _relation(block: int, places: np.ndarray, numbers: np.ndarray, phrases: dict
     """The rows of one block; ``numbers`` says which of its phrases stands at each of the sorted places."""
     counts = np.bincount(numbers)
     rows = pd.DataFrame({"block": block, "code": (block << _NUMBERS) + np.arange(len(counts)), **phrases, "n": counts})
-    occurrences = pd.DataFrame({"block": [block], "places": [places.astype(np.int32).tobytes()],
+    occurrences = pd.DataFrame({"block": [block], "steps": [np.diff(places, prepend=0).astype(np.int32).tobytes()],
                                 "numbers": [numbers.astype(np.int32).tobytes()]})
     whole = pd.concat([occurrences, rows.astype({name: "Int64" for name in rows if name not in ("lang", "word")})])
     return whole.reindex(columns=_COLUMNS).astype({"lang": object, "word": object})
@@ -90,9 +90,9 @@ def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _longer(occurrences: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
     """Keep a block's occurrences of frequent phrases and merge-join them with those at the next place."""
-    places = np.frombuffer(occurrences["places"].iloc[0], np.int32) if len(occurrences) else np.empty(0, np.int32)
-    numbers = np.frombuffer(occurrences["numbers"].iloc[0], np.int32) if len(occurrences) else places
-    size = int(numbers.max()) + 1 if len(numbers) else 1
+    places = np.cumsum(np.frombuffer(occurrences["steps"].iloc[0], np.int32))
+    numbers = np.frombuffer(occurrences["numbers"].iloc[0], np.int32)
+    size = int(numbers.max()) + 1
     phrase = np.full(size, -1, np.int64)
     phrase[frequent["number"].to_numpy(np.int64)] = frequent["phrase"].to_numpy(np.int64)
     known = phrase[numbers] >= 0
@@ -114,22 +114,21 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    relation = stored(texts.mapInPandas(_words, _RELATION), "occurrences")
+    relation = stored(texts.mapInPandas(_words, _RELATION), "occurrences", "zstd")
     totals = relation.where("n IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     found = []
     for size in range(1, longest + 1):
         made_of = ["lang", "word"] if size == 1 else ["left", "right"]
-        phrases = relation.where("n IS NOT NULL").select("code", "n", *made_of)
-        counts = (phrases.groupBy(*made_of).agg(F.sum("n").alias("a"), F.min("code").alias("phrase"))
-                  .where(F.col("a") >= least))
-        kept = stored(phrases.drop("n").join(counts, made_of), "frequent")
-        found.append(kept.where("code = phrase").drop("code"))
+        phrases = relation.where("n IS NOT NULL")
+        counts = phrases.groupBy(*made_of).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        # Stored, so that the ids stay and Spark knows whether the table is small enough to be sent to every task.
+        found.append(stored(counts.withColumn("phrase", F.monotonically_increasing_id()), "frequent"))
         if size < longest:
-            number = (F.col("code") % (1 << _NUMBERS)).alias("number")
-            frequent = kept.select(F.shiftright("code", _NUMBERS).alias("block"), number, "phrase")
-            occurrences = relation.where("places IS NOT NULL").select("block", "places", "numbers")
+            frequent = phrases.select("code", *made_of).join(found[-1].drop("a"), made_of).select(
+                F.shiftright("code", _NUMBERS).alias("block"), (F.col("code") % (1 << _NUMBERS)).alias("number"), "phrase")
+            occurrences = relation.where("steps IS NOT NULL").select("block", "steps", "numbers")
             relation = stored(occurrences.groupBy("block").cogroup(frequent.groupBy("block"))
-                              .applyInPandas(_longer, _RELATION), "occurrences")
+                              .applyInPandas(_longer, _RELATION), "occurrences", "zstd")
     return totals, found
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from loglens.config import run_folder
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new run folder on shared storage and read it back.
 
     Cuts the lineage: a lost executor never forces the steps before to run
     again, and generated row numbers stay as they were first written.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
