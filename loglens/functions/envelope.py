@@ -1,8 +1,8 @@
 """Decoding of topic values: bytes to text, and the shipper's JSON envelope."""
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, functions as F
 
-from loglens.schemas import ENVELOPE
+from loglens.schemas import ENVELOPE_FIELDS
 
 # Largest envelope the shipper publishes, in bytes.
 MAX_EVENT_BYTES = 1_000_000
@@ -18,32 +18,29 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def envelope(text: Column) -> Column:
-    """Parse an envelope once into ``message``, ``host.name`` and ``tags``.
+def json_object(text: Column, fields: str) -> Column:
+    """The text parsed once as a struct of ``fields``; NULL unless it is exactly one JSON object.
 
-    ``message`` keeps strings as they are and renders other JSON values as
-    JSON text. A value that is not one JSON object, with nothing after it
-    and double-quoted strings, gives NULL fields.
+    Of a repeated key the last value counts. Single quotes, ``NaN`` and text
+    after the object are errors.
     """
-    # The parser stops at the end of a value; inside an array it has to read on.
-    values = F.from_json(_in_array(text), T.ArrayType(ENVELOPE), {"allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0), 0)
-
-
-def json_value(text: Column) -> Column:
-    """The text as a VARIANT; NULL unless it is exactly one JSON value."""
-    values = F.array(F.try_parse_json(_in_array(text)))
-    one = F.filter(values, lambda v: F.try_variant_get(v, "$[1]", "variant").isNull())
-    return F.try_variant_get(F.get(one, 0), "$[0]", "variant")
+    # Spark's parser stops where a value ends. Here the text and a mark made from its hash are the two elements of an
+    # array; whatever else the text holds, the mark is then not the second and last element.
+    mark = F.xxhash64(text)
+    both = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    values = F.from_json(both, f"array<struct<{fields}, _end: bigint>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, 1).getField("_end") == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
-def _in_array(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
-
+def envelope(text: Column) -> Column:
+    """Parse an envelope once into ``message``, ``host.name`` and ``tags``.
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (false for NULL)."""
-    return F.coalesce(F.schema_of_variant(json_value(text)).startswith("OBJECT<"), F.lit(False))
+    ``message`` keeps strings as they are and renders other JSON values as
+    JSON text. NULL for a text that is not one JSON object.
+    """
+    return json_object(text, ENVELOPE_FIELDS)
 
 
 def forwarded(tags: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from loglens.functions import envelope as env
+from loglens.functions import envelope as env, fence
 from loglens.functions.grammar import with_access_fields
 from loglens.functions.timeparts import seconds_between, utc_date
 
@@ -23,14 +23,15 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     e = env.envelope(text)
     base = records.select("partition", "offset", F.col("timestamp").alias("arrival"), "value",
                           nbytes.alias("value_bytes"), env.is_utf8(F.col("value")).alias("_utf8"),
-                          env.is_json_object(text).alias("_obj"), e.getField("message").alias("message"))
+                          e.alias("_envelope"))
+    base = fence(base, ["_envelope"]).select("*", F.col("_envelope.message").alias("message"))
     parsed = with_access_fields(base, "message", keep_line=True)
     reason = (F.when(F.col("value_bytes") > env.MAX_EVENT_BYTES, F.lit("oversize"))
               .when(F.col("value").isNull() | ~F.col("_utf8"), F.lit("bad_utf8"))
-              .when(~F.col("_obj"), F.lit("invalid_json"))
+              .when(F.col("_envelope").isNull(), F.lit("invalid_json"))
               .when(F.col("message").isNull(), F.lit("no_message"))
               .when(~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit("unparsable_line")))
-    return parsed.withColumn("reason", reason).drop("_utf8", "_obj")
+    return parsed.withColumn("reason", reason).drop("_utf8", "_envelope")
 
 
 def ingest_quarantine(checked: DataFrame) -> DataFrame:

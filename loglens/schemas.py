@@ -17,11 +17,7 @@ TOPIC_RECORD = T.StructType([
 RESULT_RECORD = T.StructType([f for f in TOPIC_RECORD.fields if f.name != "timestampType"])
 
 # The part of a shipper's JSON envelope the jobs read.
-ENVELOPE = T.StructType([
-    T.StructField("message", T.StringType()),
-    T.StructField("host", T.StructType([T.StructField("name", T.StringType())])),
-    T.StructField("tags", T.ArrayType(T.StringType())),
-])
+ENVELOPE_FIELDS = "message: string, host: struct<name: string>, tags: array<string>"
 
 LOG_LINE = T.StructType([
     T.StructField("source_file", T.StringType()),

@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.functions.envelope import envelope, json_value
+from loglens.functions.envelope import envelope
 from loglens.functions.numeric import truncate_to_long, whole_number_text
-from loglens.operators import delivery, endpoint_stats as es, hosts, models
+from loglens.operators import delivery, endpoint_stats as es, feed, hosts, models
 from loglens.plans import files, traffic
 from loglens.sources.logfiles import read_log_files
 from loglens.sources.tables import publish_table, read_published
@@ -17,13 +17,38 @@ LONG = 9_223_372_036_854_775_000
 
 @pytest.mark.parametrize("text,message", [
     ('{"message":"x"}', "x"), (' {"message":"x"}\n', "x"), ('{"message":1.50}', "1.5"), ('{"message":null}', None),
-    ('{"message":"x"} trailing', None), ("{'message':'x'}", None), ('{"message":"x"},{"message":"y"}', None),
-    ("[1]", None), ("", None), ("nope", None), ('{"message":"x', None), (None, None)])
-def test_envelopes_are_one_strict_json_object(spark, text, message):
-    row = spark.createDataFrame([(text,)], "t string").select(
-        envelope(F.col("t")).getField("message").alias("m"), json_value(F.col("t")).isNotNull().alias("json")).first()
-    assert row.m == message
-    assert row.json == (text is not None and (message is not None or text in ('{"message":null}', "[1]")))
+    ('{"message":"x","message":"y"}', "y"), ("{}", None)])
+def test_envelopes_are_json_objects(spark, text, message):
+    row = spark.createDataFrame([(text,)], "t string").select(envelope(F.col("t")).alias("e")).first()
+    assert row.e is not None and row.e.message == message
+
+
+@pytest.mark.parametrize("text", [
+    '{"message":"x"} trailing', '{"message":"x"}] trailing', '{"message":"x"},{"_end":0}]', '{"message":"x"},', "{'message':'x'}",
+    '{"message":"x"},{"message":"y"}', '{"message":"x","n":NaN}', '[{"message":"x"}]', "[1]", "5", "null", "", "nope",
+    '{"message":"x', None])
+def test_anything_else_is_no_envelope(spark, text):
+    df = spark.createDataFrame([(text, bytearray((text or "").encode()))], "t string, value binary")
+    assert df.select(envelope(F.col("t")).alias("e")).first().e is None
+    # The same text is rejected as a record and as a result message.
+    record = df.selectExpr("0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp", "value", "'api_stats' AS topic")
+    assert delivery.quarantine_reasons(record).first().reason == "invalid_json"
+    assert feed.dashboard_feed(record).first().reason == "invalid_json"
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    value = b'{"api":"GET /a","avg":1,"min":1,"max":1,"max":3.9999999999999999999}'
+    df = spark.createDataFrame([(bytearray(value),)], "value binary").selectExpr(
+        "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp", "value", "'api_stats' AS topic")
+    assert feed.dashboard_feed(df).select("kind", "max").first() == ("api_update", 3)
+
+
+@pytest.mark.parametrize("text,whole", [
+    ("3.9999999999999999999", 3), ("-0.9999999999999999999", 0), ("9223372036854775807.9", 2**63 - 1), ("9223372036854775808.0", None),
+    ("1.25e1", 12), ("125e-1", 12), ("125e-9", 0), ("-1.5E+3", -1500), ("1e99999999999", None), ("1e-99999999999", 0), ("0e40", 0),
+    ("0.00000000000000000000000000000000000000000000000009e50", 9), (".5", 0), ("5.", 5), ("+7.2", 7), (None, None)])
+def test_truncation_is_exact(spark, text, whole):
+    assert spark.createDataFrame([(text,)], "t string").select(truncate_to_long(F.col("t"))).first()[0] == whole
 
 
 def test_lines_keep_their_carriage_returns(spark, tmp_path):
