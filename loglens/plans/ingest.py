@@ -13,25 +13,23 @@ from loglens.operators import delivery, endpoint_stats as es
 from loglens.operators.records import ACCESS_COLUMNS, parse_records
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED
-from loglens.sources.tables import publish_table, reread, write_table
+from loglens.sources.tables import publish_table, write_table
 from loglens.streaming.archive import archive_rows
 
 
-def ingest_quarantine(spark: SparkSession, tables_dir: str, quarantine_output: str | None = None,
-                      typed_output: str | None = None) -> DataFrame:
+def ingest_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Records failing validation with one reason each.
 
-    Quarantined records are written with their raw value and reason, and
-    passing records to the typed table, each to a new run folder when no path
-    is given; a bad record never stops the job.
+    All records are written in one pass to a table with a folder for each
+    outcome (a new run folder without ``output``): ``accepted=true`` holds the
+    typed records, ``accepted=false`` the others with their raw value and
+    reason. A bad record never stops the job.
     """
-    checked = delivery.quarantine_reasons(inputs.ingest(spark, tables_dir))
-    bad = reread(checked.where(F.col("reason").isNotNull())
-                 .select("partition", "offset", F.col("arrival").alias("timestamp"), "value", "reason", "value_bytes"),
-                 quarantine_output or config.run_folder(spark, "quarantine"))
-    publish_table(checked.where(F.col("reason").isNull()).select("partition", "offset", *ACCESS_COLUMNS),
-                  typed_output or config.run_folder(spark, "typed_records"))
-    return bad.select("partition", "offset", "timestamp", "reason", "value_bytes")
+    checked = delivery.quarantine_reasons(inputs.ingest(spark, tables_dir)).withColumn("accepted", F.col("reason").isNull())
+    rows = checked.select("partition", "offset", "arrival", *ACCESS_COLUMNS, F.when(~F.col("accepted"), F.col("value")).alias("value"),
+                          "reason", "value_bytes", "accepted")
+    written = spark.read.parquet(publish_table(rows, output or config.run_folder(spark, "checked_records"), ["accepted"]))
+    return written.where("NOT accepted").select("partition", "offset", F.col("arrival").alias("timestamp"), "reason", "value_bytes")
 
 
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.format(fmt).save(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file or folder, on whatever file system it is."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
     """Version numbers under ``path``, listed through Hadoop's file system; by default only committed ones."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,20 @@ CHANGELOG_SCHEMA = "key binary, value binary, topic string"
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+# Partitions of a result topic in files, and the most messages that a batch adds to one of them.
+_PARTITIONS = 12
+_BATCH_OFFSETS = 1 << 33
+
+
+def _as_stored(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Messages in the layout in which a broker returns them: keys stay in their partition, where offsets only rise."""
+    placed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(_PARTITIONS)).cast("int"))
+    place = F.monotonically_increasing_id() % _BATCH_OFFSETS
+    return placed.repartition("partition").select(
+        "key", "value", "topic", "partition", (F.lit(batch_id).cast("long") * _BATCH_OFFSETS + place).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def publisher(topic: Topic, key_col: str, compression: str | None = None):
     """``foreachBatch`` function writing each changed row as one message.
 
@@ -25,7 +39,7 @@ def publisher(topic: Topic, key_col: str, compression: str | None = None):
             F.col(key_col).cast("binary").alias("key"),
             F.to_json(F.struct(*cols, F.lit(batch_id).cast("bigint").alias("seq")), JSON_OPTIONS).cast("binary").alias("value"),
             F.lit(topic.name).alias("topic"))
-        write_topic_batch(records, topic, batch_id, compression)
+        write_topic_batch(records if topic.transport == "kafka" else _as_stored(records, batch_id), topic, batch_id, compression)
     return publish
 
 

@@ -1,9 +1,10 @@
 """Removing redelivered envelopes from the ingest stream.
 
-Two queries read the topic. One writes every envelope's value the first time
-it is seen, remembering fingerprints for an hour. The other logs each
-delivery without its value. The table joins them: one row per envelope, with
-its first delivery and the number of deliveries.
+Every delivery is logged by its fingerprint, in a folder per hour of the
+record's own time. A micro-batch looks up its fingerprints in the hours around
+its records, and writes only the values that are not there. What is remembered
+follows the records' times, not the clock: a topic partition that lags behind,
+or a replay of old records, finds the deliveries of its own time.
 """
 
 from __future__ import annotations
@@ -12,62 +13,60 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens import config
 from loglens.operators.delivery import envelope_id
-from loglens.sources.tables import table_path
+from loglens.sources.tables import exists, table_path, write_table
 from loglens.sources.topics import Topic, read_topic_stream
 from loglens.streaming.runner import await_all, with_trigger
 
-ALLOWANCE = "1 hour"
 _ID = ["id_m", "id_x"]
+_ORDER = ["timestamp", "partition", "offset"]
 
 
-def _identified(ingest: DataFrame) -> DataFrame:
+def _identified(records: DataFrame) -> DataFrame:
     fp = envelope_id(F.col("value"))
-    return ingest.where(F.col("value").isNotNull()).withColumns(
-        {"id_m": fp.getField("m"), "id_x": fp.getField("x")})
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    return records.where(F.col("value").isNotNull()).select(
+        fp.getField("m").alias("id_m"), fp.getField("x").alias("id_x"), hour.alias("hour"), "partition", "offset", "timestamp", "value")
 
 
-def first_values(ingest: DataFrame, allowance: str = ALLOWANCE) -> DataFrame:
-    """Each envelope's value once; state holds the fingerprints of the last ``allowance``.
+def dedup_query(ingest: DataFrame, path: str, checkpoint: str, available_now: bool = False, interval: str | None = None):
+    """Write each envelope's value once, to ``path``/values, and log every delivery in ``path``/deliveries.
 
-    The watermark follows the time at which records are read, not their own
-    time: a topic partition that lags behind the others is late but loses
-    nothing, and copies are recognised wherever a clock hour ends.
+    A redelivery within an hour of an earlier one is always recognised; a
+    later one may be written again, and :func:`deduplicated` merges it. A
+    batch that is repeated after a failure overwrites its own folders and
+    looks only at earlier batches, so a restart writes nothing twice.
     """
-    return (_identified(ingest).select(*_ID, "value", F.current_timestamp().alias("read_at"))
-            .withWatermark("read_at", allowance).dropDuplicatesWithinWatermark(_ID).select(*_ID, "value"))
+    deliveries = f"{path}/deliveries"
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        found = _identified(batch)
+        write_table(found.drop("value"), f"{deliveries}/batch={batch_id}", ["hour"])
+        new = found.groupBy(*_ID).agg(F.min_by("value", F.struct(*_ORDER)).alias("value"))
+        if batch_id and exists(batch.sparkSession, deliveries):
+            log = batch.sparkSession.read.parquet(deliveries)
+            # One number per hour that the batch holds; they select the folders to read.
+            hours = {row["hour"] + near for row in log.where(F.col("batch") == batch_id).select("hour").distinct().collect()
+                     for near in (-1, 0, 1)}
+            earlier = log.where((F.col("batch") < batch_id) & F.col("hour").isin(sorted(hours)))
+            new = new.join(earlier.select(*_ID), _ID, "left_anti")
+        write_table(new, f"{path}/values/batch={batch_id}")
 
-def dedup_queries(ingest: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                  interval: str | None = None) -> list:
-    """Start both queries; their tables are ``path``/values and ``path``/deliveries.
-
-    The file sink commits a batch together with its offsets, so a restart
-    writes nothing again.
-    """
-    tables = {"values": first_values(ingest),
-              "deliveries": _identified(ingest).select(*_ID, "partition", "offset", "timestamp")}
-    return [with_trigger(table.writeStream.format("parquet").outputMode("append").option("path", f"{path}/{name}")
-                         .option("checkpointLocation", f"{checkpoint}/{name}"), available_now, interval).start()
-            for name, table in tables.items()]
+    writer = ingest.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return with_trigger(writer, available_now, interval).start()
 
 
 def deduplicated(spark: SparkSession, path: str) -> DataFrame:
-    """One row per envelope: its value, first delivery and number of deliveries.
-
-    An envelope delivered again after the allowance may have been written
-    twice; such rows merge here.
-    """
-    order = F.struct("timestamp", "partition", "offset")
+    """One row per envelope: its value, first delivery and number of deliveries."""
     deliveries = (spark.read.parquet(f"{path}/deliveries").groupBy(*_ID)
-                  .agg(F.min(order).alias("f"), F.count(F.lit(1)).alias("deliveries")))
-    values = spark.read.parquet(f"{path}/values").dropDuplicates(_ID)
+                  .agg(F.min(F.struct(*_ORDER)).alias("f"), F.count(F.lit(1)).alias("deliveries")))
+    values = spark.read.parquet(f"{path}/values").select(*_ID, "value").dropDuplicates(_ID)
     return deliveries.join(values, _ID).select("f.partition", "f.offset", "f.timestamp", "value", "deliveries")
 
 
 def ingest_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = config.run_folder(spark, "ingest_dedup")
     ingest = read_topic_stream(spark, Topic("access-log", "files", table_path(tables_dir, "ingest_records")))
-    await_all(dedup_queries(ingest, run, f"{run}/checkpoint", True), True)
+    await_all([dedup_query(ingest, run, f"{run}/checkpoint", True)], True)
     return deduplicated(spark, run)
 
 

@@ -46,10 +46,11 @@ def test_quarantine_outputs_split_the_input(spark, sf001, tmp_path):
     from loglens.plans import ingest
     from loglens.sources.tables import read_published
 
-    bad = ingest.ingest_quarantine(spark, sf001, str(tmp_path / "q"), str(tmp_path / "typed")).count()
-    total = spark.read.parquet(f"{sf001}/ingest_records.parquet").count()
-    assert read_published(spark, str(tmp_path / "q")).count() == bad
-    assert read_published(spark, str(tmp_path / "typed")).count() + bad == total
+    bad = ingest.ingest_quarantine(spark, sf001, str(tmp_path / "checked")).count()
+    checked = read_published(spark, str(tmp_path / "checked"))
+    assert checked.count() == spark.read.parquet(f"{sf001}/ingest_records.parquet").count()
+    assert checked.where("NOT accepted").count() == checked.where("reason IS NOT NULL").count() == bad > 0
+    assert checked.where("accepted AND (value IS NOT NULL OR NOT is_valid)").count() == 0
 
 
 def test_log_files_by_glob(spark, sf001, tmp_path):

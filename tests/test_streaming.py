@@ -11,7 +11,7 @@ from loglens.operators import endpoint_stats as es, geo
 from loglens.operators.records import parse_records, with_line_time
 from loglens.schemas import COUNTRY_STATS, ENDPOINT_STATS, TOPIC_RECORD
 from loglens.sources.topics import Topic, broker_columns, read_topic_stream
-from loglens.streaming import archive, dedup, stats, windows
+from loglens.streaming import archive, dedup, handover, stats, windows
 from loglens.streaming.changelog import compact, read_changelog, with_sequence
 from loglens.streaming.runner import await_all
 
@@ -106,7 +106,7 @@ def test_minute_windows_equal_batch(spark, sf001, topic_parts, tmp_path):
 
 def test_dedup_stream_keeps_first_delivery(spark, sf001, topic_parts, tmp_path):
     out = str(tmp_path / "out")
-    _run_in_steps(spark, tmp_path, topic_parts, lambda s: dedup.dedup_queries(s, out, str(tmp_path / "ck"), True))
+    _run_in_steps(spark, tmp_path, topic_parts, lambda s: dedup.dedup_query(s, out, str(tmp_path / "ck"), True))
     got = dedup.deduplicated(spark, out)
     recs = spark.read.parquet(os.path.join(sf001, "ingest_records.parquet")).where("value IS NOT NULL")
     first = recs.groupBy("value").agg(
@@ -213,18 +213,49 @@ def _records(spark, rows):
                                   for v, p, o, at in rows], TOPIC_RECORD)
 
 
-def test_dedup_stream_keeps_lagging_partitions_and_ignores_clock_hours(spark, tmp_path):
+def test_dedup_stream_remembers_by_record_time(spark, tmp_path):
+    """Copies are found by the time in the records, however long after each other they are read."""
     topic, out = tmp_path / "topic", str(tmp_path / "out")
-    for n, rows in enumerate([[("a", 0, 1, "12:00"), ("twice", 0, 2, "11:59")], [("b", 1, 1, "09:00")],
-                              [("c", 0, 3, "12:01"), ("twice", 1, 2, "12:01")]]):
+    steps = [[("a", 0, 1, "12:00"), ("twice", 0, 2, "11:59"), ("copied", 0, 5, "03:00"), ("copied", 0, 5, "03:00")],
+             [("b", 1, 1, "09:00"), ("late", 1, 2, "23:10")],
+             [("c", 0, 3, "12:01"), ("twice", 1, 2, "12:01"), ("late", 1, 3, "22:11"), ("copied", 3, 1, "04:00")],
+             [("a", 2, 1, "20:00")]]
+    for rows in steps:
         _records(spark, rows).coalesce(1).write.mode("append").parquet(str(topic))
-        ingest = read_topic_stream(spark, Topic("t", "files", str(topic)))
-        await_all(dedup.dedup_queries(ingest, out, str(tmp_path / "ck"), True), True)
-        # A restart by itself writes nothing again.
-        await_all(dedup.dedup_queries(ingest, out, str(tmp_path / "ck"), True), True)
-    assert sorted(bytes(r.value) for r in spark.read.parquet(f"{out}/values").collect()) == [b"a", b"b", b"c", b"twice"]
+        for _ in range(2):  # a restart by itself writes nothing again
+            ingest = read_topic_stream(spark, Topic("t", "files", str(topic)))
+            await_all([dedup.dedup_query(ingest, out, str(tmp_path / "ck"), True)], True)
+    written = sorted(bytes(r.value) for r in spark.read.parquet(f"{out}/values").collect())
+    # Only "a" came again more than an hour later; it may be written twice, and is merged in the result.
+    assert written == [b"a", b"a", b"b", b"c", b"copied", b"late", b"twice"]
     got = {bytes(r.value).decode(): (r.partition, r.offset, r.deliveries) for r in dedup.deduplicated(spark, out).collect()}
-    assert got == {"a": (0, 1, 1), "b": (1, 1, 1), "c": (0, 3, 1), "twice": (0, 2, 2)}
+    assert got == {"a": (0, 1, 2), "b": (1, 1, 1), "c": (0, 3, 1), "twice": (0, 2, 2), "late": (1, 3, 2), "copied": (0, 5, 3)}
+
+
+def test_history_and_live_records_count_once(spark, sf001, topic_parts, tmp_path):
+    topic, out = tmp_path / "topic", Topic("api_stats", "files", str(tmp_path / "out"))
+    topic.mkdir()
+    first = dt.datetime(2026, 3, 9, 7, tzinfo=dt.timezone.utc)
+    os.link(topic_parts[0], topic / "0.parquet")
+    os.link(topic_parts[1], topic / "1.parquet")
+    source = Topic("access-log", "files", str(topic))
+    # The later starts are given another time, which must not matter, and find one more file of records.
+    for start in (first, first + dt.timedelta(days=9), None):
+        await_all([handover.handover_query(spark, source, out, str(tmp_path / "run"), start, True, max_files_per_trigger=1)], True)
+        if start == first:
+            os.link(topic_parts[2], topic / "2.parquet")
+    records = spark.read.parquet(os.path.join(sf001, "ingest_records.parquet"))
+    # The third file is new after the first start: its old records belong to neither part.
+    late = spark.read.parquet(str(topic_parts[2])).where(F.col("timestamp") < F.lit(first)).count()
+    got = compact(read_changelog(spark, out), handover.HANDOVER_STATS).collect()
+    assert late == 0 and sum(r.history_requests + r.live_requests for r in got) == records.count()
+    assert sum(r.history_requests for r in got) == records.where(F.col("timestamp") < F.lit(first)).count() > 0
+    _close(sorted(((r.api, r.avg, r.min, r.max) for r in got), key=repr), _rows(es.api_stats(parse_records(records))))
+
+
+def test_files_topic_needs_a_start_to_begin_at_its_newest_record(spark, tmp_path):
+    with pytest.raises(ValueError, match="first start"):
+        read_topic_stream(spark, Topic("t", "files", str(tmp_path)), "latest")
 
 
 def test_changelog_in_the_broker_layout(spark):
