@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens import config
-from loglens.operators.endpoint_stats import top_by
+from loglens.operators.endpoint_stats import endpoint_template, top_by
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -25,6 +25,20 @@ def busiest_clients(counts: DataFrame, n: int = 20) -> DataFrame:
     return ranked.withColumn("share", F.col("requests") * F.lit(100.0) / total)
 
 
+def client_top_endpoints(parsed: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most requested endpoints of every client address, with their share of its requests.
+
+    Records are reduced to one row per address and endpoint before anything is
+    ranked, and each task ranks its own rows before they are shuffled.
+    """
+    counts = parsed.where("is_valid").groupBy("ip", "api").agg(F.count(F.lit(1)).alias("requests"))
+    best = Window.partitionBy("ip").orderBy(F.desc("requests"), "api")
+    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    totals = counts.groupBy("ip").agg(F.sum("requests").alias("client_requests"))
+    return top.join(totals, "ip").select("ip", "rank", "api", "requests", "client_requests",
+                                         (F.col("requests") * F.lit(100.0) / F.col("client_requests")).alias("share"))
+
+
 def distinct_clients_by(counts_with_country: DataFrame) -> DataFrame:
     """Distinct addresses and requests per country, from per-ip counts."""
     return counts_with_country.groupBy("country").agg(
@@ -104,3 +118,36 @@ def client_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return out.select("ip", F.timestamp_micros("session_start_us").alias("session_start"),
                       F.timestamp_micros("session_end_us").alias("session_end"),
                       F.col("requests").cast("bigint").alias("requests"), "endpoints")
+
+
+def endpoint_transitions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Which endpoint template follows which within a visit; NULL stands before its start and after its end.
+
+    ``requests`` has one row per request, with ``ip``, ``api``, ``line_time``
+    and the record's ``arrival, partition, offset``, which order requests of
+    the same second. Times are cut into buckets of ``gap_seconds``. Inside a
+    bucket each request belongs to the visit of the one before it; only the
+    first and last request of each bucket are looked at across buckets. No
+    window holds more of a client than one bucket of rows, or one row per
+    bucket.
+    """
+    gap_us = gap_seconds * 1_000_000
+    us = F.unix_micros("line_time")
+    config.checkpoint_root(requests.sparkSession)
+    rows = (requests.where(F.col("is_valid") & (F.col("api") != "") & F.col("line_time").isNotNull())
+            .select("ip", F.floor(us / F.lit(gap_us)).alias("bucket"), F.struct(us.alias("us"), "arrival", "partition", "offset", "api").alias("at"),
+                    endpoint_template(F.col("api")).alias("template"))).checkpoint()
+    step = lambda start, end: F.struct(start.alias("from_template"), end.alias("to_template"))
+    inside = rows.select(step(F.col("template"), F.lead("template").over(Window.partitionBy("ip", "bucket").orderBy("at"))).alias("step"))
+    row = F.struct("at", "template")
+    pieces = rows.groupBy("ip", "bucket").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    along = Window.partitionBy("ip").orderBy("bucket")
+    pieces = pieces.select("first", "last", F.lag("last").over(along).alias("before"), F.lead("first").over(along).alias("after"))
+    goes_on = lambda earlier, later: F.coalesce(F.col(f"{later}.at.us") - F.col(f"{earlier}.at.us") <= gap_us, F.lit(False))
+    entered = F.when(goes_on("before", "first"), F.col("before.template"))
+    left = F.when(~goes_on("last", "after"), step(F.col("last.template"), F.lit(None).cast("string")))
+    across = pieces.select(F.explode(F.array(step(entered, F.col("first.template")), left)).alias("step"))
+    counts = (inside.where("step.to_template IS NOT NULL").unionByName(across.where("step IS NOT NULL"))
+              .groupBy("step.from_template", "step.to_template").agg(F.count(F.lit(1)).alias("transitions")))
+    total = F.sum("transitions").over(Window.partitionBy("from_template"))
+    return counts.withColumn("share", F.col("transitions") * F.lit(100.0) / total)

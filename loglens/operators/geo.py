@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens import config
 from loglens.functions.netaddr import MAX_IPV4, block16, ipv4_number
+from loglens.operators.endpoint_stats import with_share
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +158,21 @@ def add_country(df: DataFrame, lookup: DataFrame, lookup_rows: int, ip_col: str
             .drop("_g_ip", "_g_b", "_g_block", "_g_lo", "_g_hi", "_g_country"))
 
 
+def coverage(addresses: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests and addresses placed by the ranges, by a cached answer, or not at all; always three rows.
+
+    ``addresses`` has ``ip, requests, country``, one row per address;
+    ``answers`` the cached ``ip, country``.
+    """
+    cached = answers.select("ip", F.lit(True).alias("_cached"))
+    source = F.when(F.col("country") != UNKNOWN, "ranges").when(F.col("_cached"), "cache").otherwise("none")
+    found = addresses.join(cached, "ip", "left").groupBy(source.alias("source")).agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("addresses"))
+    every = addresses.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ("ranges", "cache", "none")))).alias("source"))
+    found = every.join(found, "source", "left").fillna(0, ["requests", "addresses"])
+    return with_share(with_share(found, "requests", "request_share"), "addresses", "address_share")
+
+
 def validate_ranges(ranges: DataFrame) -> DataFrame:
     """Every unusable or conflicting range with the first failing check.
 

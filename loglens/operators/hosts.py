@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from loglens import config
 from loglens.functions.envelope import forwarded
@@ -44,3 +44,26 @@ def host_latency_stats(parsed_with_hosts: DataFrame) -> DataFrame:
     return parsed_with_hosts.groupBy("cloud_region", "host").agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("is_valid"), 1)).alias("valid"),
         F.avg("duration").alias("avg"), F.min("duration").alias("min"), F.max("duration").alias("max"))
+
+
+def shipper_silence(decoded: DataFrame, hosts: DataFrame, longest_seconds: int = 3600) -> DataFrame:
+    """Spans of more than ``longest_seconds`` in which a host sent nothing, and listed hosts that never did.
+
+    Times are cut into buckets of that length: a gap that is too long never
+    lies inside one, so the first and last record of each bucket decide.
+    """
+    limit_us = longest_seconds * 1_000_000
+    us = F.unix_micros("arrival")
+    config.checkpoint_root(decoded.sparkSession)
+    seen = decoded.groupBy("host", F.floor(us / F.lit(limit_us)).alias("bucket")).agg(
+        F.min(us).alias("first"), F.max(us).alias("last")).checkpoint()
+    newest = seen.select(F.max("last")).scalar()
+    along = Window.partitionBy("host").orderBy("bucket")
+    gaps = (seen.where("host IS NOT NULL").select("host", F.col("last").alias("since"), F.lead("first").over(along).alias("until"))
+            .withColumn("silent_us", F.coalesce("until", newest) - F.col("since")).where(F.col("silent_us") > limit_us))
+    listed = hosts.select("host").distinct().withColumn("listed", F.lit(True))
+    never = listed.join(seen.select("host"), "host", "left_anti").select(
+        "host", "listed", *[F.lit(None).cast("long").alias(c) for c in ("since", "until", "silent_us")])
+    found = gaps.join(listed, "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False))).unionByName(never)
+    return found.select("host", "listed", F.timestamp_micros("since").alias("silent_from"), F.timestamp_micros("until").alias("silent_to"),
+                        (F.col("silent_us") / F.lit(1e6)).alias("silent_s"))

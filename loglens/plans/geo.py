@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens import config
-from loglens.operators import geo, resolver
+from loglens.operators import clients, geo, resolver
 from loglens.plans import inputs
 from loglens.plans.sqltext import PLACED
 from loglens.sources.tables import published_or, publish_table, read_table, reread
@@ -98,3 +98,19 @@ GEO_RESOLVE_SQL = PLACED + """, unplaced AS (
   SELECT ip, arg_max(country, (resolved_at, country)) AS country FROM ip_cache
   WHERE country IS NOT NULL AND country <> 'Unknown' GROUP BY ip)
 SELECT u.ip, a.country, a.country IS NULL AS needs_lookup FROM unplaced u LEFT JOIN answers a ON u.ip = a.ip"""
+
+
+def geo_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much traffic the ranges and the resolver's cache can place, to size the resolver's backlog."""
+    addresses = geo.add_country(clients.client_counts(inputs.parsed(spark, tables_dir)), *inputs.geo_lookup(spark, tables_dir))
+    return geo.coverage(addresses, resolver.cache_answers(read_table(spark, tables_dir, "ip_cache")))
+
+
+GEO_COVERAGE_REPORT_SQL = PLACED + """, a AS (
+  SELECT ip, count(*) AS requests, CASE WHEN any_value(country) <> 'Unknown' THEN 'ranges'
+    WHEN ip IN (SELECT ip FROM ip_cache WHERE country <> 'Unknown') THEN 'cache' ELSE 'none' END AS source
+  FROM placed WHERE is_valid GROUP BY ip
+), r AS (
+  SELECT s.source, CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests, count(ip) AS addresses
+  FROM (VALUES ('ranges'), ('cache'), ('none')) s(source) LEFT JOIN a USING (source) GROUP BY s.source)
+SELECT *, 100.0 * requests / nullif(sum(requests) OVER (), 0), 100.0 * addresses / nullif(sum(addresses) OVER (), 0) FROM r"""

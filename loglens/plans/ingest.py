@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens import config
 from loglens.functions.grammar import with_access_fields
 from loglens.functions.envelope import envelope
-from loglens.operators import delivery, endpoint_stats as es
-from loglens.operators.records import ACCESS_COLUMNS, parse_records
+from loglens.operators import delivery, endpoint_stats as es, hosts
+from loglens.operators.records import ACCESS_COLUMNS, decode_envelopes, parse_records
 from loglens.plans import inputs
 from loglens.plans.sqltext import PARSED
-from loglens.sources.tables import publish_table, write_table
+from loglens.sources.tables import publish_table, read_table, write_table
 from loglens.streaming.archive import archive_rows
 
 
@@ -118,3 +118,19 @@ FROM e GROUP BY api"""
 
 ARCHIVE_REPLAY_STATS_SQL = PARSED + """
 SELECT api, avg(duration) AS avg, min(duration) AS min, max(duration) AS max FROM parsed GROUP BY api"""
+
+
+def shipper_silence(spark: SparkSession, tables_dir: str, longest_seconds: int = 3600) -> DataFrame:
+    """Hosts that sent nothing for longer than ``longest_seconds``, until now or ever."""
+    return hosts.shipper_silence(decode_envelopes(inputs.ingest(spark, tables_dir)), read_table(spark, tables_dir, "hosts"),
+                                 longest_seconds)
+
+
+SHIPPER_SILENCE_SQL = PARSED + """, g AS (
+  SELECT host, arrival AS silent_from, lead(arrival) OVER (PARTITION BY host ORDER BY arrival) AS silent_to FROM parsed
+  WHERE host IS NOT NULL
+), s AS (
+  SELECT *, (epoch_us(coalesce(silent_to, (SELECT max(arrival) FROM parsed))) - epoch_us(silent_from)) / 1e6 AS silent_s FROM g)
+SELECT host, host IN (SELECT host FROM hosts) AS listed, silent_from, silent_to, silent_s FROM s WHERE silent_s > 3600
+UNION ALL SELECT DISTINCT host, true, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::DOUBLE FROM hosts
+WHERE host NOT IN (SELECT host FROM parsed WHERE host IS NOT NULL)"""

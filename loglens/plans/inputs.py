@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.operators.delivery import envelopes
 from loglens.operators.geo import materialize_lookup
 from loglens.operators.hosts import host_table
 from loglens.operators.records import parse_records, with_line_time
@@ -23,6 +24,13 @@ def parsed(spark: SparkSession, tables_dir: str, timed: bool = False) -> DataFra
     return with_line_time(out) if timed else out
 
 
+def once(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` of each envelope's first delivery, with its line time; redeliveries are left out."""
+    records = parse_records(ingest(spark, tables_dir), keep=("partition", "offset", "value"))
+    kept = list(dict.fromkeys([*columns, "timestamp"]))
+    return with_line_time(envelopes(records, kept, time_col="arrival"))
+
+
 # Compiled lookups of this application, by range-table path and file state.
 _LOOKUPS: dict[tuple, tuple[DataFrame, int]] = {}
 

@@ -66,6 +66,14 @@ WITH decoded AS (
   FROM decoded
 ){line_fields("env", '"partition", "offset", arrival, ingest_date, value, text, host')}"""
 
+# The first delivery of each envelope, as ``once``, with the columns of ``timed``.
+ONCE = PARSED + """, once AS (
+  SELECT DISTINCT ON (value) * FROM timed WHERE value IS NOT NULL ORDER BY value, arrival, "partition", "offset")"""
+
+# An endpoint's template: no query string, numeric path segments replaced.
+TEMPLATE = r"""regexp_replace(regexp_replace(regexp_replace(split_part(api, '?', 1), '^[0-9]+(/|$)', '{id}\1'),
+  '/[0-9]+(/|$)', '/{id}\1', 'g'), '/[0-9]+(/|$)', '/{id}\1', 'g')"""
+
 # The same chain over plain log lines: source_file and the parsed fields.
 PARSED_LINES = f"""
 WITH env AS (SELECT source_file, line, line AS message FROM access_lines)

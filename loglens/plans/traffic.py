@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens import config
-from loglens.operators import clients, distribution, endpoint_stats as es, geo, hosts as hz, models
+from loglens.operators import clients, concurrency, distribution, endpoint_stats as es, geo, hosts as hz, models
 from loglens.operators.records import access_log_parse as _access_log_parse
 from loglens.plans import inputs
-from loglens.plans.sqltext import PARSED as _PARSED, PLACED as _PLACED
+from loglens.plans.sqltext import ONCE as _ONCE, PARSED as _PARSED, PLACED as _PLACED, TEMPLATE as _TEMPLATE
 from loglens.sources.tables import reread
 
 
@@ -335,3 +335,55 @@ ENDPOINT_ERROR_SPIKES_SQL = _PARSED + """, m AS (
 SELECT m.api, m.window_start, m.requests, m.s5xx, n.mean_s5xx, n.std_s5xx
 FROM m JOIN n ON m.api IS NOT DISTINCT FROM n.api
 WHERE m.s5xx >= 2 AND m.s5xx > n.mean_s5xx + 3 * n.std_s5xx"""
+
+
+def client_top_endpoints(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """What every client address requests most."""
+    return clients.client_top_endpoints(inputs.parsed(spark, tables_dir), n)
+
+
+CLIENT_TOP_ENDPOINTS_SQL = _PARSED + """, c AS (SELECT ip, api, count(*) AS requests FROM parsed WHERE is_valid GROUP BY ip, api), r AS (
+  SELECT ip, CAST(row_number() OVER (PARTITION BY ip ORDER BY requests DESC, api) AS INTEGER) AS rank, api, requests,
+    CAST(sum(requests) OVER (PARTITION BY ip) AS BIGINT) AS client_requests FROM c)
+SELECT *, 100.0 * requests / client_requests AS share FROM r WHERE rank <= 5"""
+
+
+def endpoint_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which endpoint follows which within a visit, each envelope counted once."""
+    columns = ["ip", "api", "is_valid", "arrival", "partition", "offset"]
+    return clients.endpoint_transitions(inputs.once(spark, tables_dir, columns))
+
+
+ENDPOINT_TRANSITIONS_SQL = _ONCE + f""", r AS (
+  SELECT ip, {_TEMPLATE} AS template, epoch_us(line_time) AS us, (line_time, arrival, "partition", "offset", api) AS place
+  FROM once WHERE is_valid AND api <> '' AND line_time IS NOT NULL
+), n AS (
+  SELECT template, us, lag(template) OVER w AS before, us - lag(us) OVER w <= 1800000000 AS goes_on,
+    lead(us) OVER w - us <= 1800000000 AS followed
+  FROM r WINDOW w AS (PARTITION BY ip ORDER BY place)
+), t AS (
+  SELECT CASE WHEN goes_on THEN before END AS from_template, template AS to_template FROM n
+  UNION ALL SELECT template, NULL FROM n WHERE followed IS NOT TRUE
+), c AS (SELECT from_template, to_template, count(*) AS transitions FROM t GROUP BY ALL)
+SELECT *, 100.0 * transitions / sum(transitions) OVER (PARTITION BY from_template) AS share FROM c"""
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests in flight at once per server cluster, each envelope counted once."""
+    requests = inputs.once(spark, tables_dir, ["host", "tags", "duration", "is_valid"]).where("is_valid")
+    return concurrency.peak_concurrency(hz.add_host_metadata(requests, *inputs.hosts(spark, tables_dir)))
+
+
+PEAK_CONCURRENCY_SQL = _ONCE + """, q AS (
+  SELECT h.cluster, epoch_us(line_time) AS since, CAST(epoch_us(line_time) AS HUGEINT) + CAST(duration AS HUGEINT) * 1000 AS until
+  FROM once o LEFT JOIN (SELECT DISTINCT host, cluster FROM hosts) h ON o.host = h.host
+  WHERE is_valid AND duration IS NOT NULL AND line_time IS NOT NULL
+), n AS (
+  SELECT a.cluster, a.since, count(*) AS in_flight
+  FROM (SELECT DISTINCT cluster, since FROM q) a JOIN q b
+    ON a.cluster IS NOT DISTINCT FROM b.cluster AND b.since <= a.since AND b.until >= a.since
+  GROUP BY a.cluster, a.since
+), p AS (SELECT cluster, max((in_flight, -since)) AS top FROM n GROUP BY cluster)
+SELECT p.cluster, (SELECT count(*) FROM q WHERE q.cluster IS NOT DISTINCT FROM p.cluster) AS requests, top[1] AS peak,
+  make_timestamp(-top[2]) AS peak_at
+FROM p"""
