@@ -121,16 +121,6 @@ def star_edges(rows: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[other], rows[first[other]]
 
 
-def _sharded(members: DataFrame, group: str) -> DataFrame:
-    """Give each row of a group to every task that compares its shard with another one, as ``task``."""
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"))
-    shard = F.pmod(F.xxhash64("row", F.lit(3)), F.col("shards")).cast("int")
-    pairs = members.join(sizes, group).withColumn("shard", shard).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    return pairs.withColumn("task", F.xxhash64(group, F.least("shard", "other"), F.greatest("shard", "other"))).drop(
-        group, "shards", "shard", "other")
-
-
 def _compared(tasks: DataFrame, column: str, links) -> DataFrame:
     """Edges (``a``, ``b``) between the rows of each task that ``links`` joins, found on the values of ``column``."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,41 +140,43 @@ def _compared(tasks: DataFrame, column: str, links) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
-def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that join all rows of a ``cluster`` connected by similar sets (``hashes``).
+def _linked(members: DataFrame, values: DataFrame, column: str, links) -> DataFrame:
+    """Edges that join all rows of a group which hang together through ``links`` between their values.
 
-    Shards are compared on their own first, each with three rows that all shards
-    of a cluster share; that joins most of a large group. What is still apart
-    from a cluster's largest part is then compared with all of the cluster, so
-    sets are copied by the number of such rows and not by the size of the group.
+    ``members`` (``row``, ``group``) may name a row in several groups, ``values``
+    has its ``column`` once. Shards of a group are compared on their own first,
+    each with three rows that all of them share; that joins most of a large
+    group. What is still apart from its largest part is then compared with all
+    of the group, so values are copied by the number of such rows and not by
+    the size of the group.
     """
-    def similar(values) -> np.ndarray:
-        return are_similar([np.frombuffer(value, np.uint64) for value in values], percent)
-
     def every(count: str):
         return F.sequence(F.lit(0), F.col(count) - 1)
 
-    sizes = sets.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"), F.array(
+    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"), F.array(
         F.min("row"), F.max("row"), F.min_by("row", F.xxhash64("row"))).alias("guides"))
-    dealt = sets.join(sizes, "cluster").withColumn("shard", F.pmod(F.xxhash64("row", F.lit(3)), F.col("shards")).cast("int"))
-    alone = dealt.withColumn("at", F.explode(F.when(F.array_contains("guides", F.col("row")), every("shards")).otherwise(F.array("shard"))))
-    links = stored(_compared(alone.withColumn("task", F.xxhash64("cluster", "at")), "hashes", similar), "shard-links")
-
-    parts = connected_components(links).withColumnRenamed("node", "row")
-    large = stored(dealt.where("shards > 1").select("row", "cluster", "shards", "shard").join(parts, "row", "left")
-                   .withColumn("component", F.coalesce("component", "row")), "shard-parts")
-    main = (large.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                    (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
-            .select("cluster", "main", F.ceil(F.col("apart") / SHARD).cast("int").alias("chunks")))
+    dealt = members.join(sizes, "group").withColumn("shard", F.pmod(F.xxhash64("row", F.lit(3)), F.col("shards")).cast("int"))
+    at = F.when(F.array_contains("guides", F.col("row")), every("shards")).otherwise(F.array("shard"))
+    alone = dealt.select("row", "group", F.explode(at).alias("at")).select("row", F.xxhash64("group", "at").alias("task"))
+    found = stored(_compared(alone.join(values, "row"), column, links), "shard-links")
+    large = stored(dealt.where("shards > 1").select("row", "group", "shards", "shard"), "large-groups")
+    if large.isEmpty():
+        return found
+
+    parts = connected_components(found).withColumnRenamed("node", "row")
+    large = stored(large.join(parts, "row", "left").withColumn("component", F.coalesce("component", "row")), "shard-parts")
+    main = (large.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                  (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+            .select("group", "main", F.ceil(F.col("apart") / SHARD).cast("int").alias("chunks")))
     chunk = F.pmod(F.xxhash64("row", F.lit(4)), F.col("chunks")).cast("int")
     own = F.transform(every("chunks"), lambda c: F.struct(F.col("shard").alias("shard"), c.alias("chunk")))
     others = F.transform(every("shards"), lambda i: F.struct(i.alias("shard"), F.col("chunk").alias("chunk")))
-    left = (large.join(main, "cluster").withColumn("chunk", chunk)
-            .select("row", "cluster", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(
+    left = (large.join(main, "group").withColumn("chunk", chunk)
+            .select("row", "group", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(
                 F.array_union(own, others))).alias("at"))
-            .select("row", F.xxhash64("cluster", "at.shard", "at.chunk").alias("task")))
-    return links.unionByName(_compared(left.join(sets.select("row", "hashes"), "row"), "hashes", similar))
+            .select("row", F.xxhash64("group", "at.shard", "at.chunk").alias("task")))
+    return found.unionByName(_compared(left.join(values, "row"), column, links))
 
 
 def near_copy_groups(numbered: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -221,19 +213,20 @@ def near_copy_groups(numbered: DataFrame, words: int = 5, percent: int = 80) ->
     groups = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("who")).where("n > 1")
               # Copies meet in many bands; the same members are compared once.
               .groupBy("n", "who").agg(F.min("band").alias("band")).select("band"))
-    candidates = _sharded(banded.join(groups, "band"), "band").join(firsts.select("row", "sketch"), "row")
-    similarity = percent / 100
-    near = _compared(candidates, "sketch", lambda values: may_be_similar(
-        np.frombuffer(b"".join(values), np.uint16).reshape(len(values), REGISTERS), similarity))
-    clusters = connected_components(near).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
+    candidates = stored(banded.join(groups, "band").select("row", F.col("band").alias("group")), "candidates")
+    near = _linked(candidates, sketches.select("row", "sketch"), "sketch", lambda values: may_be_similar(
+        np.frombuffer(b"".join(values), np.uint16).reshape(len(values), REGISTERS), percent / 100))
+    clusters = connected_components(near).select(F.col("node").alias("row"), F.col("component").alias("group"))
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"row": batch["row"], "cluster": batch["cluster"],
+            yield pd.DataFrame({"row": batch["row"], "group": batch["group"],
                                 "hashes": [shingles(text, words).tobytes() for text in batch["text"]]})
 
-    sets = texts.join(stored(clusters, "clusters"), "row").mapInPandas(full_sets, "row long, cluster long, hashes binary")
-    linked = connected_components(_confirmed(stored(sets, "sets"), percent)).select(F.col("node").alias("class"), F.col("component"))
+    sets = stored(texts.join(stored(clusters, "clusters"), "row").mapInPandas(full_sets, "row long, group long, hashes binary"), "sets")
+    confirmed = _linked(sets.select("row", "group"), sets.select("row", "hashes"), "hashes", lambda values: are_similar(
+        [np.frombuffer(value, np.uint64) for value in values], percent))
+    linked = connected_components(confirmed).select(F.col("node").alias("class"), F.col("component"))
     labels = classes.join(linked, "class", "left").select(*alike, F.coalesce("component", "class").alias("component"))
     placed = stored(sketches.select("row", *alike).join(labels, alike).join(numbered.select("row", "doc_id"), "row")
                     .select("row", "doc_id", "n_shingles", "component"), "placed")
