@@ -1,7 +1,9 @@
 """Removing long repeated strings: merged Burrows-Wheeler transforms of text shards.
 
 Every stretch of text that could hold a repeated string is sent to the task
-of its anchor, the least short hash inside it, so equal strings always meet.
+of its anchor, so equal strings always meet. The anchor is the text around the
+least short hash inside the strings, as much of it as all strings of the
+stretch hold; what follows or precedes a common passage keeps its places apart.
 There the stretches form shards. Each shard has its Burrows-Wheeler
 transform; the transforms are merged by refining their interleaving round by
 round, one symbol deeper each time, without sorting the suffixes again. The
@@ -25,8 +27,9 @@ from loglens.llm.rolling import RangeHasher
 from loglens.llm.tables import block_count, complete_groups
 
 ROUNDS = 4
-# Bytes of the hashed strings from which anchors are chosen.
+# Bytes of the hashed strings from which anchors are chosen, and the number of ranges for their place inside a string.
 _GRAM = 24
+_RANGES = 4
 # Bytes of text handled at once. Longer texts are read in parts that overlap, so no string is lost.
 _PART = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
@@ -59,11 +62,14 @@ class Stretches:
         # Strings that would run over the end of a text are none.
         for end in ends[:-1]:
             chosen[max(end - length + 1, 0):end] = -1
-        edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
+        # Strings whose least hash lies in the same range of places share all but a quarter of their bytes.
+        bounds = np.arange(_RANGES + 1) * span // _RANGES
+        part = np.searchsorted(bounds, chosen - np.arange(count), side="right") - 1
+        edges = np.flatnonzero(np.diff(np.where(chosen < 0, -1, chosen * _RANGES + part), prepend=-1, append=-1))
         inside = chosen[edges[:-1]] >= 0
         self.start, self.end = edges[:-1][inside], edges[1:][inside]
-        place = chosen[self.start]
-        self.anchor = self.hasher.ranges(place, place + _GRAM).view(np.int64)
+        place, part = chosen[self.start], part[self.start]
+        self.anchor = self.hasher.ranges(place - bounds[part], place - bounds[part + 1] + 1 + length).view(np.int64)
         self.content = self.hasher.ranges(self.start, self.end + length - 1).view(np.int64)
 
     def found(self) -> tuple[np.ndarray, np.ndarray]:
