@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SEGMENT = 64
 HIDDEN = 8
+# Bytes of text whose probabilities are held at once.
+_PORTION = 2_000_000
 # Segments labelled together: large enough for numpy, small enough for the processor's cache.
 _BATCH = 2048
 UNKNOWN = "und"
@@ -160,13 +162,13 @@ def _quota(sizes: list[int], total: int) -> int:
 
 
 def train(labelled: DataFrame, sample_texts: int = 6000, id_column: str = "doc_id", text_column: str = "text",
-          language_column: str = "lang", seed: int = 5) -> ByteGru:
+          language_column: str = "lang", seed: int = 5) -> ByteGru | None:
     """Fit the network to about ``sample_texts`` labelled texts, two pieces of 64 characters from each.
 
     Every language of the table is learned: frequent ones give equally many
     texts, rare ones all they have, and each at least one. The texts and the pieces are chosen by a hash, so the same table gives the
-    same network. Rows without text or language are not used. Raises
-    ``ValueError`` when no labelled text is left.
+    same network. Rows without text or language are not used; without any
+    labelled text there is nothing to learn, and the result is ``None``.
     """
     place = F.xxhash64(F.lit(seed), id_column, text_column)
     piece = lambda salt: F.substring(F.col(text_column), (F.pmod(F.xxhash64(F.lit(salt), place), F.greatest(
@@ -176,7 +178,7 @@ def train(labelled: DataFrame, sample_texts: int = 6000, id_column: str = "doc_i
     found = usable.groupBy("lang").agg(F.approx_count_distinct("place").alias("n"), F.min("place").alias("first")).collect()
     languages = sorted(row["lang"] for row in found)
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        return None
     quota = _quota([row["n"] for row in found], sample_texts)
     # Places are spread evenly over all 64-bit numbers: twice the quota lies below this bound, and the first place always.
     bounds = [(row["lang"], max(row["first"], min((1 << 64) * (2 * quota + 50) // row["n"], (1 << 64) - 1) - (1 << 63)))
@@ -194,21 +196,36 @@ def train(labelled: DataFrame, sample_texts: int = 6000, id_column: str = "doc_i
     return ByteGru(languages, seed).fit(segments(texts)[0], target, seed=seed)
 
 
-def identify_language(docs: DataFrame, model: ByteGru, text_column: str = "text") -> DataFrame:
+def _portions(texts: pd.Series) -> Iterator[list[bytes]]:
+    """Texts in portions of about ``_PORTION`` bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode())
+        size += len(held[-1])
+        if size >= _PORTION:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def identify_language(docs: DataFrame, model: ByteGru | None, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every document, from its whole text alone.
 
     The score is the mean probability of the predicted language over all
-    positions. A null text or one without a letter gets ``und`` and score 0.
+    positions. A null text or one without a letter gets ``und`` and score 0, and
+    so does every text when ``model`` is ``None``.
     The columns of ``docs`` are kept, but those of these two names are
     replaced; an empty table gives an empty result.
     """
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if model is None:
+        return docs.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, scores = [], []
-            for at in range(0, len(batch), 1000):
-                texts = [(text or "").encode() for text in batch.iloc[at:at + 1000]]
+            for texts in _portions(batch):
                 found = pooled(model, texts)
                 best = found.argmax(axis=1)
                 names += [model.languages[i] for i in best]
