@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import language, lines, mixing, near_copies, packing
-from loglens.llm.queries import vocabulary_path
+from loglens.llm.queries import SPECIAL_TOKENS, vocabulary_path
 from loglens.llm.tables import stored
 from loglens.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut documents into sequences of power-of-two length; ``length`` is the bucket to draw batches from."""
-    return packing.pack(docs, vocabulary_path())
+    return packing.pack(docs, vocabulary_path(), special=SPECIAL_TOKENS)
 
 
 STAGES = [

@@ -25,7 +25,7 @@ _WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_GAP = re.compile(rf"{_WHITE}{{100000,}}(?={_WHITE}|\Z)")
 END_ID = 0
 # Output rows per Arrow batch; each holds at most one sequence.
-_ROWS = 20_000
+_ROWS = 2_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,15 +35,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Token ids of whole texts; strings of special tokens are ordinary text."""
+    """Token ids of whole texts; where a special token is spelled out, its id stands for it."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None):
+        self._ranks, self._special, self._gap = ranks, special or {}, None
         self._text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._gap = tiktoken.Encoding("gap", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self._spelled = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or r"(?!)")
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for token in self._spelled.finditer(text):
+            ids += [*self._ordinary(text[at:token.start()]), self._special[token.group()]]
+            at = token.end()
+        return ids + self._ordinary(text[at:])
+
+    def _ordinary(self, text: str) -> list[int]:
         ids, at = [], 0
         for gap in _LONG_GAP.finditer(text):
+            # So much white space is rare; most tasks never need its encoder.
+            self._gap = self._gap or tiktoken.Encoding("gap", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
             ids += self._text.encode_ordinary(text[at:gap.start()]) + self._gap.encode_ordinary(gap.group())
             at = gap.end()
         return ids + self._text.encode_ordinary(text[at:])
@@ -56,12 +66,13 @@ def power_pieces(length: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(sizes) - sizes, sizes
 
 
-def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "doc_id",
-         text_column: str = "text") -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "doc_id", text_column: str = "text",
+         special: dict[str, int] | None = None) -> DataFrame:
     """Cut every document into sequences of power-of-two length up to ``limit`` tokens.
 
     ``vocabulary`` is the path of a rank file; it is read once by the caller's
-    process. A document is its token ids and a closing id 0; a null or empty
+    process. ``special`` names the special tokens that texts may spell out, by
+    default none. A document is its token ids and a closing id 0; a null or empty
     text is that id alone. Returns one row per sequence: ``doc_id``, ``start``
     (tokens of the document before it), ``length`` (the bucket it belongs to),
     ``ids`` (little-endian unsigned 32-bit token ids), ``doc_tokens`` and a
@@ -73,7 +84,7 @@ def pack(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer(ranks.value)
+        tokenizer = Tokenizer(ranks.value, special)
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

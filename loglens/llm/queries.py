@@ -19,6 +19,7 @@ from loglens.llm.tables import stored
 from loglens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 def vocabulary_path() -> str:
@@ -103,7 +104,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequences cut from each document, with a checksum of their token ids."""
-    pieces = packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary_path())
+    pieces = packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary_path(),
+                          special=SPECIAL_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          F.lit(0).cast("long").alias("offset"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglens.llm import language, mixing, neighbours, packing, secrets, suffix_tree
-from loglens.llm.queries import VOCABULARY, vocabulary_path
+from loglens.llm.queries import SPECIAL_TOKENS, VOCABULARY, document_languages, vocabulary_path
 
 WORDS = {"en": "the of and house water with this other people from".split(),
          "de": "der und die haus wasser mit dieses andere leute über".split(),
@@ -24,6 +24,14 @@ def sentences(draw, lang, n):
     return " ".join(draw.choice(WORDS[lang]) for _ in range(n))
 
 
+def test_languages_without_labels(spark, make_docs, no_docs, tmp_path):
+    no_docs.write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert document_languages(spark, str(tmp_path / "none")).count() == 0
+    make_docs(["some text", None], [None, None]).write.parquet(str(tmp_path / "some" / "documents.parquet"))
+    found = document_languages(spark, str(tmp_path / "some")).select("lang_pred", "score").collect()
+    assert [tuple(r) for r in found] == [("und", 0.0)] * 2
+
+
 def test_secrets_by_pattern_and_by_model(make_docs):
     # Made-up credentials for the test.
     draw = random.Random(1)
@@ -85,8 +93,7 @@ def test_language_on_held_out_texts(make_docs, odd_docs, no_docs):
     by_id = {r.doc_id: r.lang_pred for r in odd.collect()}
     assert [by_id[i] for i in (2, 3, 4, 5)] == ["und"] * 4 and by_id[6] in WORDS
     assert language.identify_language(no_docs, model).count() == 0
-    with pytest.raises(ValueError):
-        language.train(no_docs)
+    assert language.train(no_docs) is None
 
 
 def test_rare_languages_are_learned(make_docs):
@@ -179,8 +186,7 @@ def test_packing_round_trip(make_docs):
     texts = [sentences(draw, "fr", n) for n in (0, 1, 30, 700, 5000)] + [
         "It's  12,5 €\r\n\t\tdon't <|endoftext|> 東京 🙂 " + "x" * 5000, None, "a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY.replace(".tiktoken", ".json")))
-    reference.encode_special_tokens = True
-    rows = sorted(packing.pack(make_docs(texts), vocabulary_path()).collect(), key=lambda r: (r.doc_id, r.start))
+    rows = sorted(packing.pack(make_docs(texts), vocabulary_path(), special=SPECIAL_TOKENS).collect(), key=lambda r: (r.doc_id, r.start))
     assert len({r.sequence_id for r in rows}) == len(rows)
     for i, text in enumerate(texts):
         own, ids = [r for r in rows if r.doc_id == i], []
