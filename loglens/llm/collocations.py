@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import stored
+from loglens.llm.tables import small_side, stored
 
 UNKNOWN = "und"
 # Bytes of text whose occurrences form one block of the relation, and the most that one task holds back.
@@ -121,10 +121,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         made_of = ["lang", "word"] if size == 1 else ["left", "right"]
         phrases = relation.where("n IS NOT NULL")
         counts = phrases.groupBy(*made_of).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        # Stored, so that the ids stay and Spark knows whether the table is small enough to be sent to every task.
+        # Stored, so that the ids stay and the table's size is known.
         found.append(stored(counts.withColumn("phrase", F.monotonically_increasing_id()), "frequent"))
         if size < longest:
-            frequent = phrases.select("code", *made_of).join(found[-1].drop("a"), made_of).select(
+            frequent = phrases.select("code", *made_of).join(small_side(found[-1]).drop("a"), made_of).select(
                 F.shiftright("code", _NUMBERS).alias("block"), (F.col("code") % (1 << _NUMBERS)).alias("number"), "phrase")
             occurrences = relation.where("steps IS NOT NULL").select("block", "steps", "numbers")
             relation = stored(occurrences.groupBy("block").cogroup(frequent.groupBy("block"))

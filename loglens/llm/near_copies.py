@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.rolling import mix64, word_hashes
-from loglens.llm.tables import complete_groups, stored
+from loglens.llm.tables import complete_groups, small_side, stored
 
 BANDS, BAND_REGISTERS = 32, 6
 REGISTERS = BANDS * BAND_REGISTERS
@@ -223,7 +223,7 @@ def near_copy_groups(numbered: DataFrame, words: int = 5, percent: int = 80) ->
             yield pd.DataFrame({"row": batch["row"], "group": batch["group"],
                                 "hashes": [shingles(text, words).tobytes() for text in batch["text"]]})
 
-    sets = stored(texts.join(stored(clusters, "clusters"), "row").mapInPandas(full_sets, "row long, group long, hashes binary"), "sets")
+    sets = stored(texts.join(small_side(stored(clusters, "clusters")), "row").mapInPandas(full_sets, "row long, group long, hashes binary"), "sets")
     confirmed = _linked(sets.select("row", "group"), sets.select("row", "hashes"), "hashes", lambda values: are_similar(
         [np.frombuffer(value, np.uint64) for value in values], percent))
     linked = connected_components(confirmed).select(F.col("node").alias("class"), F.col("component"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.config import run_folder
+from loglens.config import BROADCAST_ROW_LIMIT, run_folder
 
 
 def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
@@ -23,6 +23,14 @@ def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, sent to every task when its counted rows are few enough.
+
+    Beyond the limit Spark chooses the join, and shuffles both sides.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROW_LIMIT else table
+
+
 def block_count(docs: DataFrame, column: str, block_bytes: int) -> int:
     """How many blocks of about ``block_bytes`` of text the documents fill."""
     total = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
