@@ -15,9 +15,20 @@ from pyspark.sql import Column, functions as F
 
 from loglens.functions import fence
 
-# The strict line pattern: eight capture groups, in field order.
-LINE_PATTERN = (r'\A([^ \t\n\x0B\f\r]+) - - \[([^\n]*?)\] "([^\n]*?)" ([0-9]{3}) ([0-9]+) '
-                r'"([^\n]*?)" "([^\n]*?)" ([0-9]+)\n?\z')
+# The strict line pattern by its parts, in order, with eight capture groups.
+LINE_PARTS = {
+    "ip": r"([^ \t\n\x0B\f\r]+) ",
+    "identity": "- - ",
+    "time": r"\[([^\n]*?)\] ",
+    "request": r'"([^\n]*?)" ',
+    "status": "([0-9]{3}) ",
+    "size": "([0-9]+) ",
+    "referrer": r'"([^\n]*?)" ',
+    "user_agent": r'"([^\n]*?)" ',
+    "duration": "([0-9]+)",
+    "end": r"\n?\z",
+}
+LINE_PATTERN = r"\A" + "".join(LINE_PARTS.values())
 
 # A request ending in a protocol of the form HTTP/<digit>.<digit>.
 ENDPOINT_PATTERN = r'\A([^\n]*) HTTP/[0-9][.][0-9]\z'
@@ -53,6 +64,15 @@ def split_line(line: Column) -> Column:
     return groups_of(mark_groups(line), line)
 
 
+def failed_part(line: Column) -> Column:
+    """The first of ``LINE_PARTS`` up to which no beginning of the line matches; NULL for a line that matches."""
+    out, pattern = F.lit(None).cast("string"), LINE_PATTERN
+    for name, part in reversed(LINE_PARTS.items()):
+        out = F.when(~line.rlike(pattern), F.lit(name)).otherwise(out)
+        pattern = pattern[:-len(part)]
+    return out
+
+
 def endpoint(request: Column) -> Column:
     """The request without its final ' HTTP/d.d'; '' when it has none."""
     return F.regexp_extract(request, ENDPOINT_PATTERN, 1)

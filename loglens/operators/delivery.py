@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from loglens.functions import envelope as env, fence
-from loglens.functions.grammar import with_access_fields
+from loglens.functions.grammar import failed_part, with_access_fields
 from loglens.functions.timeparts import seconds_between, utc_date
 
 LATE_SECONDS = 300
@@ -47,6 +47,15 @@ def parse_quality_report(parsed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_valid") & (F.col("api") == ""), 1)).alias("no_endpoint"))
 
 
+def parse_failure_reasons(parsed: DataFrame) -> DataFrame:
+    """Unusable records per host and the first part of the line grammar that fails, with the least of their messages."""
+    part = F.when(F.col("message").isNull(), F.lit("envelope")).otherwise(failed_part(F.col("message")))
+    failed = fence(parsed.where(~F.col("is_valid")).select("host", "arrival", "message", part.alias("failed_part")), ["failed_part"])
+    return failed.groupBy("host", "failed_part").agg(
+        F.count(F.lit(1)).alias("records"), F.min("arrival").alias("first_seen"), F.max("arrival").alias("last_seen"),
+        F.min("message").alias("example"))
+
+
 def delivery_delay_stats(timed: DataFrame) -> DataFrame:
     """How long after its own time each line reached the topic, per host."""
     delay = seconds_between(F.col("arrival"), F.col("line_time"))

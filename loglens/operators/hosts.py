@@ -67,3 +67,25 @@ def shipper_silence(decoded: DataFrame, hosts: DataFrame, longest_seconds: int =
     found = gaps.join(listed, "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False))).unionByName(never)
     return found.select("host", "listed", F.timestamp_micros("since").alias("silent_from"), F.timestamp_micros("until").alias("silent_to"),
                         (F.col("silent_us") / F.lit(1e6)).alias("silent_s"))
+
+
+def compare_hosts(requests: DataFrame) -> DataFrame:
+    """Each host's response times and server errors beside what its endpoint templates have over all hosts.
+
+    ``requests`` holds host, template, duration and status. A host that only
+    serves slow endpoints is no slower than its peers: it is measured against
+    the mean of the same templates. Requests are first reduced to a row per
+    host and template.
+    """
+    failed = F.count(F.when(F.col("status").between(500, 599), 1))
+    mix = requests.groupBy("host", "template").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("duration").cast("double")).alias("ms"), failed.alias("failed"))
+    everywhere = Window.partitionBy("template")
+    share = F.col("n") / F.sum("n").over(everywhere)
+    expected = mix.withColumns({"expected_ms": share * F.sum("ms").over(everywhere),
+                                "expected_failed": share * F.sum("failed").over(everywhere)})
+    per_host = expected.groupBy("host").agg(
+        F.sum("n").alias("requests"), (F.sum("ms") / F.sum("n")).alias("avg"), (F.sum("expected_ms") / F.sum("n")).alias("expected_avg"),
+        F.sum("failed").alias("errors"), F.sum("expected_failed").alias("expected_errors"))
+    return per_host.select("host", "requests", "avg", "expected_avg", F.try_divide("avg", "expected_avg").alias("slowness"),
+                           "errors", "expected_errors", F.try_divide("errors", "expected_errors").alias("error_ratio"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens import config
 from loglens.functions.grammar import with_access_fields
 from loglens.functions.envelope import envelope
-from loglens.operators import delivery, endpoint_stats as es, hosts
+from loglens.operators import delivery, endpoint_stats as es, erasure, hosts
 from loglens.operators.records import ACCESS_COLUMNS, decode_envelopes, parse_records
 from loglens.plans import inputs
-from loglens.plans.sqltext import PARSED
+from loglens.plans.sqltext import FAILED_PART, IS_OBJECT, PARSED, decoded_text
+from loglens.sources.parts import read_parts, replace_parts
 from loglens.sources.tables import publish_table, read_table, write_table
 from loglens.streaming.archive import archive_rows
 
@@ -36,6 +37,27 @@ def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.parse_quality_report(inputs.parsed(spark, tables_dir))
 
 
+def parse_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the unparsable lines of each host leave the line grammar."""
+    return delivery.parse_failure_reasons(inputs.parsed(spark, tables_dir))
+
+
+def client_erasure(spark: SparkSession, tables_dir: str, archive: str | None = None, report: str | None = None) -> DataFrame:
+    """The raw archive after erasing every record that mentions an address of the resolver cache.
+
+    ``archive`` is a table of :mod:`loglens.sources.parts` by ingest date; one
+    is written from the ingest records when none is given. The number of
+    erased records per ingest date is written to ``report`` (a new run folder
+    when unset).
+    """
+    if archive is None:
+        archive = config.run_folder(spark, "raw_archive")
+        replace_parts(archive_rows(inputs.ingest(spark, tables_dir)), archive, "ingest_date")
+    erased = erasure.erase_clients(spark, archive, read_table(spark, tables_dir, "ip_cache").select("ip"))
+    publish_table(erased, report or config.run_folder(spark, "erased_records"))
+    return read_parts(spark, archive, erasure.ARCHIVE)
+
+
 def delivery_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delivery_delay_stats(inputs.parsed(spark, tables_dir, timed=True))
 
@@ -134,3 +156,22 @@ SHIPPER_SILENCE_SQL = PARSED + """, g AS (
 SELECT host, host IN (SELECT host FROM hosts) AS listed, silent_from, silent_to, silent_s FROM s WHERE silent_s > 3600
 UNION ALL SELECT DISTINCT host, true, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::DOUBLE FROM hosts
 WHERE host NOT IN (SELECT host FROM parsed WHERE host IS NOT NULL)"""
+
+PARSE_FAILURE_REASONS_SQL = PARSED + f"""
+SELECT host, {FAILED_PART} AS failed_part, count(*) AS records, min(arrival) AS first_seen, max(arrival) AS last_seen,
+  min(message) AS example
+FROM parsed WHERE NOT is_valid GROUP BY ALL"""
+
+CLIENT_ERASURE_SQL = f"""
+WITH archive AS (
+  SELECT {decoded_text()} AS text, CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date FROM ingest_records
+), searched AS (
+  SELECT text, ingest_date, translate(coalesce(CASE WHEN {IS_OBJECT} THEN json_extract_string(text, '$.message') END, text),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS found_in
+  FROM archive
+), listed AS (
+  SELECT DISTINCT '(^|[^0-9a-z])' || regexp_escape(translate(ip, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+    || '($|[^0-9a-z])' AS address
+  FROM ip_cache WHERE regexp_matches(ip, '[0-9A-Za-z]'))
+SELECT text AS log, ingest_date FROM searched s
+WHERE NOT EXISTS (SELECT 1 FROM listed WHERE regexp_matches(s.found_in, address))"""

@@ -6,7 +6,7 @@ after the stored tables. Patterns use explicit character classes so RE2
 wall-clock values without a zone, as Spark returns them in a UTC session.
 """
 
-from loglens.functions.grammar import ENDPOINT_PATTERN, LINE_PATTERN, LINE_TIME_PATTERN
+from loglens.functions.grammar import ENDPOINT_PATTERN, LINE_PARTS, LINE_PATTERN, LINE_TIME_PATTERN
 
 
 def _q(pattern: str) -> str:
@@ -74,6 +74,11 @@ ONCE = PARSED + """, once AS (
 TEMPLATE = r"""regexp_replace(regexp_replace(regexp_replace(split_part(api, '?', 1), '^[0-9]+(/|$)', '{id}\1'),
   '/[0-9]+(/|$)', '/{id}\1', 'g'), '/[0-9]+(/|$)', '/{id}\1', 'g')"""
 
+# The first part of the line grammar that a message without a match fails at.
+FAILED_PART = "CASE WHEN message IS NULL THEN 'envelope' " + " ".join(
+    rf"WHEN NOT regexp_matches(message, '\A{_q(''.join(list(LINE_PARTS.values())[:i + 1]))}') THEN '{name}'"
+    for i, name in enumerate(LINE_PARTS)) + " END"
+
 # The same chain over plain log lines: source_file and the parsed fields.
 PARSED_LINES = f"""
 WITH env AS (SELECT source_file, line, line AS message FROM access_lines)

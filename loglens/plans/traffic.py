@@ -8,8 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens import config
-from loglens.operators import clients, concurrency, distribution, endpoint_stats as es, geo, hosts as hz, models
-from loglens.operators.records import access_log_parse as _access_log_parse
+from loglens.functions.timeparts import utc_date
+from loglens.operators import (caching, clients, concurrency, daily_report, distribution, endpoint_stats as es, geo, hosts as hz,
+                               models)
+from loglens.operators.records import access_log_parse as _access_log_parse, parse_records, with_line_time
 from loglens.plans import inputs
 from loglens.plans.sqltext import ONCE as _ONCE, PARSED as _PARSED, PLACED as _PLACED, TEMPLATE as _TEMPLATE
 from loglens.sources.tables import reread
@@ -387,3 +389,64 @@ PEAK_CONCURRENCY_SQL = _ONCE + """, q AS (
 SELECT p.cluster, (SELECT count(*) FROM q WHERE q.cluster IS NOT DISTINCT FROM p.cluster) AS requests, top[1] AS peak,
   make_timestamp(-top[2]) AS peak_at
 FROM p"""
+
+
+def cache_savings(spark: SparkSession, tables_dir: str, seconds: int = 300) -> DataFrame:
+    """What keeping successful GET responses for ``seconds`` would save, each envelope counted once."""
+    requests = inputs.once(spark, tables_dir, ["api", "status", "duration", "is_valid"])
+    return caching.cache_savings(requests.where(F.col("is_valid") & (F.col("status") == 200) & F.col("api").startswith("GET ")), seconds)
+
+
+CACHE_SAVINGS_SQL = _ONCE.replace("WITH", "WITH RECURSIVE", 1) + f""", moments AS (
+  SELECT api, line_time AS since, count(*) AS n, sum(coalesce(duration, 0)) AS ms, max(coalesce(duration, 0)) AS slowest
+  FROM once WHERE is_valid AND line_time IS NOT NULL AND status = 200 AND starts_with(api, 'GET ') GROUP BY ALL
+), steps AS (
+  SELECT api, since, min(since) OVER (PARTITION BY api ORDER BY since
+    RANGE BETWEEN INTERVAL 301 SECONDS FOLLOWING AND UNBOUNDED FOLLOWING) AS following
+  FROM moments
+), stored AS (
+  SELECT api, min(since) AS since FROM moments GROUP BY api
+  UNION ALL SELECT steps.api, steps.following FROM stored JOIN steps ON stored.api = steps.api AND stored.since = steps.since
+  WHERE following IS NOT NULL
+), counted AS (
+  SELECT m.api, m.n, CASE WHEN s.since IS NULL THEN n ELSE n - 1 END AS hits, CASE WHEN s.since IS NULL THEN ms ELSE ms - slowest END AS saved
+  FROM moments m LEFT JOIN stored s ON m.api = s.api AND m.since = s.since)
+SELECT {_TEMPLATE} AS template, sum(n) AS requests, sum(hits) AS hits, 100.0 * sum(hits) / sum(n) AS hit_share, sum(saved) AS saved_ms
+FROM counted GROUP BY 1"""
+
+
+def unhealthy_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipping hosts measured against their peers on the same endpoint templates."""
+    requests = inputs.parsed(spark, tables_dir).where(F.col("is_valid") & (F.col("api") != "") & F.col("duration").isNotNull())
+    return hz.compare_hosts(requests.select("host", "status", "duration", es.endpoint_template(F.col("api")).alias("template")))
+
+
+UNHEALTHY_HOSTS_SQL = _PARSED + f""", r AS (
+  SELECT host, duration, (status BETWEEN 500 AND 599)::INT AS failed, {_TEMPLATE} AS template
+  FROM parsed WHERE is_valid AND api <> '' AND duration IS NOT NULL
+), t AS (SELECT template, avg(duration) AS ms, avg(failed) AS failing FROM r GROUP BY template), h AS (
+  SELECT host, count(*) AS requests, avg(duration) AS avg, avg(ms) AS expected_avg, sum(failed) AS errors, sum(failing) AS expected_errors
+  FROM r JOIN t USING (template) GROUP BY host)
+SELECT host, requests, avg, expected_avg, avg / nullif(expected_avg, 0), errors, expected_errors, errors / nullif(expected_errors, 0)
+FROM h"""
+
+
+def daily_report_restatement(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The daily endpoint report after one run per ingest date, kept at ``output`` (a new run folder when unset)."""
+    path = output or config.run_folder(spark, "daily_report")
+    records = inputs.ingest(spark, tables_dir)
+    # One value per day of the topic. Each run reads its own day: the bounds reach the scan.
+    for (day,) in sorted(records.select(utc_date(F.col("timestamp"))).distinct().collect()):
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        own = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + dt.timedelta(days=1)))
+        daily_report.add_run(with_line_time(parse_records(own)), day, path)
+    return daily_report.report(spark, path)
+
+
+DAILY_REPORT_RESTATEMENT_SQL = _PARSED + f""", r AS (
+  SELECT CAST(line_time AS DATE) AS line_date, {_TEMPLATE} AS template, duration, ingest_date
+  FROM timed WHERE is_valid AND line_time IS NOT NULL
+), f AS (SELECT *, min(ingest_date) OVER (PARTITION BY line_date, template) AS first_run FROM r)
+SELECT line_date, template, count(*) AS requests, avg(duration) AS avg, min(duration) AS min, max(duration) AS max,
+  first_run, count(*) FILTER (WHERE ingest_date = first_run) AS first_requests, max(ingest_date) AS last_run
+FROM f GROUP BY line_date, template, first_run"""
