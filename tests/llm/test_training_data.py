@@ -140,6 +140,18 @@ def test_neighbours_recall_and_exact_distances(spark):
     assert sorted(by_query[5])[0][1:] == (6, 0.0)
 
 
+def test_neighbour_search_stops_early():
+    draw = np.random.default_rng(5)
+    values = draw.normal(size=(200, 32))[draw.integers(0, 200, 20_000)] * 2 + draw.normal(size=(20_000, 32)) * .5
+    tree, hits = neighbours.ProjectionTree(np.arange(20_000), values, 3), 0
+    for query in range(0, 20_000, 200):
+        ids, _ = tree.search(query, values[query], 10, neighbours.farthest_ratio(.96))
+        far = ((values - values[query]) ** 2).sum(axis=1)
+        hits += len(set(ids) & set(np.argsort(far)[1:11]))
+    assert hits >= 900
+    assert tree.compared < 100 * 20_000 / 4
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [math.nan, 1.0]),
             (7, [math.inf, 1.0]), (8, []), (9, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (1, [1.0, 0.0])]
