@@ -8,6 +8,11 @@ the whole corpus, and only those of frequent phrases are extended again.
 Occurrences stay with the block of text they come from. Between two lengths
 only one row per block and different phrase travels, so a phrase that fills a
 third of the corpus is no heavier than any other.
+
+Most pairs of frequent words are rare. Before pairs become rows, each block
+adds its counts to numbered slots, where different phrases may meet. A phrase
+in a slot that stays below the threshold is rare for certain and goes at once;
+all others are counted exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.rolling import mix64
 from loglens.llm.tables import small_side, stored
 
 UNKNOWN = "und"
@@ -30,6 +36,11 @@ _HELD = 4 * _BLOCK
 # A block is named by its task (21 bits) and number (12 bits), a phrase in it by 30 more bits.
 _BLOCKS_A_TASK = 12
 _NUMBERS = 30
+# Slots lie in parts that are added up apart. They grow with the corpus up to 32 MB of bits; beyond that more phrases
+# share a slot and fewer rare ones go early.
+_PARTS = 256
+_MOST_SLOTS = 1 << 28
+_WORDS_A_SLOT = 8
 # Every mark that ends a piece becomes a full stop, a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b".......... ")
 
@@ -37,6 +48,8 @@ _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b".......... ")
 # phrase in it (code, n, and what it is made of).
 _RELATION = "block long, steps binary, numbers binary, code long, lang string, word binary, left long, right long, n long"
 _COLUMNS = [column.split()[0] for column in _RELATION.split(", ")]
+# A block's joined occurrences, what each different phrase in them is made of, and its counts for each part of the slots.
+_JOINED = "block long, steps binary, numbers binary, left binary, right binary, counts array<binary>"
 
 
 def _relation(block: int, places: np.ndarray, numbers: np.ndarray, phrases: dict) -> pd.DataFrame:
@@ -88,21 +101,82 @@ def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from relation(lang)
 
 
-def _longer(occurrences: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
+def _slots(left: np.ndarray, right: np.ndarray, slots: int) -> np.ndarray:
+    return (mix64(mix64(left.astype(np.uint64)) + right.astype(np.uint64)) & np.uint64(slots - 1)).astype(np.int64)
+
+
+def _packed(slots: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distances between sorted slots, and their counts; bytes of equal weight stand together, so that they compress."""
+    return np.stack([np.diff(slots, prepend=0), counts]).astype("<i4").view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes()
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(packed, np.uint8).reshape(2, 4, -1).transpose(0, 2, 1).copy().view("<i4")[..., 0]
+    return np.cumsum(steps), counts
+
+
+def _longer(slots: int):
     """Keep a block's occurrences of frequent phrases and merge-join them with those at the next place."""
-    places = np.cumsum(np.frombuffer(occurrences["steps"].iloc[0], np.int32))
-    numbers = np.frombuffer(occurrences["numbers"].iloc[0], np.int32)
-    size = int(numbers.max()) + 1
-    phrase = np.full(size, -1, np.int64)
-    phrase[frequent["number"].to_numpy(np.int64)] = frequent["phrase"].to_numpy(np.int64)
-    known = phrase[numbers] >= 0
-    places, numbers = places[known], numbers[known].astype(np.int64)
-    first = np.flatnonzero(places[1:] == places[:-1] + 1)
-    if not len(first):
-        return pd.DataFrame(columns=_COLUMNS)
-    joined, pairs = pd.factorize(numbers[first] * size + numbers[first + 1])
-    return _relation(int(occurrences["block"].iloc[0]), places[first], joined,
-                     {"left": phrase[pairs // size], "right": phrase[pairs % size]})
+    def join(occurrences: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
+        places = np.cumsum(np.frombuffer(occurrences["steps"].iloc[0], np.int32))
+        numbers = np.frombuffer(occurrences["numbers"].iloc[0], np.int32)
+        size = int(numbers.max()) + 1
+        phrase = np.full(size, -1, np.int64)
+        phrase[frequent["number"].to_numpy(np.int64)] = frequent["phrase"].to_numpy(np.int64)
+        known = phrase[numbers] >= 0
+        places, numbers = places[known], numbers[known].astype(np.int64)
+        first = np.flatnonzero(places[1:] == places[:-1] + 1)
+        if not len(first):
+            return pd.DataFrame(columns=[column.split()[0] for column in _JOINED.split(", ")])
+        joined, pairs = pd.factorize(numbers[first] * size + numbers[first + 1])
+        left, right = phrase[pairs // size], phrase[pairs % size]
+        slot = _slots(left, right, slots)
+        order = np.argsort(slot)
+        slot, counts = slot[order], np.bincount(joined)[order]
+        width = slots // _PARTS
+        cuts = np.searchsorted(slot, np.arange(_PARTS + 1) * width)
+        return pd.DataFrame({
+            "block": occurrences["block"], "steps": [np.diff(places[first], prepend=0).astype(np.int32).tobytes()],
+            "numbers": [joined.astype(np.int32).tobytes()], "left": [left.tobytes()], "right": [right.tobytes()],
+            "counts": [[_packed(slot[a:b] % width, counts[a:b]) for a, b in zip(cuts, cuts[1:])]]})
+
+    return join
+
+
+def _full_slots(joined: DataFrame, slots: int, least: int) -> np.ndarray:
+    """One bit per slot: whether the phrases in it have ``least`` occurrences together."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for part, packed in zip(batch["part"], batch["packed"]):
+                if part not in sums:
+                    sums[part] = np.zeros(slots // _PARTS, np.int64)
+                np.add.at(sums[part], *_unpacked(packed))
+        if sums:
+            yield pd.DataFrame({"part": list(sums), "full": [np.packbits(n >= least).tobytes() for n in sums.values()]})
+
+    counts = joined.select(F.posexplode("counts").alias("part", "packed")).where(F.octet_length("packed") > 0)
+    full = np.zeros((_PARTS, slots // _PARTS // 8), np.uint8)
+    for part, bits in counts.repartition("part").mapInPandas(add_up, "part int, full binary").collect():
+        full[part] = np.frombuffer(bits, np.uint8)
+    return full.ravel()
+
+
+def _maybe_frequent(full, slots: int):
+    """The rows of joined blocks, without phrases whose slots are not full."""
+    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, steps, numbers, left, right in batch.itertuples(index=False):
+                left, right = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+                slot = _slots(left, right, slots)
+                stay = (full.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+                numbers = np.frombuffer(numbers, np.int32)
+                here = stay[numbers]
+                if here.any():
+                    yield _relation(block, np.cumsum(np.frombuffer(steps, np.int32))[here], (np.cumsum(stay) - 1)[numbers[here]],
+                                    {"left": left[stay], "right": right[stay]})
+
+    return prune
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, list[DataFrame]]:
@@ -116,6 +190,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     relation = stored(texts.mapInPandas(_words, _RELATION), "occurrences", "zstd")
     totals = relation.where("n IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = totals.agg(F.sum("n")).first()[0] or 0
+    slots = min(max(1 << (words // _WORDS_A_SLOT).bit_length(), 1 << 16), _MOST_SLOTS)
     found = []
     for size in range(1, longest + 1):
         made_of = ["lang", "word"] if size == 1 else ["left", "right"]
@@ -127,8 +203,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
             frequent = phrases.select("code", *made_of).join(small_side(found[-1]).drop("a"), made_of).select(
                 F.shiftright("code", _NUMBERS).alias("block"), (F.col("code") % (1 << _NUMBERS)).alias("number"), "phrase")
             occurrences = relation.where("steps IS NOT NULL").select("block", "steps", "numbers")
-            relation = stored(occurrences.groupBy("block").cogroup(frequent.groupBy("block"))
-                              .applyInPandas(_longer, _RELATION), "occurrences", "zstd")
+            joined = stored(occurrences.groupBy("block").cogroup(frequent.groupBy("block"))
+                            .applyInPandas(_longer(slots), _JOINED), "joined", "zstd")
+            full = docs.sparkSession.sparkContext.broadcast(_full_slots(joined, slots, least))
+            relation = stored(joined.drop("counts").mapInPandas(_maybe_frequent(full, slots), _RELATION), "occurrences", "zstd")
     return totals, found
 
 
