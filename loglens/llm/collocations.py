@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,12 +53,22 @@ _COLUMNS = [column.split()[0] for column in _RELATION.split(", ")]
 _JOINED = "block long, steps binary, numbers binary, left binary, right binary, counts array<binary>"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed; their bytes of equal weight stand together, so that the upper ones take no room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, kind: type = np.int32) -> np.ndarray:
+    weights = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(weights.T).view(kind).ravel()
+
+
 def _relation(block: int, places: np.ndarray, numbers: np.ndarray, phrases: dict) -> pd.DataFrame:
     """The rows of one block; ``numbers`` says which of its phrases stands at each of the sorted places."""
     counts = np.bincount(numbers)
     rows = pd.DataFrame({"block": block, "code": (block << _NUMBERS) + np.arange(len(counts)), **phrases, "n": counts})
-    occurrences = pd.DataFrame({"block": [block], "steps": [np.diff(places, prepend=0).astype(np.int32).tobytes()],
-                                "numbers": [numbers.astype(np.int32).tobytes()]})
+    occurrences = pd.DataFrame({"block": [block], "steps": [_packed(np.diff(places, prepend=0).astype(np.int32))],
+                                "numbers": [_packed(numbers.astype(np.int32))]})
     whole = pd.concat([occurrences, rows.astype({name: "Int64" for name in rows if name not in ("lang", "word")})])
     return whole.reindex(columns=_COLUMNS).astype({"lang": object, "word": object})
 
@@ -105,21 +116,11 @@ def _slots(left: np.ndarray, right: np.ndarray, slots: int) -> np.ndarray:
     return (mix64(mix64(left.astype(np.uint64)) + right.astype(np.uint64)) & np.uint64(slots - 1)).astype(np.int64)
 
 
-def _packed(slots: np.ndarray, counts: np.ndarray) -> bytes:
-    """Distances between sorted slots, and their counts; bytes of equal weight stand together, so that they compress."""
-    return np.stack([np.diff(slots, prepend=0), counts]).astype("<i4").view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes()
-
-
-def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = np.frombuffer(packed, np.uint8).reshape(2, 4, -1).transpose(0, 2, 1).copy().view("<i4")[..., 0]
-    return np.cumsum(steps), counts
-
-
 def _longer(slots: int):
     """Keep a block's occurrences of frequent phrases and merge-join them with those at the next place."""
     def join(occurrences: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-        places = np.cumsum(np.frombuffer(occurrences["steps"].iloc[0], np.int32))
-        numbers = np.frombuffer(occurrences["numbers"].iloc[0], np.int32)
+        places = np.cumsum(_unpacked(occurrences["steps"].iloc[0]))
+        numbers = _unpacked(occurrences["numbers"].iloc[0])
         size = int(numbers.max()) + 1
         phrase = np.full(size, -1, np.int64)
         phrase[frequent["number"].to_numpy(np.int64)] = frequent["phrase"].to_numpy(np.int64)
@@ -132,13 +133,15 @@ def _longer(slots: int):
         left, right = phrase[pairs // size], phrase[pairs % size]
         slot = _slots(left, right, slots)
         order = np.argsort(slot)
-        slot, counts = slot[order], np.bincount(joined)[order]
+        slot, counts = slot[order].astype(np.int32), np.bincount(joined)[order].astype(np.int32)
         width = slots // _PARTS
         cuts = np.searchsorted(slot, np.arange(_PARTS + 1) * width)
         return pd.DataFrame({
-            "block": occurrences["block"], "steps": [np.diff(places[first], prepend=0).astype(np.int32).tobytes()],
-            "numbers": [joined.astype(np.int32).tobytes()], "left": [left.tobytes()], "right": [right.tobytes()],
-            "counts": [[_packed(slot[a:b] % width, counts[a:b]) for a, b in zip(cuts, cuts[1:])]]})
+            "block": occurrences["block"], "steps": [_packed(np.diff(places[first], prepend=0).astype(np.int32))],
+            "numbers": [_packed(joined.astype(np.int32))], "left": [_packed(left)], "right": [_packed(right)],
+            # Distances between the sorted slots of a part, then their counts.
+            "counts": [[_packed(np.concatenate([np.diff(slot[a:b], prepend=np.int32(part * width)), counts[a:b]])) if a < b else b""
+                        for part, (a, b) in enumerate(zip(cuts, cuts[1:]))]]})
 
     return join
 
@@ -151,7 +154,8 @@ def _full_slots(joined: DataFrame, slots: int, least: int) -> np.ndarray:
             for part, packed in zip(batch["part"], batch["packed"]):
                 if part not in sums:
                     sums[part] = np.zeros(slots // _PARTS, np.int64)
-                np.add.at(sums[part], *_unpacked(packed))
+                steps, counts = _unpacked(packed).reshape(2, -1)
+                np.add.at(sums[part], np.cumsum(steps), counts)
         if sums:
             yield pd.DataFrame({"part": list(sums), "full": [np.packbits(n >= least).tobytes() for n in sums.values()]})
 
@@ -167,13 +171,13 @@ def _maybe_frequent(full, slots: int):
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, steps, numbers, left, right in batch.itertuples(index=False):
-                left, right = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+                left, right = _unpacked(left, np.int64), _unpacked(right, np.int64)
                 slot = _slots(left, right, slots)
                 stay = (full.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
-                numbers = np.frombuffer(numbers, np.int32)
+                numbers = _unpacked(numbers)
                 here = stay[numbers]
                 if here.any():
-                    yield _relation(block, np.cumsum(np.frombuffer(steps, np.int32))[here], (np.cumsum(stay) - 1)[numbers[here]],
+                    yield _relation(block, np.cumsum(_unpacked(steps))[here], (np.cumsum(stay) - 1)[numbers[here]],
                                     {"left": left[stay], "right": right[stay]})
 
     return prune
