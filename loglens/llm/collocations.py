@@ -42,6 +42,8 @@ _NUMBERS = 30
 _PARTS = 256
 _MOST_SLOTS = 1 << 28
 _WORDS_A_SLOT = 8
+# Parts of a language's phrases that are ranked on their own first.
+_SHARES = 64
 # Every mark that ends a piece becomes a full stop, a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b".......... ")
 
@@ -258,6 +260,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     scored = (union.join(totals, "lang")
               .withColumn("cut", F.array_min(F.transform(F.sequence(F.lit(1), F.size("heads") - 1), cut)))
               .select("lang", F.col("words").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # Each share of a language's phrases is cut to its first ones, so that no task ranks all of a large language.
+    shares = (scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(_SHARES)))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= top))
+    return (shares.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
