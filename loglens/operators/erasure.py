@@ -34,8 +34,20 @@ def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _words_pattern(words: int) -> str:
-    return _WORD + f"(?:{_GAP}{_WORD}){{{words - 1}}}"
+def _words_pattern(words: int, gap: str) -> str:
+    return _WORD + f"(?:{gap}{_WORD}){{{words - 1}}}"
+
+
+def _gap_of(keys: DataFrame) -> str:
+    """What stands between the words of these keys: the ASCII characters found there, and any others if there are some.
+
+    Addresses have few of them, mostly dots and colons, so that hardly any
+    other part of a line is a sequence of words that needs looking up.
+    """
+    # One character stands for all beyond ASCII.
+    between = F.regexp_replace(F.regexp_replace("key", "[0-9a-z]", ""), r"[^\x00-\x7f]", "\x80")
+    found = sorted({row[0] for row in keys.select(F.explode(F.split(between, ""))).distinct().collect()} - {""})
+    return "[" + "".join(r"\x80-\x{10ffff}" if c == "\x80" else f"\\x{ord(c):02x}" for c in found) + "]++" if found else _GAP
 
 
 def address_keys(addresses: DataFrame) -> DataFrame:
@@ -55,10 +67,12 @@ def mentioning(archive: DataFrame, addresses: DataFrame) -> DataFrame:
     config.checkpoint_root(archive.sparkSession)
     keys = keys.checkpoint()
     lengths = sorted(row["words"] for row in keys.select("words").distinct().collect())
+    gap = _gap_of(keys)
     text = _lower(F.coalesce(envelope(F.col("log")).getField("message"), F.col("log")))
-    texts = archive.select("ingest_date", envelope_id(F.col("log")).alias("id"), text.alias("text")).where("text IS NOT NULL")
+    # A filter on the text would parse each envelope twice; a NULL text has no words anyway.
+    texts = archive.select("ingest_date", envelope_id(F.col("log")).alias("id"), text.alias("text"))
     # Without width, so that sequences of words may overlap.
-    at_word = lambda n: F.regexp_extract_all("text", F.lit(f"(?<![0-9a-z])(?=({_words_pattern(n)}))"))
+    at_word = lambda n: F.regexp_extract_all("text", F.lit(f"(?<![0-9a-z])(?=({_words_pattern(n, gap)}))"))
     found = F.array_distinct(F.flatten(F.array(*[at_word(n) for n in lengths]))) if lengths else F.array().cast("array<string>")
     places = texts.select("ingest_date", "id", "text", F.explode(found).alias("key"))
     size = keys.select(F.coalesce(F.sum(F.octet_length("address") + F.octet_length("key") + 32), F.lit(0))).first()[0]

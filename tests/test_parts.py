@@ -78,6 +78,20 @@ def test_erasure_equals_brute_force(spark, tmp_path):
     assert not any("2026-03-14" in f for f in unused_folders(spark, path))
 
 
+def test_addresses_are_looked_up_by_their_own_marks(spark):
+    # Invented addresses and lines.
+    texts = ["10.1.2.3 - -", "10 1 2 3", "10.1/2.3", "via [2001:DB8::1]:80", "2001 db8 1", "aéb", "aèb", None]
+    archive = spark.createDataFrame([(t and json.dumps({"message": t}), DAY) for t in texts], erasure.ARCHIVE)
+    for addresses, gap, mentioned in ((["10.1.2.3", "2001:db8::1"], r"[\x2e\x3a]++", [0, 3]), (["aéb"], r"[\x80-\x{10ffff}]++", [5]), (["b"], erasure._GAP, [5, 6])):
+        listed = spark.createDataFrame([(a,) for a in addresses], "ip string")
+        assert erasure._gap_of(erasure.address_keys(listed)) == gap
+        found = erasure.mentioning(archive, listed)
+        # Each envelope is parsed once.
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+        want = archive.where(F.get_json_object("log", "$.message").isin([texts[i] for i in mentioned]))
+        assert _rows(found.select("id.x")) == _rows(want.select(delivery.envelope_id(F.col("log")).alias("id")).select("id.x"))
+
+
 def test_daily_report_with_repeated_runs(spark, tmp_path):
     draw = random.Random(3)
     rows = [(f"GET /{draw.choice('ab')}/{draw.randrange(5)}", BASE + dt.timedelta(hours=draw.randrange(72)), draw.choice([None, 1, 7]),
