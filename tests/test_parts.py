@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import caching, daily_report, delivery, erasure, feed, hosts
+from loglens.plans import traffic
+from loglens.schemas import TOPIC_RECORD
 from loglens.sources import parts
 from loglens.sources.parts import read_parts, replace_parts, unused_folders
 
@@ -92,6 +94,25 @@ def test_addresses_are_looked_up_by_their_own_marks(spark):
         assert _rows(found.select("id.x")) == _rows(want.select(delivery.envelope_id(F.col("log")).alias("id")).select("id.x"))
 
 
+def test_daily_runs_share_one_parse_of_the_topic(spark, tmp_path, monkeypatch):
+    line = '10.0.0.1 - - [%s/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "agent" %d'
+    rows = [(None, json.dumps({"message": line % (day, ms)}).encode(), "t", 0, i, BASE + dt.timedelta(days=late), 0)
+            for i, (day, ms, late) in enumerate([("05", 4, 0), ("05", 8, 1), ("06", 1, 1), ("07", 2, 2)])]
+    spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(f"{tmp_path}/ingest_records.parquet")
+    add_run, runs = daily_report.add_run, []
+
+    def watched(timed, run, path):
+        assert "from_json" not in timed._jdf.queryExecution().optimizedPlan().toString()
+        runs.append(run)
+        add_run(timed, run, path)
+
+    monkeypatch.setattr(daily_report, "add_run", watched)
+    got = _rows(traffic.daily_report_restatement(spark, str(tmp_path)).select("line_date", "requests", "avg", "first_run", "first_requests", "last_run"))
+    day = [DAY + dt.timedelta(days=i) for i in range(3)]
+    assert runs == day
+    assert got == [(day[0], 2, 6, day[0], 1, day[1]), (day[1], 1, 1, day[1], 1, day[1]), (day[2], 1, 2, day[2], 1, day[2])]
+
+
 def test_daily_report_with_repeated_runs(spark, tmp_path):
     draw = random.Random(3)
     rows = [(f"GET /{draw.choice('ab')}/{draw.randrange(5)}", BASE + dt.timedelta(hours=draw.randrange(72)), draw.choice([None, 1, 7]),
