@@ -17,6 +17,7 @@ from loglens import config
 from loglens.functions.envelope import envelope
 from loglens.operators.delivery import envelope_id
 from loglens.sources.parts import read_parts, replace_parts
+from loglens.sources.tables import reread
 
 ARCHIVE = "log string, ingest_date date"
 
@@ -62,7 +63,7 @@ def address_keys(addresses: DataFrame) -> DataFrame:
 
 
 def mentioning(archive: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Ingest date and fingerprint of every different log that mentions an address."""
+    """Ingest date and fingerprint of every different log that mentions an address, and its number of ``records``."""
     keys = address_keys(addresses)
     config.checkpoint_root(archive.sparkSession)
     keys = keys.checkpoint()
@@ -79,7 +80,9 @@ def mentioning(archive: DataFrame, addresses: DataFrame) -> DataFrame:
     side = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
     literal = F.regexp_replace("address", "([^0-9a-z])", r"\\$1")
     whole = (F.col("address") == F.col("key")) | F.rlike("text", F.concat(F.lit("(?<![0-9a-z])"), literal, F.lit("(?![0-9a-z])")))
-    return places.join(side, "key").where(whole).select("ingest_date", "id").distinct()
+    # A record meets each address at most once, so every address it mentions counts all records of the same log.
+    per_address = places.join(side, "key").where(whole).groupBy("ingest_date", "id", "address").agg(F.count(F.lit(1)).alias("records"))
+    return per_address.groupBy("ingest_date", "id").agg(F.max("records").alias("records"))
 
 
 def erase_clients(spark: SparkSession, path: str, addresses: DataFrame) -> DataFrame:
@@ -90,13 +93,14 @@ def erase_clients(spark: SparkSession, path: str, addresses: DataFrame) -> DataF
     records, are listed by :func:`loglens.sources.parts.unused_folders`; the
     erasure is complete once they are deleted.
     """
-    archive = read_parts(spark, path, ARCHIVE)
-    gone = mentioning(archive, addresses).checkpoint()
+    # Records without a date are in no part that could be replaced.
+    archive = read_parts(spark, path, ARCHIVE).where("ingest_date IS NOT NULL")
+    # Stored, so that Spark knows its size: only when it is too large to send to every task are the logs shuffled.
+    gone = reread(mentioning(archive, addresses), config.run_folder(spark, "erased_ids"))
+    counts = gone.groupBy("ingest_date").agg(F.sum("records").alias("erased")).checkpoint()
     # One value per ingest date.
-    touched = [row[0] for row in gone.select("ingest_date").distinct().collect()]
-    before = archive.where(F.col("ingest_date").isin(touched))
-    marked = before.withColumn("id", envelope_id(F.col("log")))
-    counts = marked.join(gone, ["ingest_date", "id"], "left_semi").groupBy("ingest_date").agg(F.count(F.lit(1)).alias("erased")).checkpoint()
+    touched = [row[0] for row in counts.select("ingest_date").collect()]
     if touched:
+        marked = archive.where(F.col("ingest_date").isin(touched)).withColumn("id", envelope_id(F.col("log")))
         replace_parts(marked.join(gone, ["ingest_date", "id"], "left_anti").select("log", "ingest_date"), path, "ingest_date", touched)
     return counts

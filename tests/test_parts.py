@@ -80,6 +80,28 @@ def test_erasure_equals_brute_force(spark, tmp_path):
     assert not any("2026-03-14" in f for f in unused_folders(spark, path))
 
 
+def test_erasure_counts_every_record_once_and_shuffles_no_logs(spark, tmp_path, monkeypatch):
+    # Invented addresses and lines.
+    both, other = "10.1.2.3 via 10.9.9.9, 10.1.2.3", DAY + dt.timedelta(days=1)
+    kept = [("10.1.2.34", DAY), ("10.1.2.34", DAY), (None, DAY), (None, other), ("10.9.9.9", None)]
+    rows = [(both, DAY), (both, DAY), ("10.9.9.9", DAY), (both, other), *kept]
+    path, plans = str(tmp_path), []
+    replace_parts(spark.createDataFrame(rows, erasure.ARCHIVE), path, "ingest_date")
+
+    def watched(left, *rest):
+        plans.append(left._jdf.queryExecution().executedPlan().toString())
+        replace_parts(left, *rest)
+
+    monkeypatch.setattr(erasure, "replace_parts", watched)
+    listed = spark.createDataFrame([("10.1.2.3",), ("10.9.9.9",), ("10.9.9.9",), (None,)], "ip string")
+    found = erasure.mentioning(read_parts(spark, path, erasure.ARCHIVE).where("ingest_date IS NOT NULL"), listed)
+    assert _rows(found.select("ingest_date", "records")) == [(DAY, 1), (DAY, 2), (other, 1)]
+    assert _rows(erasure.erase_clients(spark, path, listed)) == [(DAY, 3), (other, 1)]
+    assert Counter(map(tuple, read_parts(spark, path, erasure.ARCHIVE).collect())) == Counter(kept)
+    # Few fingerprints go to every task, and the logs stay where they are read.
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_addresses_are_looked_up_by_their_own_marks(spark):
     # Invented addresses and lines.
     texts = ["10.1.2.3 - -", "10 1 2 3", "10.1/2.3", "via [2001:DB8::1]:80", "2001 db8 1", "aéb", "aèb", None]
