endpoint_transitions: shuffle requests once by half hour, then only their ends

Symptom: After redeliveries are left out, all requests were shuffled three more times with all columns that order them.
Evidence: Over 1.3 million records 391 MB were shuffled, of which the removal of redeliveries takes 122 MB; following requests and the first and last of each half hour each had a shuffle of their own.
Fix: One shuffle by client and half hour serves both. Templates are added after it, and only the last request of each half hour, with its time, template and first request, goes on to the comparison across half hours.
Effect: at 1 GB of input CPU 1022 -> 1000 s, shuffle 3.88 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 46 -> 58 s, peak JVM execution memory of a task 571 -> 336 MB; at 6 GB of input CPU 4863 -> 4510 s, shuffle 22.61 -> 13.59 GB, spill 0.04 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 957 -> 470 MB; with hot keys, at 1 GB of input CPU 1130 -> 944 s, shuffle 3.88 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 60 -> 45 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -132,22 +132,29 @@ def endpoint_transitions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SEC
     bucket.
     """
     gap_us = gap_seconds * 1_000_000
-    us = F.unix_micros("line_time")
     config.checkpoint_root(requests.sparkSession)
+    # Shuffled before templates are added, which repeat most of ``api``.
     rows = (requests.where(F.col("is_valid") & (F.col("api") != "") & F.col("line_time").isNotNull())
-            .select("ip", F.floor(us / F.lit(gap_us)).alias("bucket"), F.struct(us.alias("us"), "arrival", "partition", "offset", "api").alias("at"),
-                    endpoint_template(F.col("api")).alias("template"))).checkpoint()
+            .select("ip", F.unix_micros("line_time").alias("us"), "arrival", "partition", "offset", "api")
+            .withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us))).repartition("ip", "bucket")
+            .withColumn("template", endpoint_template(F.col("api"))))
+    within = Window.partitionBy("ip", "bucket").orderBy("us", "arrival", "partition", "offset", "api")
+    before, after = F.lag("template").over(within), F.lead("template").over(within)
+    start = F.first(F.struct("us", "template")).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    # The last request of each bucket stands for it, and knows the first one if that is another.
+    placed = rows.select("ip", "us", "template", after.alias("next"),
+                         F.when(after.isNull() & before.isNotNull(), start).alias("start")).checkpoint()
     step = lambda start, end: F.struct(start.alias("from_template"), end.alias("to_template"))
-    inside = rows.select(step(F.col("template"), F.lead("template").over(Window.partitionBy("ip", "bucket").orderBy("at"))).alias("step"))
-    row = F.struct("at", "template")
-    pieces = rows.groupBy("ip", "bucket").agg(F.min(row).alias("first"), F.max(row).alias("last"))
-    along = Window.partitionBy("ip").orderBy("bucket")
-    pieces = pieces.select("first", "last", F.lag("last").over(along).alias("before"), F.lead("first").over(along).alias("after"))
-    goes_on = lambda earlier, later: F.coalesce(F.col(f"{later}.at.us") - F.col(f"{earlier}.at.us") <= gap_us, F.lit(False))
-    entered = F.when(goes_on("before", "first"), F.col("before.template"))
-    left = F.when(~goes_on("last", "after"), step(F.col("last.template"), F.lit(None).cast("string")))
-    across = pieces.select(F.explode(F.array(step(entered, F.col("first.template")), left)).alias("step"))
-    counts = (inside.where("step.to_template IS NOT NULL").unionByName(across.where("step IS NOT NULL"))
+    inside = placed.where("next IS NOT NULL").select(step(F.col("template"), F.col("next")).alias("step"))
+    along = Window.partitionBy("ip").orderBy("us")
+    start_us = F.coalesce("start.us", "us")
+    pieces = placed.where("next IS NULL").select("start", "us", "template", F.lag("us").over(along).alias("us_before"),
+                                                 F.lag("template").over(along).alias("before"), F.lead(start_us).over(along).alias("us_after"))
+    entered = F.when(start_us - F.col("us_before") <= gap_us, F.col("before"))
+    goes_on = F.coalesce(F.col("us_after") - F.col("us") <= gap_us, F.lit(False))
+    left = F.when(~goes_on, step(F.col("template"), F.lit(None).cast("string")))
+    across = pieces.select(F.explode(F.array(step(entered, F.coalesce("start.template", "template")), left)).alias("step"))
+    counts = (inside.unionByName(across.where("step IS NOT NULL"))
               .groupBy("step.from_template", "step.to_template").agg(F.count(F.lit(1)).alias("transitions")))
     total = F.sum("transitions").over(Window.partitionBy("from_template"))
     return counts.withColumn("share", F.col("transitions") * F.lit(100.0) / total)

@@ -59,6 +59,22 @@ def test_transitions_equal_brute_force(spark):
         assert abs(share - 100 * n / sum(m for (s, _), m in want.items() if s == start)) < 1e-9
 
 
+def test_transitions_of_odd_rows(spark):
+    at = lambda minutes: BASE + dt.timedelta(minutes=minutes)
+    # Client, endpoint, time, offset and whether the line is valid: equal seconds, repeats, nulls and rows that do not count.
+    rows = [("a", "/x", at(1), 1, True), ("a", "/y", at(1), 2, True), ("a", "/z", at(31), None, True), ("a", "/z", at(31), None, True),
+            (None, "/x", at(5), 3, True), (None, "/y", at(36), 4, True), ("b", "/x", at(0), 5, True),
+            ("b", "", at(1), 6, True), ("b", None, at(1), 7, True), ("b", "/y", None, 8, True), ("b", "/y", at(1), 9, False), ("b", "/y", at(1), 9, None)]
+    df = spark.createDataFrame([(*r, 0, None) for r in rows],
+                               "ip string, api string, line_time timestamp, offset long, is_valid boolean, partition int, arrival timestamp")
+    found = clients.endpoint_transitions(df)
+    assert {(r.from_template, r.to_template): r.transitions for r in found.collect()} == {
+        (None, "/x"): 3, ("/x", "/y"): 1, ("/y", "/z"): 1, ("/z", "/z"): 1, ("/z", None): 1, ("/x", None): 2, (None, "/y"): 1, ("/y", None): 1}
+    assert clients.endpoint_transitions(df.where("false")).collect() == []
+    # Once requests are stored in order, only the ends of buckets, the counts and the shares are shuffled.
+    assert found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2].count("Exchange hashpartitioning") == 3
+
+
 def test_as_many_transitions_into_a_template_as_out_of_it(spark, sf01):
     steps = traffic.endpoint_transitions(spark, sf01).collect()
     into, out = Counter(), Counter()
