@@ -122,6 +122,15 @@ def brute_groups(texts, words, percent):
     return [len(s) for s in sets], group
 
 
+def test_shingles_are_sorted_and_distinct():
+    draw = random.Random(4)
+    texts = ["", " \n", "one", "One two", "a a a a a a", "a b a b a b a b", prose(draw, 300, 4), prose(draw, 300)]
+    for text, size in zip(texts, brute_groups(texts, 3, 85)[0]):
+        found = near_copies.shingles(text, 3)
+        assert found.dtype == np.uint64 and len(found) == size and np.array_equal(found, np.unique(found))
+    assert np.array_equal(near_copies.shingles("A b\tc d", 3), near_copies.shingles("a B c  d", 3))
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_copies_match_brute_force(make_docs, words, percent, monkeypatch):
     monkeypatch.setattr(near_copies, "SHARD", 12)
